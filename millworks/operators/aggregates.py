@@ -1,0 +1,56 @@
+"""Grouped aggregates. All use built-in aggregate functions with partial (map-side) aggregation."""
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def summarize(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    return df.groupBy(*keys).agg(*aggs)
+
+
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row per key by ``order`` (deterministic), via ``min_by`` of the row struct."""
+    rest = [c for c in df.columns if c not in keys]
+    return df.groupBy(*keys).agg(
+        F.min_by(F.struct(*rest), F.struct(*[F.col(o) if isinstance(o, str) else o for o in order])).alias("__r")
+    ).select(*keys, *[F.col("__r")[c].alias(c) for c in rest])
+
+
+def count_distinct(cols: Sequence[str]) -> Column:
+    """Exact distinct count over a composite key; a null inside the struct still counts."""
+    return F.count_distinct(F.struct(*cols))
+
+
+def sum_where(specs: Mapping[str, tuple[Column, Column]], default: float | None = 0.0) -> list[Column]:
+    """``{name: (predicate, value)}`` to filtered sums (0 when no row qualifies unless default is None)."""
+    out = []
+    for name, (pred, val) in specs.items():
+        s = F.sum(F.when(pred, val))
+        out.append((F.coalesce(s, F.lit(default)) if default is not None else s).alias(name))
+    return out
+
+
+def first_non_null(col: str, order: Sequence[str]) -> Column:
+    """First non-null value in the given order."""
+    return F.min_by(F.col(col), F.when(F.col(col).isNotNull(), F.struct(*order)))
+
+
+def any_match(predicate: Column) -> Column:
+    return F.coalesce(F.bool_or(predicate), F.lit(False))
+
+
+def mean_date(col: str) -> Column:
+    """Average of dates, floored to a date."""
+    return F.date_from_unix_date(F.floor(F.avg(F.unix_date(F.col(col)))).cast("int"))
+
+
+def single_or_multiple(col: str, label: str = "MULTIPLE") -> list[Column]:
+    """The single distinct value as text, or ``label``; plus max minus min."""
+    c = F.col(col)
+    return [
+        F.when(F.min(c) == F.max(c), F.min(c).cast("string")).when(F.max(c).isNotNull(), F.lit(label)).alias(f"{col}_value"),
+        (F.max(c) - F.min(c)).alias(f"{col}_spread"),
+    ]

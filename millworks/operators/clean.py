@@ -1,0 +1,113 @@
+"""Projection, typing and cleanup operators."""
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from millworks.functions.keys import normalize_key
+
+
+def arrange(df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] = (),
+            rename: Mapping[str, str] | None = None, first: Iterable[str] = ()) -> DataFrame:
+    """Select, drop and rename; ``first`` columns lead and the rest keep their order."""
+    cols = list(keep) if keep is not None else df.columns
+    cols = [c for c in cols if c not in set(drop)]
+    if rename:
+        df = df.withColumnsRenamed(dict(rename))
+        cols = [rename.get(c, c) for c in cols]
+    lead = [c for c in first if c in cols]
+    return df.select(*lead, *[c for c in cols if c not in lead])
+
+
+def derive(df: DataFrame, specs: Iterable[tuple[str, Column]]) -> DataFrame:
+    """Add computed columns in order; later ones may refer to earlier ones."""
+    for name, expr in specs:
+        df = df.withColumn(name, expr)
+    return df
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str | T.DataType], round_ints: bool = True) -> DataFrame:
+    """Cast by name; fractional values are rounded half-even before an integer cast."""
+    out = []
+    for f in df.schema.fields:
+        if f.name in types:
+            t = types[f.name]
+            t = T._parse_datatype_string(t) if isinstance(t, str) else t
+            c = F.col(f.name)
+            if round_ints and isinstance(t, T.IntegralType) and isinstance(f.dataType, (T.FractionalType,)):
+                c = F.bround(c, 0)
+            out.append(c.try_cast(t).alias(f.name) if hasattr(c, "try_cast") else c.cast(t).alias(f.name))
+        else:
+            out.append(F.col(f.name))
+    return df.select(*out)
+
+
+def trim_text(df: DataFrame, nbsp: bool = False) -> DataFrame:
+    """Trim every string column; optionally treat no-break space as a blank."""
+    out = []
+    for f in df.schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.StringType):
+            if nbsp:
+                c = F.regexp_replace(c, " ", " ")
+            c = F.trim(c)
+        out.append(c.alias(f.name))
+    return df.select(*out)
+
+
+def normalize_keys(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Apply :func:`normalize_key` to the given text key columns."""
+    return df.withColumns({c: normalize_key(c) for c in cols})
+
+
+def coerce_numeric(df: DataFrame, cols: Iterable[str], default: float | None = None) -> DataFrame:
+    """Text to double after removing thousands separators; unparseable text becomes null or ``default``."""
+    def conv(c: str) -> Column:
+        v = F.regexp_replace(F.trim(F.col(c).cast("string")), ",", "").try_cast("double")
+        return v if default is None else F.coalesce(v, F.lit(float(default)))
+    return df.withColumns({c: conv(c) for c in cols})
+
+
+def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Fill nulls with a constant, or with another column when the value is a ``Column``."""
+    return df.withColumns({c: F.coalesce(F.col(c), v if isinstance(v, Column) else F.lit(v)) for c, v in values.items()})
+
+
+def conform(df: DataFrame, schema: T.StructType, required: Iterable[str] = ()) -> DataFrame:
+    """Columns of ``schema`` in order; absent ones become typed nulls. Absent required ones fail."""
+    have = set(df.columns)
+    missing = [c for c in required if c not in have]
+    if missing:
+        raise ValueError(f"missing required columns: {missing}")
+    return df.select(*[
+        (F.col(f"`{f.name}`").cast(f.dataType) if f.name in have else F.lit(None).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
+
+
+def require_columns(df: DataFrame, required: Iterable[str], what: str = "input") -> DataFrame:
+    """Fail early when a required column is absent."""
+    missing = [c for c in required if c not in set(df.columns)]
+    if missing:
+        raise ValueError(f"{what} lacks required columns: {missing}")
+    return df
+
+
+def filter_rows(df: DataFrame, predicate: Column | str) -> DataFrame:
+    """``where`` with a Column or SQL predicate; pushed to the scan where possible."""
+    return df.where(predicate)
+
+
+def row_reduce(cols: Iterable[str], how: str = "sum") -> Column:
+    """Sum or mean across columns, skipping nulls (null when all are null)."""
+    arr = F.filter(F.array(*[F.col(c).cast("double") for c in cols]), lambda x: x.isNotNull())
+    total = F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x)
+    n = F.size(arr)
+    if how == "sum":
+        return F.when(n > 0, total)
+    if how == "mean":
+        return F.when(n > 0, total / n)
+    raise ValueError(how)

@@ -1,0 +1,21 @@
+"""Sorting and top-k."""
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def sort(df: DataFrame, keys: Sequence[str], nulls_last: bool = True) -> DataFrame:
+    return df.orderBy(*[(F.asc_nulls_last(k) if nulls_last else F.asc_nulls_first(k)) for k in keys])
+
+
+def sort_by_list(df: DataFrame, ordered: DataFrame, key: str, ordinal: str = "ordinal") -> DataFrame:
+    """Order rows by a lookup table's ordinal column; unknown keys are dropped."""
+    return df.join(ordered.select(key, ordinal), key, "inner").orderBy(ordinal)
+
+
+def top_k(df: DataFrame, measure: str, k: int, ties: Sequence[str] = ()) -> DataFrame:
+    """The k rows with the largest ``measure`` (a TakeOrderedAndProject: per-partition top-k, then merge)."""
+    return df.orderBy(F.desc(measure), *[F.asc(t) for t in ties]).limit(k)

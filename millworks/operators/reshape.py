@@ -1,0 +1,59 @@
+"""Pivot, unpivot and subtotal operators. Weeks stay long until presentation."""
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def pivot_fixed(df: DataFrame, keys: Sequence[str], col: str, values: Sequence, measure: str,
+                fill: float | None = 0.0, name=lambda v: str(v)) -> DataFrame:
+    """Summing pivot with exactly the listed values as columns; other values are dropped."""
+    out = df.groupBy(*keys).pivot(col, list(values)).agg(F.sum(measure))
+    out = out.withColumnsRenamed({str(v): name(v) for v in values})
+    if fill is not None:
+        out = out.fillna(fill, subset=[name(v) for v in values])
+    return out
+
+
+def pivot_slots(df: DataFrame, keys: Sequence[str], slot: str, cols: Sequence[str], n_slots: int) -> DataFrame:
+    """Interleaved ``<col>_<n>`` columns for slots 1..n_slots (one multi-aggregate pivot)."""
+    out = df.groupBy(*keys).pivot(slot, list(range(1, n_slots + 1))).agg(*[F.first(c).alias(c) for c in cols])
+    ren = {f"{n}_{c}": f"{c}_{n}" for n in range(1, n_slots + 1) for c in cols}
+    out = out.withColumnsRenamed(ren)
+    return out.select(*keys, *[f"{c}_{n}" for n in range(1, n_slots + 1) for c in cols])
+
+
+def unpivot_weeks(df: DataFrame, keys: Sequence[str], cols: Sequence[str], week_of=None,
+                  value: str = "value", positive_only: bool = False) -> DataFrame:
+    """Wide week columns to long ``(keys, week, value)``."""
+    long = df.unpivot(list(keys), list(cols), "__col", value)
+    wk = week_of(F.col("__col")) if week_of else F.regexp_extract("__col", r"(\d+)$", 1).cast("int")
+    long = long.withColumn("week", wk).drop("__col")
+    if positive_only:
+        long = long.where(F.col(value) > 0)
+    return long.select(*keys, "week", value)
+
+
+def with_subtotals(df: DataFrame, levels: Sequence[str], sums: Sequence[str],
+                   ratios: dict[str, Column] | None = None, detail_label: str = "DETAIL",
+                   level_labels: Sequence[str] | None = None, total_label: str = "TOTAL",
+                   extra_aggs: Sequence[Column] = ()) -> DataFrame:
+    """Detail rows plus a labelled subtotal per prefix of ``levels`` and a grand total.
+
+    ``rollup`` computes all levels in one aggregation; ``grouping_id`` labels them.
+    Ratios are recomputed from the summed columns on every row.
+    """
+    n = len(levels)
+    labels = list(level_labels) if level_labels else [f"L{i}" for i in range(1, n)]
+    agg = df.rollup(*levels).agg(*[F.sum(c).alias(c) for c in sums], *extra_aggs, F.grouping_id().alias("__gid"))
+    # __gid has bit (n-1-i) set when level i is summed away
+    kind = F.when(F.col("__gid") == 0, F.lit(detail_label))
+    for depth in range(n - 1, 0, -1):
+        kind = kind.when(F.col("__gid") == (1 << (n - depth)) - 1, F.lit(labels[depth - 1]))
+    kind = kind.when(F.col("__gid") == (1 << n) - 1, F.lit(total_label))
+    out = agg.withColumn("row_type", kind).where(F.col("row_type").isNotNull())
+    if ratios:
+        out = out.withColumns(ratios)
+    return out.drop("__gid")

@@ -1,0 +1,35 @@
+"""Set operators."""
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def union_all(frames: Sequence[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.union(f)
+    return out
+
+
+def union_tagged(frames: Mapping[str, DataFrame], tag: str = "src", defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Union by name with a source tag; absent columns are null or take ``defaults``."""
+    out = None
+    for name, f in frames.items():
+        f = f.withColumn(tag, F.lit(name))
+        out = f if out is None else out.unionByName(f, allowMissingColumns=True)
+    return out.fillna(dict(defaults)) if defaults else out
+
+
+def union_distinct(frames: Sequence[DataFrame]) -> DataFrame:
+    return union_all(frames).distinct()
+
+
+def union_sum(frames: Sequence[DataFrame], keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Add tables key by key."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out.groupBy(*keys).agg(*[F.sum(m).alias(m) for m in measures])

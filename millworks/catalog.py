@@ -8,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from millworks.plans import planning as fg
+from millworks.plans import yarn as yp
+from millworks.plans import sales, stock
+from millworks.plans.extracts import current_order_lines
 from millworks.sources.tables import MillTables
 
 
@@ -114,3 +117,134 @@ def production_orders_at_max_seq(spark, tables_dir) -> DataFrame:
 
 def style_alias_expansion(spark, tables_dir) -> DataFrame:
     return fg.style_alias_expansion(MillTables(spark, tables_dir).products)
+
+
+# yarn planning
+def _yp(spark, tables_dir) -> yp.YarnPlan:
+    key = ("yarn", id(spark), tables_dir)
+    if key not in _PLANS:
+        _PLANS[key] = yp.YarnPlan(_fg(spark, tables_dir))
+    return _PLANS[key]
+
+
+def yarn_bom_primary(spark, tables_dir) -> DataFrame:
+    return _yp(spark, tables_dir).bom
+
+
+def tufting_yarn_demand(spark, tables_dir) -> DataFrame:
+    p = _fg(spark, tables_dir)
+    return yp.tufting_yarn_demand(p.open_production, p.projected, _yp(spark, tables_dir).bom, p.as_of)
+
+
+def yarn_demand(spark, tables_dir) -> DataFrame:
+    return _yp(spark, tables_dir).demand
+
+
+def yarn_stock_by_lot(spark, tables_dir) -> DataFrame:
+    return yp.yarn_stock_by_lot(_tables(spark, tables_dir).yarn_ledger)
+
+
+def pending_yarn_purchases(spark, tables_dir) -> DataFrame:
+    return yp.pending_yarn_purchases(_tables(spark, tables_dir).yarn_ledger)
+
+
+def yarn_issue_adjustments(spark, tables_dir) -> DataFrame:
+    return yp.yarn_issue_adjustments(_tables(spark, tables_dir).yarn_ledger)
+
+
+def yarn_lot_ledger(spark, tables_dir) -> DataFrame:
+    y = _yp(spark, tables_dir)
+    return yp.yarn_lot_ledger(y.t.yarn_ledger, y.bom)
+
+
+def blend_component_demand(spark, tables_dir) -> DataFrame:
+    return _yp(spark, tables_dir).blend
+
+
+def top_blend_demands(spark, tables_dir) -> DataFrame:
+    return yp.top_blend_demands(_yp(spark, tables_dir).blend)
+
+
+def yarn_weekly_balance(spark, tables_dir) -> DataFrame:
+    return _yp(spark, tables_dir).balance
+
+
+def yarn_order_recommendations(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return yp.yarn_order_recommendations(yp.standin_group_balance(t.yarn_ledger, t.yarn_specs))
+
+
+def yarn_production_by_sku(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return yp.yarn_production_by_sku(t.work_orders, t.yarn_specs)
+
+
+def yarn_plan_refresh(spark, tables_dir) -> DataFrame:
+    return _yp(spark, tables_dir).recommendations
+
+
+def yarn_production_plan_refresh(spark, tables_dir) -> DataFrame:
+    return _yp(spark, tables_dir).production_report
+
+
+def yarn_spec_matrix(spark, tables_dir) -> DataFrame:
+    return yp.yarn_spec_matrix(_tables(spark, tables_dir).yarn_specs)
+
+
+# stock reports
+def greige_inventory(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return stock.greige_inventory(t.rolls, t.products)
+
+
+def greige_planned(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return stock.greige_planned(t.work_orders, t.products)
+
+
+def weekly_greige_usage(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return stock.weekly_greige_usage(current_order_lines(t.order_lines), t.products)
+
+
+def style_machines(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return stock.style_machines(t.products, t.machines)
+
+
+def greige_cover_report(spark, tables_dir) -> DataFrame:
+    p = _fg(spark, tables_dir)
+    t = p.t
+    return stock.greige_cover_report(
+        stock.greige_inventory(t.rolls, t.products), stock.weekly_greige_usage(p.current_lines, t.products),
+        stock.greige_planned(t.work_orders, t.products), stock.greige_backorder_sy(p.backorders, t.products),
+        stock.style_machines(t.products, t.machines))
+
+
+def sku_stock_cover_by_warehouse(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return stock.sku_stock_cover_by_warehouse(t.rolls, current_order_lines(t.order_lines))
+
+
+def discontinued_stock_report(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return stock.discontinued_stock_report(t.products, t.rolls, current_order_lines(t.order_lines), t.work_orders)
+
+
+def usage_adjustments(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    usage = stock.weekly_greige_usage(current_order_lines(t.order_lines), t.products)
+    return stock.adjust_usage(usage, **stock.usage_rules_from_products(t.products))
+
+
+# sales
+def daily_sales(spark, tables_dir) -> DataFrame:
+    return sales.daily_sales(current_order_lines(_tables(spark, tables_dir).order_lines))
+
+
+def rebate_statement(spark, tables_dir) -> DataFrame:
+    return sales.rebate_statement(current_order_lines(_tables(spark, tables_dir).order_lines))
+
+
+def monthly_budget(spark, tables_dir) -> DataFrame:
+    return sales.monthly_budget(current_order_lines(_tables(spark, tables_dir).order_lines))

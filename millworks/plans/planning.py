@@ -417,8 +417,10 @@ class FinishedGoodsPlan:
     """The finished-goods planner over raw extracts, as lazily built DataFrames."""
 
     def __init__(self, tables, as_of: dt.date = AS_OF, horizon: int = HORIZON,
-                 minimum: float = MINIMUM_WEEKS, target: float = TARGET_WEEKS, tiers=RUN_TIERS):
+                 minimum: float = MINIMUM_WEEKS, target: float = TARGET_WEEKS, tiers=RUN_TIERS,
+                 materialize: bool = True):
         self.t = tables
+        self.materialize = materialize
         self.as_of, self.horizon, self.minimum, self.target, self.tiers = as_of, horizon, minimum, target, tiers
 
     @cached_property
@@ -467,8 +469,16 @@ class FinishedGoodsPlan:
 
     @cached_property
     def position(self):
-        return inventory_position(self.specs, self.available_rolls, self.backorders, self.reservations,
-                                  self.assignments, self.open_production, self.forecast_vector, self.horizon)
+        """Checkpointed: nearly every downstream report reads it."""
+        return self._materialize(inventory_position(
+            self.specs, self.available_rolls, self.backorders, self.reservations,
+            self.assignments, self.open_production, self.forecast_vector, self.horizon))
+
+    def _materialize(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        from millworks.session import cut_lineage
+        return cut_lineage(df)
 
     @cached_property
     def balances(self):
@@ -492,7 +502,10 @@ class FinishedGoodsPlan:
 
     @cached_property
     def projected(self):
-        return replenishment_plan(self.position, self.adjusted, self.scheduled, self.minimum, self.target, self.horizon)
+        """Checkpointed: the yarn plan and several reports read the projected orders."""
+        return self._materialize(replenishment_plan(
+            self.position, self.adjusted, self.scheduled, self.minimum, self.target, self.horizon,
+            checkpoint=self.materialize))
 
     @cached_property
     def orders(self):

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millworks.plans import planning as fg
 from millworks.plans import yarn as yp
-from millworks.plans import sales, stock
+from millworks.plans import calendar, cutting, payroll, sales, stock, waste
 from millworks.plans.extracts import current_order_lines
+from millworks.sources import files, table_io
 from millworks.sources.tables import MillTables
+from millworks.streaming import merge as streams
 
 
 _PLANS: dict = {}
@@ -248,3 +250,153 @@ def rebate_statement(spark, tables_dir) -> DataFrame:
 
 def monthly_budget(spark, tables_dir) -> DataFrame:
     return sales.monthly_budget(current_order_lines(_tables(spark, tables_dir).order_lines))
+
+
+# calendar
+def fiscal_calendar(spark, tables_dir) -> DataFrame:
+    return calendar.fiscal_calendar(calendar.calendar_bounds(_tables(spark, tables_dir).order_lines))
+
+
+def relative_period_flags(spark, tables_dir) -> DataFrame:
+    return calendar.relative_period_flags(fiscal_calendar(spark, tables_dir), fg.AS_OF)
+
+
+# payroll and benefits
+def overtime_premium(spark, tables_dir) -> DataFrame:
+    return payroll.overtime_premium(_tables(spark, tables_dir).pay_lines)
+
+
+def overtime_tax_statement(spark, tables_dir) -> DataFrame:
+    pl = _tables(spark, tables_dir).pay_lines
+    return payroll.overtime_tax_statement(payroll.overtime_premium(pl), pl)
+
+
+def retirement_ytd(spark, tables_dir) -> DataFrame:
+    return payroll.retirement_ytd(_tables(spark, tables_dir).pay_lines)
+
+
+def benefit_deductions_summary(spark, tables_dir) -> DataFrame:
+    return payroll.benefit_deductions_summary(_tables(spark, tables_dir).pay_lines)
+
+
+def pay_rate_median_by_job(spark, tables_dir) -> DataFrame:
+    return payroll.pay_rate_median_by_job(_tables(spark, tables_dir).pay_lines)
+
+
+def pay_snapshot(spark, tables_dir) -> DataFrame:
+    return payroll.pay_snapshot(_tables(spark, tables_dir).pay_lines)
+
+
+def pay_equity_report(spark, tables_dir) -> DataFrame:
+    pl = _tables(spark, tables_dir).pay_lines
+    return payroll.pay_equity_report(pl, payroll.pay_snapshot(pl))
+
+
+def enrollment_reconciliation(spark, tables_dir) -> DataFrame:
+    return payroll.enrollment_reconciliation(_tables(spark, tables_dir).pay_lines)
+
+
+# waste
+def waste_by_order(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return waste.waste_by_order(t.waste_log, t.machines)
+
+
+def waste_variance_report(spark, tables_dir) -> DataFrame:
+    return waste.waste_variance_report(waste_by_order(spark, tables_dir))
+
+
+def weekly_waste_history(spark, tables_dir) -> DataFrame:
+    return waste.weekly_waste_history(_tables(spark, tables_dir).waste_log)
+
+
+def waste_cost_allocation(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return waste.waste_cost_allocation(t.work_orders, t.yarn_specs, t.machines, t.waste_log)
+
+
+def waste_cost_categories(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return waste.waste_cost_categories(t.waste_log, t.machines)
+
+
+# cutting table
+def cut_shift_assignment(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return cutting.cut_shift_assignment(t.cut_events, t.machines).drop("location")
+
+
+def _classified(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return cutting.classify_cuts(cutting.cut_shift_assignment(t.cut_events, t.machines))
+
+
+def classify_cuts(spark, tables_dir) -> DataFrame:
+    return _classified(spark, tables_dir).drop("operator", "event_ts", "length_ft")
+
+
+def earned_minutes(spark, tables_dir) -> DataFrame:
+    return cutting.earned_minutes(_classified(spark, tables_dir), _tables(spark, tables_dir).machines)
+
+
+def operator_shift_summary(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    return cutting.operator_shift_summary(earned_minutes(spark, tables_dir), cutting.operator_cut_gaps(t.cut_events))
+
+
+def cut_runs(spark, tables_dir) -> DataFrame:
+    return cutting.cut_runs(_tables(spark, tables_dir).cut_events)
+
+
+def operator_cut_gaps(spark, tables_dir) -> DataFrame:
+    return cutting.operator_cut_gaps(_tables(spark, tables_dir).cut_events)
+
+
+def daily_cuts_report(spark, tables_dir) -> DataFrame:
+    return cutting.shift_results(earned_minutes(spark, tables_dir), _tables(spark, tables_dir).machines)
+
+
+# planner refresh and loads
+def finished_goods_plan_refresh(spark, tables_dir) -> DataFrame:
+    """Planner orders of a full refresh (scheduled tufting orders and projected orders)."""
+    return _fg(spark, tables_dir).orders
+
+
+ORDER_LINE_KEYS = ["ord_num", "ord_line"]
+ORDER_LINE_ORDER = ["rev", "updated_at"]
+
+
+def order_lines_upsert(spark, tables_dir) -> DataFrame:
+    """The current order-line table: newest revision per line, every column copied from it."""
+    return table_io.current_rows(_tables(spark, tables_dir).order_lines, ORDER_LINE_KEYS, ORDER_LINE_ORDER)
+
+
+def order_lines_stream_merge(spark, tables_dir) -> DataFrame:
+    """Order lines read as a stream and merged batch by batch into a current table (checkpointed)."""
+    t = _tables(spark, tables_dir)
+    base = table_io.scratch_location(spark, "order_lines_current")
+    return streams.stream_merge(spark, t.folder, t.order_lines.schema, f"{base}/table", f"{base}/_checkpoint",
+                                ORDER_LINE_KEYS, ORDER_LINE_ORDER, glob="order_lines.parquet")
+
+
+def waste_feed_stream_load(spark, tables_dir) -> DataFrame:
+    """The waste feed read as a stream into a de-duplicated waste table with machine types."""
+    t = _tables(spark, tables_dir)
+    base = table_io.scratch_location(spark, "waste_feed")
+    return streams.stream_waste_feed(spark, t.folder, t.waste_log.schema, t.machines, f"{base}/table",
+                                     f"{base}/_checkpoint", glob="waste_log.parquet")
+
+
+def cut_events_daily_reload(spark, tables_dir) -> DataFrame:
+    """All cut events loaded into a day-partitioned event table (whole days replaced on reload)."""
+    e = cutting.unique_events(_tables(spark, tables_dir).cut_events).select(
+        "event_id", "event_date", "event_ts", "machine_id", "code", "roll", "parent_roll", "operator", "length_ft", "location")
+    path = table_io.scratch_location(spark, "cut_events")
+    table_io.reload_partitions(e, path, "event_date")
+    return spark.read.parquet(path).select(*e.columns)
+
+
+def forecast_workbook_ingest(spark, tables_dir) -> DataFrame:
+    t = _tables(spark, tables_dir)
+    long, _ = files.ingest_forecast(t.forecast, t.products)
+    return long

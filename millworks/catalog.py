@@ -327,8 +327,13 @@ def cut_shift_assignment(spark, tables_dir) -> DataFrame:
 
 
 def _classified(spark, tables_dir) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    return cutting.classify_cuts(cutting.cut_shift_assignment(t.cut_events, t.machines))
+    """Classified cuts, checkpointed once per session and folder: four reports read them."""
+    key = ("cuts", id(spark), tables_dir)
+    if key not in _PLANS:
+        from millworks.session import cut_lineage
+        t = _tables(spark, tables_dir)
+        _PLANS[key] = cut_lineage(cutting.classify_cuts(cutting.cut_shift_assignment(t.cut_events, t.machines)))
+    return _PLANS[key]
 
 
 def classify_cuts(spark, tables_dir) -> DataFrame:

@@ -7,17 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir`` (or already set on the context).
 
-    The folder must be on storage every executor can reach; this library never invents one.
+    Where neither is set, a folder below the warehouse is used, which executors share as well.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running iterative plans")
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir() or conf
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints")
+    return sc.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

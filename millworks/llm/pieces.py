@@ -1,0 +1,42 @@
+"""Tokenize text by its space-separated pieces, each distinct piece once.
+
+The supported tokenizers never build a token across the start of a new word, so the tokens of a text
+are those of its pieces in order. Most pieces of a corpus repeat, which makes remembering them much
+cheaper than encoding every text.
+"""
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+
+class Pieces:
+    """The value of each text piece (a token count, or packed ids; anything that adds up).
+
+    ``compute`` values a list of strings with the tokenizer itself. ``known`` holds values that are
+    certain from the start; beyond ``limit`` remembered pieces the memory is emptied back to it.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], list], known: dict | None = None, limit: int = 1_000_000,
+                 prefix: str = "", fold_case: bool = False):
+        self.compute, self.start, self.limit = compute, known or {}, limit
+        self.prefix, self.fold_case = prefix, fold_case
+        self.values = dict(self.start)
+
+    def learn(self, pieces: Iterable[str]) -> None:
+        """Value every piece not met before.
+
+        A final comma or full stop right after a Latin letter is always a token of its own, so such
+        pieces are valued as word plus mark: far fewer distinct strings reach the tokenizer.
+        """
+        new = set(pieces).difference(self.values)
+        if len(self.values) + len(new) > self.limit:
+            self.values = dict(self.start)
+            new = set(pieces).difference(self.values)
+        parts = {}
+        for p in new:
+            word, mark = (p[:-1], p[-1]) if len(p) > 1 and p[-1] in ".," and p[-2].isalpha() and p[-2] < "ɐ" else (p, "")
+            parts[p] = (word.lower() if self.fold_case and word.isascii() else word, mark)
+        wanted = list({self.prefix + w for w, _ in parts.values()} | {m for _, m in parts.values() if m})
+        got = dict(zip(wanted, self.compute(wanted), strict=True))
+        for p, (word, mark) in parts.items():
+            self.values[p] = got[self.prefix + word] + got[mark] if mark else got[self.prefix + word]

@@ -29,6 +29,20 @@ def whole_tokens(tokenizer) -> set[str]:
     return {t for i, t, e in zip(ids, texts, encoded, strict=True) if t and e.ids == [i]}
 
 
+def byte_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for: printable Latin-1 characters stand for
+    themselves, those from 256 on for the other bytes in order."""
+    printed = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
+    return {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printed)))}
+
+
+def merges_in_order(definition: str) -> bool:
+    """Whether the ids of merged tokens follow the order of the merges."""
+    model = json.loads(definition)["model"]
+    ids = [model["vocab"]["".join(m.split(" ") if isinstance(m, str) else m)] for m in model["merges"]]
+    return ids == sorted(ids)
+
+
 def fast_merges(definition: str):
     """The tokenizer's merges in a quicker library, which takes the rank of a merge from its token's id.
 
@@ -36,16 +50,10 @@ def fast_merges(definition: str):
     """
     import tiktoken
 
-    model = json.loads(definition)["model"]
-    merged = ["".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]]
-    ids = [model["vocab"][t] for t in merged]
-    if ids != sorted(ids):
+    if not merges_in_order(definition):
         return None
-    # a byte stands for itself where Latin-1 can print it, the others for the characters from 256 on
-    printed = [b for b in range(256) if chr(b).isprintable() and not chr(b).isspace()]
-    byte = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(printed)))}
-    special = {t["content"] for t in json.loads(definition)["added_tokens"]}
-    ranks = {bytes(byte[c] for c in t): i for t, i in model["vocab"].items() if t not in special}
+    byte, special = byte_characters(), {t["content"] for t in json.loads(definition)["added_tokens"]}
+    ranks = {bytes(byte[c] for c in t): i for t, i in json.loads(definition)["model"]["vocab"].items() if t not in special}
     return tiktoken.Encoding("merges", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 

@@ -7,7 +7,9 @@ each), so that a loader can read records in any order.
 """
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -19,13 +21,73 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millworks.llm.pieces import Pieces
+from millworks.llm.token_counts import byte_characters, merges_in_order
 from millworks.sources.table_io import scratch_location
 
 #: Layouts of a record's length, of a checksum, and of what stands before the ids in a payload.
 LENGTH, CHECK, HEAD = "<Q", "<I", "<qB"
 
 
+LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def latin_merges(definition: str):
+    """A quicker encoder for lower-case Latin words under a vocabulary whose words end in ``</w>``.
+
+    The quick library merges single bytes only, but here a word's last letter has tokens of its own. So each of
+    the 60 bytes in such words gets one ASCII character for use inside a word and one for use at its end.
+    Returns None if the tokenizer isn't of this kind.
+    """
+    import tiktoken
+
+    model = json.loads(definition)["model"]
+    if model.get("end_of_word_suffix") != "</w>" or not merges_in_order(definition):
+        return None
+    used = sorted(set("".join(map(chr, [*range(97, 123), *range(223, 247), *range(248, 256)])).encode()))
+    inside, at_end = (bytes.maketrans(bytes(used), bytes(range(i, i + len(used)))) for i in (0, len(used)))
+    byte, ranks = byte_characters(), {}
+    for token, i in model["vocab"].items():
+        word = token.removesuffix("</w>")
+        data = bytes(byte.get(c, 0) for c in word)
+        if word and set(data) <= set(used):
+            ranks[data.translate(inside) if word == token else data[:-1].translate(inside) + data[-1:].translate(at_end)] = i
+    merges = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(word: str) -> list[int]:
+        data = word.encode()
+        return merges.encode_ordinary((data[:-1].translate(inside) + data[-1:].translate(at_end)).decode())
+
+    return encode
+
+
+class PieceIds(dict):
+    """Packed ids of a piece of text between blanks. Each piece is encoded when first met.
+
+    The tokenizer drops white space and never builds a token over it, so a text's ids are those of its pieces.
+    """
+
+    def __init__(self, definition: str, width: int, limit: int = 700_000):
+        from tokenizers import Tokenizer
+
+        super().__init__()
+        self.tokenizer, self.latin, self.kind, self.limit = Tokenizer.from_str(definition), latin_merges(definition), "HI"[width // 4], limit
+
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.kind}", *ids)
+
+    def __missing__(self, piece: str) -> bytes:
+        if len(self) >= self.limit:
+            self.clear()
+        if len(piece) > 1 and piece[-1] in ".," and LATIN_WORD.fullmatch(piece, 0, len(piece) - 1):
+            ids = self[piece[:-1]] + self[piece[-1]]  # a mark after a letter is a token of its own
+        elif self.latin and LATIN_WORD.fullmatch(piece):
+            ids = self.pack(self.latin(piece.lower()))
+        else:
+            ids = self.pack(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+        self[piece] = ids
+        return ids
+
+
 def masked_crc(data: bytes) -> int:
     """CRC-32, rotated and offset so that checksums of data that holds checksums stay sound."""
     crc = zlib.crc32(data)
@@ -81,19 +143,14 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, folder: str, end_i
     """
     from tokenizers import Tokenizer
 
+    width = 2 if max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1) <= 65536 else 4
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = docs.sparkSession.sparkContext.broadcast(f.read())
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition.value)
-        width = 2 if tokenizer.get_vocab_size() <= 65536 and end_id < 65536 else 4
-        kind, end = f"<u{width}", end_id.to_bytes(width, "little")
-
-        def encode(texts: list[str]) -> list[bytes]:
-            return [np.array(e.ids, kind).tobytes() for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
-
-        pieces = Pieces(encode, fold_case=True)
+        end = end_id.to_bytes(width, "little")
+        ids_of = PieceIds(definition.value, width).__getitem__
         number = TaskContext.get().partitionId()
         system, path = file_system(folder)
         system.create_dir(path, recursive=True)
@@ -101,18 +158,13 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, folder: str, end_i
         offsets, at, n_ids = [], 0, 0
         with system.open_output_stream(own + ".bin") as out:
             for batch in batches:
-                for start in range(0, len(batch), 1000):
-                    part = batch.iloc[start:start + 1000]
-                    texts = [t.replace("\n", " ").split(" ") for t in part["text"].fillna("")]
-                    pieces.learn(p for t in texts for p in t)
-                    value = pieces.values.__getitem__
-                    for doc_id, text in zip(part["doc_id"].tolist(), texts, strict=True):
-                        ids = b"".join(map(value, text)) + end
-                        record = frame(struct.pack(HEAD, doc_id, width) + ids)
-                        out.write(record)
-                        offsets.append(at)
-                        at += len(record)
-                        n_ids += len(ids) // width
+                for doc_id, text in zip(batch["doc_id"].tolist(), batch["text"].fillna(""), strict=True):
+                    ids = b"".join(map(ids_of, text.replace("\n", " ").split(" "))) + end
+                    record = frame(struct.pack(HEAD, doc_id, width) + ids)
+                    out.write(record)
+                    offsets.append(at)
+                    at += len(record)
+                    n_ids += len(ids) // width
         with system.open_output_stream(own + ".idx") as out:
             out.write(np.array(offsets, "<u8").tobytes())
         for end_of_name in (".idx", ".bin"):

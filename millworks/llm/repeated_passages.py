@@ -141,7 +141,7 @@ def repeated_windows(same: np.ndarray, strings: np.ndarray, first: np.ndarray, l
     return flags
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, bytes_per_run: int = 24_000_000) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, length: int = 50, bytes_per_run: int = 12_000_000) -> DataFrame:
     """Per document what is left without the bytes of each ``length``-byte string that also starts in a document
     of smaller ``doc_id``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept`` (bytes).
 
@@ -158,7 +158,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bytes_per_run: i
 
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, some in batch.groupby((batch["text"].str.len().cumsum() // 4_000_000).to_numpy()):
+            for _, some in batch.groupby((batch["text"].str.len().cumsum() // 2_000_000).to_numpy()):
                 texts, ids = [t.encode() for t in some["text"]], some["doc_id"].to_numpy()
                 starts = np.cumsum([0] + [len(t) for t in texts])
                 at, key = find_anchors(b"".join(texts), length)
@@ -167,8 +167,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bytes_per_run: i
                 at, key, doc = at[inside], key[inside], doc[inside]
                 order = np.argsort(key % n, kind="stable")
                 ends = np.searchsorted((key % n)[order], np.arange(n + 1))
-                picks = [order[a:b] for a, b in zip(ends, ends[1:])]
-                yield pd.DataFrame({"part": range(n), "a": [key[p].tobytes() for p in picks], "b": [ids[doc[p]].tobytes() for p in picks],
+                parts = np.flatnonzero(np.diff(ends))
+                picks = [order[ends[p]:ends[p + 1]] for p in parts]
+                yield pd.DataFrame({"part": parts, "a": [key[p].tobytes() for p in picks], "b": [ids[doc[p]].tobytes() for p in picks],
                                     "c": [(at[p] - starts[doc[p]]).astype(np.uint32).tobytes() for p in picks]})
 
     def shared(found: pd.DataFrame) -> pd.DataFrame:

@@ -104,7 +104,7 @@ def held_out(doc_id) -> F.Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def learn(docs: DataFrame, labels: DataFrame, max_docs: int = 8_000) -> SentenceModel:
+def learn(docs: DataFrame, labels: DataFrame, max_docs: int = 6_000) -> SentenceModel:
     """Fit on at most ``max_docs`` labelled documents that are not held out, chosen by a hash of their id."""
     chosen = (labels.where(~held_out(F.col("doc_id")) & F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "toxic").limit(max_docs))

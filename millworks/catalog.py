@@ -11,21 +11,28 @@ from millworks.plans import planning as fg
 from millworks.plans import yarn as yp
 from millworks.plans import calendar, cutting, payroll, sales, stock, waste
 from millworks.plans.extracts import current_order_lines
+from millworks.plans.refresh import refresh_finished_goods_plan
 from millworks.sources import files, table_io
 from millworks.sources.tables import MillTables
 from millworks.streaming import merge as streams
 
 
+#: Planners built so far. A key holds the application and the state of the extracts, so a changed file or a new
+#: session never meets an old plan.
 _PLANS: dict = {}
 
 
+def _key(kind: str, spark: SparkSession, tables_dir: str) -> tuple:
+    return kind, spark.sparkContext.applicationId, tables_dir, table_io.folder_state(spark, tables_dir)
+
+
 def _tables(spark: SparkSession, tables_dir: str) -> MillTables:
     return MillTables(spark, tables_dir)
 
 
 def _fg(spark: SparkSession, tables_dir: str) -> fg.FinishedGoodsPlan:
     """One lazily built planner per session and folder, so reports share the same lineage objects."""
-    key = ("fg", id(spark), tables_dir)
+    key = _key("fg", spark, tables_dir)
     if key not in _PLANS:
         _PLANS[key] = fg.FinishedGoodsPlan(_tables(spark, tables_dir))
     return _PLANS[key]
@@ -87,6 +94,11 @@ def projected_inventory(spark, tables_dir) -> DataFrame:
     return fg.projected_inventory(_fg(spark, tables_dir).balances)
 
 
+def phased_stock_projection(spark, tables_dir) -> DataFrame:
+    p = _fg(spark, tables_dir)
+    return fg.phased_stock_projection(p.position, fg.time_phased_flows(p.open_production, p.outgoing, p.horizon), p.forecast_by_week, p.horizon)
+
+
 def run_sizes(spark, tables_dir) -> DataFrame:
     return _fg(spark, tables_dir).run_sizes
 
@@ -123,7 +135,7 @@ def style_alias_expansion(spark, tables_dir) -> DataFrame:
 
 # yarn planning
 def _yp(spark, tables_dir) -> yp.YarnPlan:
-    key = ("yarn", id(spark), tables_dir)
+    key = _key("yarn", spark, tables_dir)
     if key not in _PLANS:
         _PLANS[key] = yp.YarnPlan(_fg(spark, tables_dir))
     return _PLANS[key]
@@ -193,6 +205,10 @@ def yarn_spec_matrix(spark, tables_dir) -> DataFrame:
     return yp.yarn_spec_matrix(_tables(spark, tables_dir).yarn_specs)
 
 
+def alike_yarns(spark, tables_dir) -> DataFrame:
+    return yp.alike_yarns(_tables(spark, tables_dir).yarn_specs)
+
+
 # stock reports
 def greige_inventory(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
@@ -204,9 +220,12 @@ def greige_planned(spark, tables_dir) -> DataFrame:
     return stock.greige_planned(t.work_orders, t.products)
 
 
+USAGE_COLUMNS = ["doc_type", "price", "customer", "warehouse", "invoice_day", "style", "color", "qty"]
+
+
 def weekly_greige_usage(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return stock.weekly_greige_usage(current_order_lines(t.order_lines), t.products)
+    return stock.weekly_greige_usage(current_order_lines(t.order_lines, *USAGE_COLUMNS), t.products)
 
 
 def style_machines(spark, tables_dir) -> DataFrame:
@@ -235,21 +254,24 @@ def discontinued_stock_report(spark, tables_dir) -> DataFrame:
 
 def usage_adjustments(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
-    usage = stock.weekly_greige_usage(current_order_lines(t.order_lines), t.products)
+    usage = stock.weekly_greige_usage(current_order_lines(t.order_lines, *USAGE_COLUMNS), t.products)
     return stock.adjust_usage(usage, **stock.usage_rules_from_products(t.products))
 
 
 # sales
 def daily_sales(spark, tables_dir) -> DataFrame:
-    return sales.daily_sales(current_order_lines(_tables(spark, tables_dir).order_lines))
+    return sales.daily_sales(current_order_lines(
+        _tables(spark, tables_dir).order_lines, "doc_type", "invoice_day", "price", "size", "salesperson", "qty"))
 
 
 def rebate_statement(spark, tables_dir) -> DataFrame:
-    return sales.rebate_statement(current_order_lines(_tables(spark, tables_dir).order_lines))
+    return sales.rebate_statement(current_order_lines(
+        _tables(spark, tables_dir).order_lines, "doc_type", "rebate_contract", "customer", "invoice_no", "invoice_day", "qty", "price", "rebate_rate"))
 
 
 def monthly_budget(spark, tables_dir) -> DataFrame:
-    return sales.monthly_budget(current_order_lines(_tables(spark, tables_dir).order_lines))
+    return sales.monthly_budget(current_order_lines(
+        _tables(spark, tables_dir).order_lines, "doc_type", "invoice_day", "warehouse", "qty", "price"))
 
 
 # calendar
@@ -284,16 +306,22 @@ def pay_rate_median_by_job(spark, tables_dir) -> DataFrame:
 
 
 def pay_snapshot(spark, tables_dir) -> DataFrame:
-    return payroll.pay_snapshot(_tables(spark, tables_dir).pay_lines)
+    t = _tables(spark, tables_dir)
+    return payroll.pay_snapshot(t.pay_lines, t.establishments)
 
 
 def pay_equity_report(spark, tables_dir) -> DataFrame:
-    pl = _tables(spark, tables_dir).pay_lines
-    return payroll.pay_equity_report(pl, payroll.pay_snapshot(pl))
+    t = _tables(spark, tables_dir)
+    return payroll.pay_equity_report(t.pay_lines, t.establishments, t.pay_bands)
 
 
 def enrollment_reconciliation(spark, tables_dir) -> DataFrame:
-    return payroll.enrollment_reconciliation(_tables(spark, tables_dir).pay_lines)
+    t = _tables(spark, tables_dir)
+    return payroll.enrollment_reconciliation(t.carrier_roster, t.pay_lines)
+
+
+def overtime_rate_audit(spark, tables_dir) -> DataFrame:
+    return payroll.overtime_rate_audit(_tables(spark, tables_dir).pay_lines)
 
 
 # waste
@@ -328,7 +356,7 @@ def cut_shift_assignment(spark, tables_dir) -> DataFrame:
 
 def _classified(spark, tables_dir) -> DataFrame:
     """Classified cuts, checkpointed once per session and folder: four reports read them."""
-    key = ("cuts", id(spark), tables_dir)
+    key = _key("cuts", spark, tables_dir)
     if key not in _PLANS:
         from millworks.session import cut_lineage
         t = _tables(spark, tables_dir)
@@ -345,8 +373,12 @@ def earned_minutes(spark, tables_dir) -> DataFrame:
 
 
 def operator_shift_summary(spark, tables_dir) -> DataFrame:
+    return cutting.operator_shift_summary(earned_minutes(spark, tables_dir))
+
+
+def cut_output_by_product_type(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return cutting.operator_shift_summary(earned_minutes(spark, tables_dir), cutting.operator_cut_gaps(t.cut_events))
+    return cutting.cut_output_by_product_type(cutting.cut_shift_assignment(t.cut_events, t.machines), t.cut_events, t.products, t.item_types)
 
 
 def cut_runs(spark, tables_dir) -> DataFrame:
@@ -363,8 +395,10 @@ def daily_cuts_report(spark, tables_dir) -> DataFrame:
 
 # planner refresh and loads
 def finished_goods_plan_refresh(spark, tables_dir) -> DataFrame:
-    """Planner orders of a full refresh (scheduled tufting orders and projected orders)."""
-    return _fg(spark, tables_dir).orders
+    """Run the whole planner refresh, which writes its tables, and return the planner orders written."""
+    out = table_io.scratch_location(spark, "planner_refresh")
+    refresh_finished_goods_plan(spark, tables_dir, out)
+    return spark.read.parquet(f"{out}/planner_orders")
 
 
 ORDER_LINE_KEYS = ["ord_num", "ord_line"]
@@ -372,8 +406,10 @@ ORDER_LINE_ORDER = ["rev", "updated_at"]
 
 
 def order_lines_upsert(spark, tables_dir) -> DataFrame:
-    """The current order-line table: newest revision per line, every column copied from it."""
-    return table_io.current_rows(_tables(spark, tables_dir).order_lines, ORDER_LINE_KEYS, ORDER_LINE_ORDER)
+    """Write the current order-line table, the newest revision of each line, and return it."""
+    lines = _tables(spark, tables_dir).order_lines
+    written, _ = table_io.upsert(spark, None, lines, ORDER_LINE_KEYS, ORDER_LINE_ORDER, table_io.scratch_location(spark, "order_lines"))
+    return written
 
 
 def order_lines_stream_merge(spark, tables_dir) -> DataFrame:
@@ -403,5 +439,7 @@ def cut_events_daily_reload(spark, tables_dir) -> DataFrame:
 
 def forecast_workbook_ingest(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
-    long, _ = files.ingest_forecast(t.forecast, t.products)
-    return long
+    out = table_io.scratch_location(spark, "forecast")
+    for name, rows in zip(("forecast", "quarantine"), files.ingest_forecast(t.forecast, t.products), strict=True):
+        rows.write.parquet(f"{out}/{name}")
+    return spark.read.parquet(f"{out}/forecast")

@@ -78,18 +78,26 @@ def position_to_week(cover: str | Column, horizon: int = 20) -> Column:
 
 
 def parse_mmddyy(c: str | Column, pivot: int = 30) -> Column:
-    """MMDDYY number or text; pads to six digits; years below ``pivot`` are 20xx, else 19xx."""
-    s = F.lpad(F.regexp_replace(_col(c).cast("string"), r"\.0$", ""), 6, "0")
+    """MMDDYY number or text of up to six digits; years below ``pivot`` are 20xx, else 19xx. Other text gives null."""
+    digits = F.regexp_replace(F.trim(_col(c).cast("string")), r"\.0$", "")
+    s = F.when(digits.rlike("^[0-9]{1,6}$"), F.lpad(digits, 6, "0"))
     yy = F.substring(s, 5, 2).cast("int")
     year = F.when(yy < pivot, yy + 2000).otherwise(yy + 1900)
     return F.try_to_date(
-        F.format_string("%04d-%s-%s", year, F.substring(s, 1, 2), F.substring(s, 3, 2)), F.lit("yyyy-MM-dd")
+        F.format_string("%04d-%s-%s", year, F.substring(s, 1, 2), F.substring(s, 3, 2)), "yyyy-MM-dd"
     )
 
 
 def parse_yyyymmdd(c: str | Column) -> Column:
     """Compact YYYYMMDD text or number to a date; bad text gives null."""
-    return F.try_to_date(_col(c).cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(_col(c).cast("string"), "yyyyMMdd")
+
+
+def minutes_between(later: str | Column, earlier: str | Column) -> Column:
+    """Minutes from one local timestamp to another by the clock, whatever the session's time zone."""
+    gap = _col(later) - _col(earlier)
+    days, hours, minutes, seconds = (F.extract(F.lit(part), gap) for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return days * 1440 + hours * 60 + minutes + seconds.cast("double") / 60
 
 
 def from_hhmmss(d: str | Column, hhmmss: str | Column) -> Column:

@@ -70,28 +70,12 @@ def group_join(left: DataFrame, right: DataFrame, keys: Sequence[str], aggs: Seq
     return out.fillna(fill) if fill else out
 
 
-def band_lookup(df: DataFrame, bands: DataFrame, value: str, lo: str, hi: str, order: str,
-                out: Sequence[str], default: dict | None = None, max_bands: int = 10_000,
-                default_last: bool = False) -> DataFrame:
-    """First band (by ``order``) with ``lo <= value <= hi``, else ``default`` (or the last band).
-
-    The band table is a rule table: it is folded into one sorted array row and attached to
-    every row with a one-row broadcast, so the fact side is never shuffled. Its size is checked.
-    """
-    n = bands.count()
-    if n > max_bands:
-        raise ValueError(f"band table has {n} rows; more than {max_bands} is not a rule table")
-    packed = bands.agg(F.sort_array(F.collect_list(F.struct(F.col(order).alias("__o"), lo, hi, *out))).alias("__bands"))
-    hit = F.filter(F.col("__bands"), lambda b: (b[lo] <= F.col(value)) & (F.col(value) <= b[hi]))
-    first = F.try_element_at(hit, F.lit(1))
-    if default_last:
-        first = F.coalesce(first, F.element_at(F.col("__bands"), -1))
-    res = df.crossJoin(F.broadcast(packed)).withColumn("__hit", first)
-    cols = {}
-    for c in out:
-        d = (default or {}).get(c)
-        cols[c] = F.coalesce(F.col("__hit")[c], F.lit(d)) if d is not None else F.col("__hit")[c]
-    return res.withColumns(cols).drop("__bands", "__hit")
+def band_lookup(value: Column, bands: Sequence[tuple[float, float, Column]]) -> Column:
+    """The result of the first band ``(low, high, result)`` that holds ``value``, else of the last band."""
+    out = bands[-1][2]
+    for low, high, result in reversed(bands):
+        out = F.when(value.between(low, high), result).otherwise(out)
+    return out
 
 
 def lookup_first(df: DataFrame, table: DataFrame, keys: Sequence[str], order: Sequence[str],
@@ -136,9 +120,9 @@ def interval_join(events: DataFrame, windows: DataFrame, key: str, ts: str, star
     return ev.join(best, "__eid", "left").select(*events.columns, *[F.col("__hit")[c].alias(c) for c in take])
 
 
-def attach_scalar(df: DataFrame, agg: DataFrame) -> DataFrame:
-    """Put a whole-table aggregate (exactly one row) on every row via a one-row broadcast."""
-    return df.crossJoin(F.broadcast(agg.limit(1)))
+def attach_scalar(df: DataFrame, table: DataFrame, *aggregates: Column) -> DataFrame:
+    """Put aggregates of a whole table, which are one row, on every row of ``df``."""
+    return df.crossJoin(F.broadcast(table.agg(*aggregates)))
 
 
 def match_audit(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -146,8 +130,7 @@ def match_audit(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     marks = right.select(*keys).distinct().withColumn("__m", F.lit(True))
     k = left.select(*keys).distinct().join(marks, list(keys), "left").select(
         *keys, F.coalesce(F.col("__m"), F.lit(False)).alias("matched"))
-    counts = k.agg(F.count_if(F.col("matched")).alias("n_matched"), F.count_if(~F.col("matched")).alias("n_unmatched"))
-    return attach_scalar(k, counts)
+    return attach_scalar(k, k, F.count_if(F.col("matched")).alias("n_matched"), F.count_if(~F.col("matched")).alias("n_unmatched"))
 
 
 def asof_previous(events: DataFrame, by: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:

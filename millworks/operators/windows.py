@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """One row per key: the highest by ``order`` (``max_by`` of the whole row, partially aggregated)."""
-    rest = [c for c in df.columns if c not in keys]
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], take: Sequence[str] = ()) -> DataFrame:
+    """One row per key: the highest by ``order``, with the columns ``take`` (all, if none is named)."""
+    rest = [c for c in take or df.columns if c not in keys]
     return df.groupBy(*keys).agg(F.max_by(F.struct(*rest), F.struct(*order)).alias("__r")).select(
         *keys, *[F.col("__r")[c].alias(c) for c in rest])
 
@@ -55,15 +55,6 @@ def prefer_source(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame
         *keys, *[F.col("__r")[c].alias(c) for c in rest])
 
 
-def gap_to_previous(df: DataFrame, keys: Sequence[str], order: Sequence[str], ts: str, same: str,
-                    out: str = "gap_minutes") -> DataFrame:
-    """Minutes since the previous row of the key while ``same`` is unchanged and not null."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    prev_ts, prev_same = F.lag(ts).over(w), F.lag(same).over(w)
-    gap = (F.unix_micros(F.col(ts).cast("timestamp")) - F.unix_micros(prev_ts.cast("timestamp"))) / 60e6
-    return df.withColumn(out, F.when(F.col(same).isNotNull() & (prev_same == F.col(same)), gap))
-
-
 def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, run_id: str = "run_id") -> DataFrame:
     """Label maximal runs of equal ``value`` in order: a running count of changes."""
     w = Window.partitionBy(*keys).orderBy(*order)

@@ -10,16 +10,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from millworks.functions.dates import from_day_number, from_hhmmss
+from millworks.functions.dates import from_day_number, from_hhmmss, minutes_between
+from millworks.functions.keys import SKU
+from millworks.plans.extracts import trim_sku
 
 GIVEAWAY_FT = 5.0
 SHORT_FT = 30.0
 CUT_TABLE = "CUTTBL"
 
 
-def unique_events(cut_events: DataFrame) -> DataFrame:
-    """One row per event_id (re-extracted copies are identical), with date, timestamp and decimal feet."""
-    e = cut_events.dropDuplicates(["event_id"]).withColumn("machine_id", F.trim("machine_id"))
+def unique_events(cut_events: DataFrame, *codes: str) -> DataFrame:
+    """One row per event_id (re-extracted copies are identical), with date, timestamp and decimal feet.
+
+    Events of other ``codes``, if any are named, go before copies are dropped.
+    """
+    e = cut_events.where(F.col("code").isin(*codes)) if codes else cut_events
+    e = e.dropDuplicates(["event_id"]).withColumn("machine_id", F.trim("machine_id"))
     e = e.withColumn("event_date", from_day_number("day_number"))
     return e.withColumns({"event_ts": from_hhmmss(F.col("event_date"), F.col("hhmmss")),
                           "length_ft": F.col("feet") + F.col("inches") / 12})
@@ -41,7 +47,7 @@ def cut_shift_assignment(cut_events: DataFrame, machines: DataFrame) -> DataFram
     noon begins the previous day and shift 2 ending before noon ends the next day. The first
     matching candidate (same day shifts 1-3, next day shift 3, previous day shift 2) wins.
     """
-    e = unique_events(cut_events).where(F.col("code").isin("CUT", "BAL"))
+    e = unique_events(cut_events, "CUT", "BAL")
     m = machines.select(F.trim("machine_id").alias("machine_id"),
                         F.filter("shifts", lambda s: F.coalesce(s["staffed"], F.lit(False))).alias("shifts"))
     j = e.join(m, "machine_id", "left")
@@ -103,13 +109,14 @@ def classify_cuts(assigned: DataFrame) -> DataFrame:
 
 def earned_minutes(classified: DataFrame, machines: DataFrame) -> DataFrame:
     """Per cut: setup (first or subsequent) + (feet + given away) / speed; a last cut adds eject minutes
-    when the remainder was short, else measuring minutes + feet / speed. Cuts per roll on the run's last cut."""
+    when the remainder was short but not given away, else measuring minutes + feet / speed. Cuts per roll on the run's last cut."""
     m = machines.select(F.trim("machine_id").alias("machine_id"), "first_min", "sub_min", "eject_min", "measure_min", "speed_fpm")
     j = classified.join(m, "machine_id", "left")
     speed = F.col("speed_fpm")
     setup = F.when(F.col("position") == "FIRST", F.col("first_min")).otherwise(F.col("sub_min"))
     run = F.try_divide(F.col("length_ft") + F.coalesce(F.col("given_away_ft"), F.lit(0.0)), speed)
-    tail = F.when(~F.col("is_last"), F.lit(0.0)).when(F.coalesce(F.col("short"), F.lit(False)), F.col("eject_min")) \
+    ejected = F.coalesce(F.col("short") & ~F.col("giveaway"), F.lit(False))
+    tail = F.when(~F.col("is_last"), F.lit(0.0)).when(ejected, F.col("eject_min")) \
         .otherwise(F.col("measure_min") + F.try_divide(F.col("length_ft"), speed))
     part = ["machine_id", "production_day"]
     w = Window.partitionBy(*part).orderBy("event_ts", "event_id")
@@ -117,8 +124,8 @@ def earned_minutes(classified: DataFrame, machines: DataFrame) -> DataFrame:
     per_run = Window.partitionBy(*part, "roll_run")
     j = j.withColumns({
         "setup_min": setup, "run_min": run,
-        "eject_min_used": F.when(F.col("is_last") & F.coalesce(F.col("short"), F.lit(False)), F.col("eject_min")).otherwise(F.lit(0.0)),
-        "measure_min_used": F.when(F.col("is_last") & ~F.coalesce(F.col("short"), F.lit(False)),
+        "eject_min_used": F.when(F.col("is_last") & ejected, F.col("eject_min")).otherwise(F.lit(0.0)),
+        "measure_min_used": F.when(F.col("is_last") & ~ejected,
                                    F.col("measure_min") + F.try_divide(F.col("length_ft"), speed)).otherwise(F.lit(0.0)),
         "cuts_per_roll": F.when(F.col("is_last"), F.count(F.lit(1)).over(per_run)),
     })
@@ -146,16 +153,16 @@ def _day_stitched_previous(cuts: DataFrame, cols: list[str]) -> DataFrame:
 
 def operator_cut_gaps(cut_events: DataFrame) -> DataFrame:
     """Minutes since the previous cut on the machine when that cut had the same (non-null) operator."""
-    cuts = unique_events(cut_events).where(F.col("code") == "CUT")
+    cuts = unique_events(cut_events, "CUT")
     c = _day_stitched_previous(cuts, ["event_ts", "operator"])
-    gap = (F.unix_micros(F.col("event_ts").cast("timestamp")) - F.unix_micros(F.col("prev_event_ts").cast("timestamp"))) / 6e7
+    gap = minutes_between("event_ts", "prev_event_ts")
     same = F.col("operator").isNotNull() & (F.col("prev_operator") == F.col("operator"))
     return c.select("event_id", "machine_id", "operator", "event_ts", F.when(same, gap).alias("gap_minutes"))
 
 
 def cut_runs(cut_events: DataFrame) -> DataFrame:
     """Maximal runs of consecutive cuts with the same parent roll per machine (runs may cross midnight)."""
-    cuts = unique_events(cut_events).where(F.col("code") == "CUT")
+    cuts = unique_events(cut_events, "CUT")
     c = _day_stitched_previous(cuts, ["parent_roll", "event_id"])
     starts = ~(F.col("prev_event_id").isNotNull() & F.col("prev_parent_roll").eqNullSafe(F.col("parent_roll")))
     c = c.withColumn("__start", starts)
@@ -180,10 +187,15 @@ def cut_runs(cut_events: DataFrame) -> DataFrame:
     return g.select("machine_id", "parent_roll", F.col("run_id").alias("first_event_id"), "first_ts", "last_ts", "cuts", "feet")
 
 
-def operator_shift_summary(earned: DataFrame, gaps: DataFrame) -> DataFrame:
+def operator_shift_summary(earned: DataFrame) -> DataFrame:
     """Per day, cutter, shift and operator: hours between cuts, feet, cuts, rolls, subsequent cuts,
-    giveaway and short counts, feet given away, ejected and measured rolls, and minute totals."""
-    e = earned.join(gaps.select("event_id", "gap_minutes"), "event_id", "left")
+    giveaway and short counts, feet given away, ejected and measured rolls, and minute totals.
+
+    Hours run from one cut to the next of the same operator on the machine and production day.
+    """
+    before = Window.partitionBy("machine_id", "production_day").orderBy("event_ts", "event_id")
+    gap = F.when(F.lag("operator").over(before) == F.col("operator"), minutes_between("event_ts", F.lag("event_ts").over(before)))
+    e = earned.withColumn("gap_minutes", gap)
     b = lambda c: F.count_if(F.coalesce(c, F.lit(False)))
     return e.groupBy("production_day", "machine_id", "shift", "operator").agg(
         (F.coalesce(F.sum("gap_minutes"), F.lit(0.0)) / 60).alias("hours"), F.sum("length_ft").alias("feet"),
@@ -221,3 +233,17 @@ def shift_results(earned: DataFrame, machines: DataFrame) -> DataFrame:
                     F.try_divide(F.col("cuts") * 60, F.col("available_min")).alias("cuts_per_hour"),
                     "earned_min", "available_min", F.try_divide(F.col("earned_min"), F.col("available_min")).alias("efficiency"),
                     *[z(c).alias(c) for c in ("rolls_1_cut", "rolls_2_cuts", "rolls_3_5_cuts", "rolls_6_plus_cuts")])
+
+
+def cut_output_by_product_type(assigned: DataFrame, cut_events: DataFrame, products: DataFrame, item_types: DataFrame) -> DataFrame:
+    """Cuts, parent rolls and feet per production day, machine, shift and product type.
+
+    An event's item is the one of its SKU with the lowest number, obsolete ones last. Events without a known
+    type form a group of their own.
+    """
+    item = trim_sku(products).groupBy(*SKU).agg(F.min_by("item_no", F.struct(F.coalesce(F.col("status") == "OBSOLETE", F.lit(False)), F.col("item_no"))).alias("item_no"))
+    types = item.join(item_types.select("item_no", F.nullif(F.trim("product_type"), F.lit("")).alias("product_type")), "item_no").drop("item_no")
+    sku = trim_sku(cut_events.where("code = 'CUT'").select("event_id", *SKU)).dropDuplicates(["event_id"])
+    cuts = assigned.where("code = 'CUT'").join(sku, "event_id").join(types, SKU, "left")
+    return cuts.groupBy("production_day", "machine_id", "shift", "product_type").agg(
+        F.count("*").alias("cuts"), F.count_distinct("parent_roll").alias("rolls"), F.sum("length_ft").alias("feet"))

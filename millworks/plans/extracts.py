@@ -32,9 +32,12 @@ def planned_skus(products: DataFrame) -> DataFrame:
     ).select(*SKU, *[F.col("r")[c].alias(c) for c in cols])
 
 
-def current_order_lines(order_lines: DataFrame) -> DataFrame:
-    """Per (ord_num, ord_line) the row with the highest rev, then the latest updated_at."""
-    return latest_per_key(order_lines, ["ord_num", "ord_line"], [F.col("rev"), F.col("updated_at")])
+def current_order_lines(order_lines: DataFrame, *columns: str) -> DataFrame:
+    """Per (ord_num, ord_line) the row with the highest rev, then the latest updated_at.
+
+    Only the named ``columns`` are read and carried beside the key (all, if none is named).
+    """
+    return latest_per_key(order_lines, ["ord_num", "ord_line"], [F.col("rev"), F.col("updated_at")], columns)
 
 
 def first_product_by(products: DataFrame, keys: list[str], take: list[str], where=None) -> DataFrame:

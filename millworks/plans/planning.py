@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,13 +38,6 @@ RUN_TIERS = [
 ]
 
 
-def run_tiers_frame(spark: SparkSession, tiers=RUN_TIERS) -> DataFrame:
-    return spark.createDataFrame(
-        [(i, n, r, lo, hi) for i, (n, r, lo, hi) in enumerate(tiers)],
-        "ordinal int, tier string, run_lbs double, min_lbs double, max_lbs double",
-    )
-
-
 # ---------------------------------------------------------------- per-SKU inputs
 
 def product_specs(products: DataFrame, machines: DataFrame) -> DataFrame:
@@ -229,12 +222,26 @@ def weekly_lbs(position: DataFrame) -> Column:
     return lf_to_lbs(F.col("avg_forecast_lf"), F.coalesce(F.col("face_wt"), F.lit(0.0)))
 
 
-def run_sizes(position: DataFrame, tiers: DataFrame, target: float = TARGET_WEEKS) -> DataFrame:
+def phased_stock_projection(position: DataFrame, flows: DataFrame, forecast: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Closing stock per planned SKU and week: stock plus production, minus forecast and outgoing orders, each in
+    the week it falls due. A negative balance is carried on."""
+    due = lambda flow: F.coalesce(F.sum(F.when(F.col("flow") == flow, F.col("qty"))), F.lit(0.0))
+    moved = flows.groupBy(*SKU, "week").agg(due("PRODUCTION").alias("production"), due("OUTGOING").alias("outgoing"))
+    sold = forecast.groupBy(*SKU, "week").agg(F.sum("forecast_lf").alias("forecast"))
+    weeks = position.select(*SKU, "stock_lf", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("week"))
+    j = weeks.join(moved, [*SKU, "week"], "left").join(sold, [*SKU, "week"], "left").fillna(0.0, ["production", "outgoing", "forecast"])
+    so_far = Window.partitionBy(*SKU).orderBy("week").rowsBetween(Window.unboundedPreceding, 0)
+    change = F.sum(F.col("production") - F.col("forecast") - F.col("outgoing")).over(so_far)
+    return j.select(*SKU, "week", "production", "forecast", "outgoing", (F.coalesce("stock_lf", F.lit(0.0)) + change).alias("balance"))
+
+
+def run_sizes(position: DataFrame, tiers=RUN_TIERS, target: float = TARGET_WEEKS) -> DataFrame:
     """Per color group: weekly lbs, run-size tier (band lookup), doubled run when short, target weeks."""
     g = position.groupBy(*GROUP).agg(F.sum("available_lbs").alias("lbs_available"),
                                      F.sum(weekly_lbs(position)).alias("weekly_lbs"))
-    g = band_lookup(g, tiers, "weekly_lbs", "min_lbs", "max_lbs", "ordinal", ["tier", "run_lbs"],
-                    default_last=True)
+    tier = band_lookup(F.col("weekly_lbs"), [(low, high, F.struct(F.lit(name).alias("tier"), F.lit(run).alias("run_lbs")))
+                                             for name, run, low, high in tiers])
+    g = g.select("*", tier.alias("t")).select("*", "t.*").drop("t")
     short = F.try_divide(F.col("run_lbs"), F.col("weekly_lbs")) < target
     g = g.withColumn("run_lbs", F.when(short, F.col("run_lbs") * 2).otherwise(F.col("run_lbs")))
     return g.select(
@@ -486,7 +493,7 @@ class FinishedGoodsPlan:
 
     @cached_property
     def run_sizes(self):
-        return run_sizes(self.position, run_tiers_frame(self.t.spark, self.tiers), self.target)
+        return run_sizes(self.position, self.tiers, self.target)
 
     @cached_property
     def recommendations(self):

@@ -106,9 +106,9 @@ def waste_cost_allocation(work_orders: DataFrame, specs: DataFrame, machines: Da
     """Per day, process and yarn: pounds produced, standard cost, waste cost and earned waste pounds.
 
     Produced pounds are completed quantities of yarn work orders (twisting, heat-setting, cabling)
-    on their order day, costed at the machine's cost per pound. Actual baled waste logged on yarn
-    machines over the same days is spread over the rows by their share of pounds and costed at the
-    row's cost per pound; earned waste pounds = waste cost / cost per pound (0 without a cost).
+    on their order day, costed at the machine's cost per pound. Each day's baled waste of the yarn
+    machines is spread over its rows by their share of pounds and costed at the row's cost per pound.
+    Earned waste is what the row's pounds give at the usual rate, baled waste per pound over all days.
     """
     from millworks.functions.dates import from_day_number
     m = machines.select(F.trim("machine_id").alias("machine_id"), "machine_type", "cost_per_lb")
@@ -119,18 +119,15 @@ def waste_cost_allocation(work_orders: DataFrame, specs: DataFrame, machines: Da
     wo = wo.join(m, "machine_id", "left")
     prod = wo.groupBy("day", "process", "yarn_type", "yarn_color").agg(
         F.sum("lbs").alias("lbs"), F.sum(F.col("lbs") * F.coalesce(F.col("cost_per_lb"), F.lit(0.0))).alias("standard_cost"))
-    bounds = prod.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
-    yarn_types = list(YARN_PROCESSES.values())
-    baled = (attach_scalar(unique_entries(waste_log), bounds).join(m, "machine_id", "inner")
-             .where(F.col("machine_type").isin(*yarn_types) & F.to_date("ts").between(F.col("lo"), F.col("hi")))
-             .agg(F.coalesce(F.sum("lbs"), F.lit(0.0)).alias("baled_lbs")))
-    total = prod.agg(F.sum("lbs").alias("total_lbs"))
-    j = attach_scalar(attach_scalar(prod, baled), total)
-    cpl = F.try_divide(F.col("standard_cost"), F.col("lbs"))
-    waste_lbs = F.try_divide(F.col("baled_lbs") * F.col("lbs"), F.col("total_lbs"))
-    j = j.withColumn("waste_lbs", waste_lbs).withColumn("waste_cost", F.col("waste_lbs") * F.coalesce(cpl, F.lit(0.0)))
-    return j.select("day", "process", "yarn_type", "yarn_color", "lbs", "standard_cost", "waste_lbs", "waste_cost",
-                    F.when(cpl > 0, F.col("waste_cost") / cpl).otherwise(F.lit(0.0)).alias("earned_waste_lbs"))
+    baled = (unique_entries(waste_log).join(m.where(F.col("machine_type").isin(*YARN_PROCESSES.values())), "machine_id")
+             .groupBy(F.to_date("ts").alias("day")).agg(F.coalesce(F.sum("lbs"), F.lit(0.0)).alias("baled_lbs")))
+    days = prod.groupBy("day").agg(F.sum("lbs").alias("day_lbs")).join(baled, "day", "left").fillna(0.0, ["baled_lbs"])
+    usual = F.try_divide(F.sum("baled_lbs"), F.sum("day_lbs")).alias("usual_rate")
+    j = attach_scalar(prod.join(days, "day"), days, usual)
+    j = j.withColumn("waste_lbs", F.try_divide(F.col("baled_lbs") * F.col("lbs"), F.col("day_lbs")))
+    cost = F.coalesce(F.try_divide(F.col("standard_cost"), F.col("lbs")), F.lit(0.0))
+    return j.select("day", "process", "yarn_type", "yarn_color", "lbs", "standard_cost", "waste_lbs", (F.col("waste_lbs") * cost).alias("waste_cost"),
+                    (F.col("lbs") * F.col("usual_rate")).alias("earned_waste_lbs"))
 
 
 # Two heat-set lines reported on their own; other heat-set machines are pooled.

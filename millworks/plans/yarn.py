@@ -243,7 +243,7 @@ def yarn_order_recommendations(group_balance: DataFrame, trigger: int = TRIGGER_
 def standin_group_balance(ledger: DataFrame, specs: DataFrame, horizon: int = HORIZON,
                           issue_weeks: int = ISSUE_WEEKS) -> DataFrame:
     """Per yarn planning group: opening + open purchases - week * (issued pounds / ``issue_weeks``)."""
-    led = _trim_yarn(ledger).join(planned_yarns(specs), YARN, "inner")
+    led = planned_yarns(specs).join(_trim_yarn(ledger), YARN, "left")  # groups without entries stay
     z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
     g = led.groupBy("planning_group").agg(
         F.coalesce(F.sum(F.when(F.col("source") == "FIN", z("lbs"))), F.lit(0.0)).alias("opening"),
@@ -338,3 +338,17 @@ class YarnPlan:
         measures = [c for c in j.columns if c != "planning_group"]
         agg = j.rollup("planning_group").agg(*[F.sum(c).alias(c) for c in measures], F.grouping_id().alias("gid"))
         return agg.select(F.when(F.col("gid") == 0, "GROUP").otherwise("TOTAL").alias("row_type"), "planning_group", *measures)
+
+
+def alike_yarns(specs: DataFrame) -> DataFrame:
+    """Pairs of yarn specs that share components, with the share of their make-up in common."""
+    c = specs.select("spec_id", F.explode("components").alias("c")).select(
+        "spec_id", F.struct("c.beam", F.trim("c.comp_type").alias("type"), F.trim("c.comp_color").alias("color")).alias("part"), "c.pct")
+    c = c.where("part.type is not null and part.color is not null").groupBy("spec_id", "part").agg(F.sum(F.coalesce("pct", F.lit(0.0))).alias("pct"))
+    size = c.groupBy("spec_id").agg(F.count("*").alias("parts"))
+    c = c.join(size, "spec_id")
+    other = c.select(F.col("spec_id").alias("other_spec_id"), "part", F.col("pct").alias("other_pct"), F.col("parts").alias("other_parts"))
+    pairs = c.join(other, "part").where("spec_id < other_spec_id").groupBy("spec_id", "other_spec_id").agg(
+        F.count("*").alias("shared"), F.sum(F.least("pct", "other_pct")).alias("overlap_pct"),
+        F.bool_and(F.abs(F.col("pct") - F.col("other_pct")) <= 0.001).alias("same"), F.max(F.greatest("parts", "other_parts")).alias("most"))
+    return pairs.select("spec_id", "other_spec_id", "shared", "overlap_pct", (F.col("same") & (F.col("shared") == F.col("most"))).alias("identical"))

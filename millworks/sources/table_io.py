@@ -9,7 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millworks.operators.windows import latest_per_key
@@ -36,6 +36,18 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def folder_state(spark: SparkSession, path: str) -> int:
+    """A number that changes when a file in the folder, or in a table folder in it, does."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
+    state = set()
+    while files.hasNext():
+        f = files.next()
+        state.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(frozenset(state))
+
+
 def current_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the greatest by ``order`` (later columns break ties). Copies collapse."""
     return latest_per_key(df, list(keys), [F.col(c) for c in order])
@@ -64,21 +76,6 @@ def upsert(spark: SparkSession, target: DataFrame | None, updates: DataFrame, ke
 
 def reload_partitions(df: DataFrame, path: str, partition_by: str) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic partition overwrite)."""
-    # Cluster rows by partition value first so each day is written by one task (few, large files).
-    (df.repartition(partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of a day meet in few tasks, so files are few and large; adaptive execution splits a large day.
+    (df.hint("rebalance", partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_by).parquet(path))
-
-
-def coalesce_merge(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert where unseen columns are added and cells the updates do not supply keep old values."""
-    tcols = [c for c in target.columns if c not in keys]
-    ucols = [c for c in updates.columns if c not in keys]
-    t = target.select(*keys, *[F.col(c).alias(f"__o_{c}") for c in tcols])
-    u = updates.select(*keys, *[F.col(c).alias(f"__n_{c}") for c in ucols])
-    j = t.join(u, list(keys), "full")
-    out: list[Column] = []
-    for c in dict.fromkeys(tcols + ucols):
-        parts = [F.col(f"__n_{c}")] if c in ucols else []
-        parts += [F.col(f"__o_{c}")] if c in tcols else []
-        out.append((F.coalesce(*parts) if len(parts) > 1 else parts[0]).alias(c))
-    return j.select(*keys, *out)

@@ -30,11 +30,13 @@ def _col_index(ref: str) -> int:
     return n - 1
 
 
-def decode_xlsx(data: bytes, sheet: str | None = None) -> tuple[str, list[list[str | None]]]:
-    """(sheet name, rows of cell text) of one sheet of an ``.xlsx`` file (the first one by default)."""
+def decode_xlsx(data: bytes, sheet: str | None = None) -> tuple[str, list[tuple[int, list[str | None]]]]:
+    """(sheet name, numbered rows of cell text) of one sheet of an ``.xlsx`` file (by default the first that isn't
+    hidden). Blank rows may be absent, so each row keeps the number it has in the sheet."""
     z = zipfile.ZipFile(io.BytesIO(data))
     wb = ET.fromstring(z.read("xl/workbook.xml"))
-    sheets = [(s.get("name"), s.get(f"{{{_NS['r']}}}id")) for s in wb.find("m:sheets", _NS)]
+    sheets = [(s.get("name"), s.get(f"{{{_NS['r']}}}id")) for s in wb.find("m:sheets", _NS)
+              if sheet is not None or s.get("state", "visible") == "visible"]
     name, rid = next((s for s in sheets if sheet is None or s[0] == sheet), (None, None))
     if name is None:
         raise ValueError(f"no sheet {sheet!r}")
@@ -45,7 +47,7 @@ def decode_xlsx(data: bytes, sheet: str | None = None) -> tuple[str, list[list[s
     if "xl/sharedStrings.xml" in z.namelist():
         for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS):
             shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-    rows: list[list[str | None]] = []
+    rows: list[tuple[int, list[str | None]]] = []
     for row in ET.fromstring(z.read(target)).iter(f"{{{_NS['m']}}}row"):
         cells: dict[int, str | None] = {}
         for c in row.findall("m:c", _NS):
@@ -58,7 +60,8 @@ def decode_xlsx(data: bytes, sheet: str | None = None) -> tuple[str, list[list[s
                 val = v.text if v is not None else None
             cells[_col_index(c.get("r"))] = val
         width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
+        number = int(row.get("r") or (rows[-1][0] + 1 if rows else 1))
+        rows.append((number, [cells.get(i) for i in range(width)]))
     return name, rows
 
 
@@ -76,7 +79,7 @@ def read_workbooks(spark: SparkSession, folder: str, glob: str = "*.xlsx", sheet
             for path, content in zip(pdf["path"], pdf["content"]):
                 try:
                     name, rows = decode_xlsx(bytes(content), sheet)
-                    out += [(path, name, i + 1, r, None) for i, r in enumerate(rows)]
+                    out += [(path, name, number, cells, None) for number, cells in rows]
                 except Exception as exc:
                     out.append((path, None, 0, None, f"{type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["path", "sheet", "row_number", "cells", "error"])
@@ -89,7 +92,7 @@ def ingest_folder(spark: SparkSession, folder: str, key: str, skip: int = 0, glo
     """Union of a folder's workbooks as (file, row_number, fields map) rows.
 
     Per file, ``skip`` banner rows are dropped and the next row is the header (a repeated name
-    gets a numeric suffix). Rows with a blank ``key`` field are dropped; an unreadable file gives
+    gets a numeric suffix, a column without a name its number). Rows with a blank ``key`` field are dropped; an unreadable file gives
     one row whose key field is ``<PARSE FAILED> <file name>``.
     """
     rows = read_workbooks(spark, folder, glob, sheet).withColumn("file", F.regexp_extract("path", r"([^/]+)$", 1))
@@ -97,7 +100,10 @@ def ingest_folder(spark: SparkSession, folder: str, key: str, skip: int = 0, glo
         "file", F.lit(0).alias("row_number"),
         F.create_map(F.lit(key), F.concat(F.lit(PARSE_FAILED + " "), F.col("file")), F.lit("error"), F.col("error")).alias("fields"))
     ok = rows.where(F.col("error").isNull())
-    header = ok.where(F.col("row_number") == skip + 1).select(
+    widest = ok.groupBy("path").agg(F.max(F.size("cells")).alias("width"))
+    first = ok.where(F.col("row_number") == skip + 1).join(widest, "path").select(
+        "path", F.concat("cells", F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells"))).alias("cells"))
+    header = first.select(
         "path", F.transform("cells", lambda c, i: F.coalesce(F.trim(c), F.concat(F.lit("column"), (i + 1).cast("string")))).alias("h"))
     # a repeated header name gets a numeric suffix
     header = header.select("path", F.transform("h", lambda c, i: F.when(

@@ -122,7 +122,7 @@ def test_run_size_tiers(spark):
         "planning_group string, color_group string, available_lbs double, avg_forecast_lf double, face_wt double")
     # weekly_lbs = avg_forecast_lf * 12/9 * face_wt/16 = avg_forecast_lf * 0.75 here; use face_wt that makes it equal
     pos = pos.withColumn("face_wt", F.lit(12.0))
-    runs = {r["color_group"]: r for r in fg.run_sizes(pos, fg.run_tiers_frame(spark)).collect()}
+    runs = {r["color_group"]: r for r in fg.run_sizes(pos).collect()}
     assert runs["a"]["tier"] == "quarter_beam"          # 1499.5 lb falls between tiers
     assert runs["b"]["tier"] == "creel" and runs["b"]["run_lbs"] == 16700.0
     assert runs["c"]["target_weeks"] == 8.0 and runs["c"]["group_cover"] == 0.0

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,16 +105,16 @@ class Run:
 
 
 def front_code(strings: np.ndarray, length: int) -> bytes:
-    """Sorted strings as the length of the prefix shared with the one before, and the rest of each."""
+    """Sorted strings, compressed, as the length of the prefix shared with the one before and the rest of each."""
     table = strings.view(np.uint8).reshape(len(strings), -1)
     same = np.zeros(len(table), np.int64)
     same[1:] = np.append(table[1:, :length] != table[:-1, :length], np.ones((len(table) - 1, 1), bool), axis=1).argmax(axis=1)
     rest = table[np.arange(table.shape[1]) >= same[:, None]]
-    return same.astype(np.uint8).tobytes() + rest.tobytes()
+    return zstandard.compress(same.astype(np.uint8).tobytes() + rest.tobytes())
 
 
 def decode(coded: bytes, n: int, size: int) -> Iterator[tuple[int, bytes]]:
-    at, last = n, b""
+    coded, at, last = zstandard.decompress(coded), n, b""
     for same in coded[:n]:
         last = last[:same] + coded[at:at + size - same]
         at += size - same

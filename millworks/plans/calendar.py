@@ -68,7 +68,9 @@ def relative_period_flags(calendar: DataFrame, as_of: dt.date) -> DataFrame:
     wo = (F.datediff("week_start", a["week_start"]) / 7).cast("int")
     mo = (F.col("fiscal_year") * 12 + F.col("fiscal_month")) - (a["fiscal_year"] * 12 + a["fiscal_month"])
     yo = F.col("fiscal_year") - a["fiscal_year"]
-    t = lambda c: F.when(c, F.lit(True))
+    def t(c):
+        return F.when(c, F.lit(True))
+
     c = calendar.select("date", "fiscal_year", "fiscal_week", "day_of_week", wo.alias("week_offset"),
                         mo.cast("int").alias("month_offset"), yo.cast("int").alias("year_offset"))
     return c.select(

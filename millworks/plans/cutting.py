@@ -96,7 +96,9 @@ def classify_cuts(assigned: DataFrame) -> DataFrame:
     })
     j = cuts.join(r, [*part, "cut_seq"], "left")
     has = F.col("is_last") & F.col("first_len").isNotNull()
-    f = lambda c: F.when(has, c)
+    def f(c):
+        return F.when(has, c)
+
     outcome = F.when(F.col("fin.length_ft") == 0, "GIVEN_AWAY").when(F.col("fin.loc") == CUT_TABLE, "REMEASURED").otherwise("EJECTED")
     return j.select(
         "event_id", "machine_id", "production_day", "shift", "parent_roll", "position", "is_last",
@@ -196,7 +198,9 @@ def operator_shift_summary(earned: DataFrame) -> DataFrame:
     before = Window.partitionBy("machine_id", "production_day").orderBy("event_ts", "event_id")
     gap = F.when(F.lag("operator").over(before) == F.col("operator"), minutes_between("event_ts", F.lag("event_ts").over(before)))
     e = earned.withColumn("gap_minutes", gap)
-    b = lambda c: F.count_if(F.coalesce(c, F.lit(False)))
+    def b(c):
+        return F.count_if(F.coalesce(c, F.lit(False)))
+
     return e.groupBy("production_day", "machine_id", "shift", "operator").agg(
         (F.coalesce(F.sum("gap_minutes"), F.lit(0.0)) / 60).alias("hours"), F.sum("length_ft").alias("feet"),
         F.count(F.lit(1)).alias("cuts"), b(F.col("is_last")).alias("rolls"),
@@ -210,7 +214,9 @@ def operator_shift_summary(earned: DataFrame) -> DataFrame:
 def shift_minutes(machines: DataFrame) -> DataFrame:
     """Available minutes of each staffed shift per machine."""
     s = machines.select(F.trim("machine_id").alias("machine_id"), F.explode("shifts").alias("s")).where(F.coalesce(F.col("s.staffed"), F.lit(False)))
-    mins = lambda c: (F.col(c) / 100).cast("int") * 60 + F.col(c) % 100
+    def mins(c):
+        return (F.col(c) / 100).cast("int") * 60 + F.col(c) % 100
+
     s = s.select("machine_id", F.col("s.shift").alias("shift"), F.col("s.start_hhmm").alias("a"), F.col("s.end_hhmm").alias("b"))
     return s.select("machine_id", "shift", F.when(mins("b") > mins("a"), mins("b") - mins("a")).otherwise(mins("b") + 1440 - mins("a")).alias("available_min"))
 
@@ -227,7 +233,9 @@ def shift_results(earned: DataFrame, machines: DataFrame) -> DataFrame:
     tot = earned.groupBy("production_day", "machine_id", "shift").agg(
         F.count(F.lit(1)).alias("cuts"), F.sum("earned_min").alias("earned_min"))
     j = tot.join(per, ["production_day", "machine_id", "shift"], "left").join(shift_minutes(machines), ["machine_id", "shift"], "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
+
     return j.select("production_day", "machine_id", "shift", z("rolls").alias("rolls"), "cuts",
                     F.try_divide(F.col("cuts"), F.col("rolls")).alias("cuts_per_roll"),
                     F.try_divide(F.col("cuts") * 60, F.col("available_min")).alias("cuts_per_hour"),

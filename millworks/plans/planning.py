@@ -225,7 +225,9 @@ def weekly_lbs(position: DataFrame) -> Column:
 def phased_stock_projection(position: DataFrame, flows: DataFrame, forecast: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """Closing stock per planned SKU and week: stock plus production, minus forecast and outgoing orders, each in
     the week it falls due. A negative balance is carried on."""
-    due = lambda flow: F.coalesce(F.sum(F.when(F.col("flow") == flow, F.col("qty"))), F.lit(0.0))
+    def due(flow):
+        return F.coalesce(F.sum(F.when(F.col("flow") == flow, F.col("qty"))), F.lit(0.0))
+
     moved = flows.groupBy(*SKU, "week").agg(due("PRODUCTION").alias("production"), due("OUTGOING").alias("outgoing"))
     sold = forecast.groupBy(*SKU, "week").agg(F.sum("forecast_lf").alias("forecast"))
     weeks = position.select(*SKU, "stock_lf", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("week"))
@@ -292,20 +294,18 @@ def adjusted_balances(balances: DataFrame, scheduled: DataFrame) -> DataFrame:
         F.col("order_week").isNotNull() & (i + 1 >= F.col("order_week")), F.col("order_lf")).otherwise(F.lit(0.0))))
 
 
-def _replay_sql(fires: str, target: float, with_orders: bool) -> str:
-    """SQL for replaying projected orders arriving in ``fires`` (ascending weeks) onto ``balance``.
+def _top_up_sql(added: str) -> str:
+    """SQL for the feet ordered for arrival in week ``a``: whole rolls up to target cover, after ``added`` feet of earlier orders."""
+    return (f"IF(avg_forecast_lf > 0 AND roll_size > 0, greatest(0, ceil(round((target * avg_forecast_lf - element_at(balance, a) - {added})"
+            f" / roll_size, 9))) * roll_size, 0D)")
+
+
+def _balance_sql(fires: str, week: int) -> str:
+    """SQL for the balance of ``week`` once the orders arriving in ``fires`` (ascending weeks) up to then are in.
 
-    Each arrival tops the SKU up with whole rolls to ``target`` weeks of average forecast and
-    raises the balance from that week on. Returns struct(bal[, orders]).
+    An order raises all later weeks alike, so one running sum replays them.
     """
-    rolls = (f"CAST(IF(avg_forecast_lf > 0 AND roll_size > 0, greatest(0, ceil(round(({float(target)!r} * avg_forecast_lf"
-             f" - element_at(acc.bal, a)) / roll_size, 9))), 0) AS BIGINT)")
-    bal = f"transform(acc.bal, (b, i) -> b + IF(i + 1 >= a, {rolls} * roll_size, 0D))"
-    if not with_orders:
-        return f"aggregate({fires}, named_struct('bal', balance), (acc, a) -> named_struct('bal', {bal}))"
-    orders = (f"IF({rolls} > 0, array_append(acc.orders, named_struct('week', a, 'lf', {rolls} * roll_size)), acc.orders)")
-    init = "named_struct('bal', balance, 'orders', CAST(array() AS ARRAY<STRUCT<week: INT, lf: DOUBLE>>))"
-    return f"aggregate({fires}, {init}, (acc, a) -> named_struct('bal', {bal}, 'orders', {orders}))"
+    return f"element_at(balance, {week}) + aggregate(filter({fires}, a -> a <= {week}), 0D, (added, a) -> added + {_top_up_sql('added')})"
 
 
 def replenishment_plan(position: DataFrame, adjusted: DataFrame, scheduled: DataFrame,
@@ -327,7 +327,7 @@ def replenishment_plan(position: DataFrame, adjusted: DataFrame, scheduled: Data
     """
     lead = max(int(minimum - 1), 0) if lead is None else lead
     sku = (adjusted.where(F.col("avg_forecast_lf") > 0)
-           .select(*SKU, *GROUP, "avg_forecast_lf", "roll_size", "balance"))
+           .select(*SKU, *GROUP, "avg_forecast_lf", "roll_size", "balance", F.lit(float(target)).alias("target")))
     if checkpoint:
         from millworks.session import cut_lineage
         sku = cut_lineage(sku)
@@ -344,8 +344,7 @@ def replenishment_plan(position: DataFrame, adjusted: DataFrame, scheduled: Data
             for path in range(2 ** i):
                 extra = [min(w0 + j + lead, horizon) for j in range(i) if path >> j & 1]
                 fires = f"concat(fires, array({', '.join(map(str, extra))}))" if extra else "fires"
-                bal_w = f"element_at({_replay_sql(fires, target, False)}.bal, {w})"
-                flags.append(F.expr(f"coalesce(bool_or({bal_w} / avg_forecast_lf < {float(minimum)!r}), false)"))
+                flags.append(F.expr(f"coalesce(bool_or(({_balance_sql(fires, w)}) / avg_forecast_lf < {float(minimum)!r}), false)"))
         j = join_null_safe(sku, state, GROUP, "inner")
         g = j.groupBy(*GROUP).agg(F.array(*flags).alias("flags"),
                                   F.any_value("taken").alias("taken"), F.any_value("fires").alias("fires"))
@@ -361,7 +360,9 @@ def replenishment_plan(position: DataFrame, adjusted: DataFrame, scheduled: Data
         )
         state = g.select(*GROUP, F.expr(resolve).alias("s")).select(*GROUP, "s.taken", "s.fires")
     final = join_null_safe(sku, state.where(F.size("fires") > 0), GROUP, "inner")
-    orders = final.select(*SKU, *GROUP, F.explode(F.expr(_replay_sql("fires", target, True) + ".orders")).alias("o"))
+    placed = ("aggregate(fires, named_struct('added', 0D, 'orders', CAST(array() AS ARRAY<STRUCT<week: INT, lf: DOUBLE>>)), (acc, a) -> named_struct("
+              f"'added', acc.added + {_top_up_sql('acc.added')}, 'orders', array_append(acc.orders, named_struct('week', a, 'lf', {_top_up_sql('acc.added')})))).orders")
+    orders = final.select(*SKU, *GROUP, F.explode(F.expr(placed)).alias("o")).where("o.lf > 0")
     return orders.select(*SKU, *GROUP, F.lit("Projection").alias("order_type"),
                          F.col("o.week").alias("week"), F.col("o.lf").alias("order_lf"))
 

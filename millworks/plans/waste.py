@@ -37,7 +37,9 @@ def waste_by_order(waste_log: DataFrame, machines: DataFrame) -> DataFrame:
 
 def waste_variance_report(by_order: DataFrame) -> DataFrame:
     """Per machine and class, per reason and in total: orders, feet, standard, actual and variance."""
-    z = lambda c: F.coalesce(F.sum(c), F.lit(0.0))
+    def z(c):
+        return F.coalesce(F.sum(c), F.lit(0.0))
+
     g = by_order.groupBy("machine_id", "np_class").agg(
         F.count(F.lit(1)).alias("orders"), z("feet").alias("feet"),
         *[z(f"std_{r.lower()}").alias(f"s_{r}") for r in REASONS], *[z(f"actual_{r.lower()}").alias(f"a_{r}") for r in REASONS])

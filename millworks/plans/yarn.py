@@ -104,7 +104,9 @@ def pending_yarn_purchases(ledger: DataFrame) -> DataFrame:
 def yarn_issue_adjustments(ledger: DataFrame) -> DataFrame:
     """Adjustment pounds per issued lot: shortfall if negative, else unreturned excess."""
     iss = _trim_yarn(ledger).where(F.col("source") == "ISSUE")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0.0))
+
     base = z("lbs") - F.greatest(z("lbs_scheduled"), z("lbs_done"))
     adj = F.when(base < 0, base).otherwise(F.greatest(base - z("lbs_returned"), F.lit(0.0)))
     return iss.select("entry_id", "lot", *YARN, "order_no", adj.alias("adjustment"))
@@ -197,7 +199,9 @@ def yarn_weekly_balance(specs: DataFrame, ledger: DataFrame, demand: DataFrame,
     j = keys.join(yarns, YARN, "left")
     for t in (opening, wip, receipts, dem, bl):
         j = j.join(t, YARN, "left")
-    z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0.0))
+
     net = F.array(*[z(f"r{w}") - z(f"d{w}") - z(f"b{w}") for w in range(1, horizon + 1)])
     j = j.select(F.coalesce("planning_group", F.lit("Unlisted")).alias("planning_group"), *YARN,
                  (z("fin") + z("wip")).alias("opening"),
@@ -244,7 +248,9 @@ def standin_group_balance(ledger: DataFrame, specs: DataFrame, horizon: int = HO
                           issue_weeks: int = ISSUE_WEEKS) -> DataFrame:
     """Per yarn planning group: opening + open purchases - week * (issued pounds / ``issue_weeks``)."""
     led = planned_yarns(specs).join(_trim_yarn(ledger), YARN, "left")  # groups without entries stay
-    z = lambda c: F.coalesce(F.col(c), F.lit(0.0))
+    def z(c):
+        return F.coalesce(F.col(c), F.lit(0.0))
+
     g = led.groupBy("planning_group").agg(
         F.coalesce(F.sum(F.when(F.col("source") == "FIN", z("lbs"))), F.lit(0.0)).alias("opening"),
         F.coalesce(F.sum(F.when(F.col("source") == "PO", F.greatest(z("lbs") - z("lbs_done"), F.lit(0.0)))), F.lit(0.0)).alias("pending"),

@@ -1,12 +1,11 @@
 """Streaming merges with checkpointed progress.
 
-Order lines: every micro-batch is merged into the current table (one row per key, newest
-revision wins). Each batch writes a new version folder named by its batch id, computed from the
-latest version before it; a replayed batch rewrites the same version from the same input, so
-the result is idempotent. Readers take the newest version.
+Order lines: every micro-batch writes its newest row per key to a folder named by its batch id, so its cost
+follows the batch and not the table, and a replayed batch rewrites the same folder. Readers pick the newest row
+per key over all folders. ``compact`` folds them into one, from which later reads start.
 
-Waste feed: each micro-batch is de-duplicated, enriched and appended after an anti-join against
-rows already loaded, so redelivered entries and replayed batches add nothing.
+Waste feed: each micro-batch is de-duplicated, enriched and appended after an anti-join against rows loaded
+for the same months, so redelivered entries and replayed batches add nothing.
 """
 from __future__ import annotations
 
@@ -18,28 +17,31 @@ from pyspark.sql import functions as F
 from millworks.sources.table_io import current_rows, list_dirs, path_exists
 
 
-def _version_name(batch_id: int) -> str:
-    return f"v={batch_id:012d}"
+def finished_folders(spark: SparkSession, table_dir: str) -> list[str]:
+    """The newest compacted folder, if any, and the batches after it, without those whose write did not finish."""
+    base = table_dir.rstrip("/")
+    names = [n for n in list_dirs(spark, base) if n[:2] in ("b=", "c=") and path_exists(spark, f"{base}/{n}/_SUCCESS")]
+    start = max((n[2:] for n in names if n[0] == "c"), default="")
+    return [f"{base}/{n}" for n in names if n[2:] > start or n == f"c={start}"]
 
 
-def latest_version(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    names = [n for n in list_dirs(spark, table_dir) if n.startswith("v=")]
-    if before is not None:
-        names = [n for n in names if int(n[2:]) < before]
-    return f"{table_dir.rstrip('/')}/{names[-1]}" if names else None
+def read_current(spark: SparkSession, table_dir: str, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
+    """The newest row of each key, or None before the first batch."""
+    folders = finished_folders(spark, table_dir)
+    return current_rows(spark.read.parquet(*folders), keys, order) if folders else None
 
 
-def read_current(spark: SparkSession, table_dir: str) -> DataFrame | None:
-    v = latest_version(spark, table_dir)
-    return spark.read.parquet(v) if v else None
+def compact(spark: SparkSession, table_dir: str, keys: Sequence[str], order: Sequence[str]) -> None:
+    """Write the current rows to one folder that stands for all batches so far; the old folders stay."""
+    folders = finished_folders(spark, table_dir)
+    if len(folders) > 1:
+        last = max(f.rsplit("=", 1)[1] for f in folders)
+        read_current(spark, table_dir, keys, order).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/c={last}")
 
 
 def merge_batch_fn(table_dir: str, keys: Sequence[str], order: Sequence[str]) -> Callable[[DataFrame, int], None]:
     def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = latest_version(spark, table_dir, before=batch_id)
-        base = batch if prev is None else spark.read.parquet(prev).unionByName(batch)
-        current_rows(base, keys, order).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/{_version_name(batch_id)}")
+        current_rows(batch, keys, order).write.mode("overwrite").parquet(f"{table_dir.rstrip('/')}/b={batch_id:012d}")
     return merge
 
 
@@ -61,7 +63,7 @@ def stream_merge(spark: SparkSession, source: str, schema, table_dir: str, check
     q = (reader.parquet(source).writeStream.foreachBatch(merge_batch_fn(table_dir, keys, order))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return read_current(spark, table_dir)
+    return read_current(spark, table_dir, keys, order)
 
 
 def normalize_shift(c: str = "shift"):
@@ -75,12 +77,15 @@ def waste_batch_fn(table_dir: str, machines: DataFrame) -> Callable[[DataFrame,
     def load(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         rows = (batch.dropDuplicates(["entry_id"]).withColumn("machine_id", F.trim("machine_id"))
-                .withColumn("shift", normalize_shift()).join(F.broadcast(m), "machine_id", "left")
+                .withColumn("shift", normalize_shift()).join(m, "machine_id", "left")
                 .select("entry_id", "ts", "shift", "machine_id", "machine_type", "lot", "lbs", "reason_cat",
-                        "reason_code", "modified_at"))
+                        "reason_code", "modified_at", F.trunc("ts", "month").alias("month")))
         if path_exists(spark, table_dir):
-            rows = rows.join(spark.read.parquet(table_dir).select("entry_id"), "entry_id", "left_anti")
-        rows.write.mode("append").parquet(table_dir)
+            # copies of an entry share its time, so only the months of this batch can hold them
+            low, high = batch.agg(F.trunc(F.min("ts"), "month"), F.trunc(F.max("ts"), "month")).first()
+            near = spark.read.parquet(table_dir).where(F.col("month").between(F.lit(low), F.lit(high)) | F.col("month").isNull())
+            rows = rows.join(near.select("entry_id"), "entry_id", "left_anti")
+        rows.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(table_dir)
     return load
 
 
@@ -91,4 +96,4 @@ def stream_waste_feed(spark: SparkSession, source: str, schema, machines: DataFr
     q = (reader.parquet(source).writeStream.foreachBatch(waste_batch_fn(table_dir, machines))
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(table_dir)
+    return spark.read.parquet(table_dir).drop("month")

@@ -49,6 +49,29 @@ def test_stream_merge_restart_equals_batch(spark, scratch):
     every = _lines(spark, [r for b in batches for r in b])
     want = table_io.current_rows(every, ["ord_num", "ord_line"], ["rev", "updated_at"])
     assert sorted(final.collect()) == sorted(want.select(*final.columns).collect())
+    streams.compact(spark, table, ["ord_num", "ord_line"], ["rev", "updated_at"])
+    os.makedirs(os.path.join(table, "b=000000000009"))  # a batch whose write did not finish
+    assert [os.path.basename(f) for f in streams.finished_folders(spark, table)] == ["c=000000000002"]
+    again = streams.read_current(spark, table, ["ord_num", "ord_line"], ["rev", "updated_at"])
+    assert sorted(again.collect()) == sorted(final.collect())
+
+
+def test_redelivered_waste_entries_load_once(spark, scratch):
+    import datetime as dt
+    schema = ("entry_id long, ts timestamp_ntz, shift string, machine_id string, lot string, lbs double, reason_cat string, reason_code string, "
+              "modified_at timestamp_ntz")
+
+    def entry(i, ts):
+        return i, ts, "Shift 2", "K1 ", "L", 1.0, "SETUP", "S1", ts
+
+    jan, mar = dt.datetime(2026, 1, 31, 23), dt.datetime(2026, 3, 1)
+    machines = spark.createDataFrame([("K1", "CABLER")], "machine_id string, machine_type string")
+    source, table = os.path.join(scratch, "feed"), os.path.join(scratch, "waste")
+    for n, rows in enumerate([[entry(1, jan), entry(1, jan), entry(2, None)], [entry(1, jan), entry(2, None), entry(3, mar)], [entry(2, None)]]):
+        batch = spark.createDataFrame(rows, schema)
+        batch.coalesce(1).write.parquet(os.path.join(source, f"part{n}"))
+        got = streams.stream_waste_feed(spark, os.path.join(source, "*"), batch.schema, machines, table, os.path.join(scratch, "progress"))
+    assert sorted((r.entry_id, r.shift, r.machine_type) for r in got.collect()) == [(i, "2", "CABLER") for i in (1, 2, 3)]
 
 
 def test_reload_replaces_days_only(spark, scratch):

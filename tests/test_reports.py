@@ -80,7 +80,9 @@ def test_enrolment_keeps_rows_of_either_side(spark):
 
 
 def test_alike_yarns(spark):
-    part = lambda name, pct, beam=1: (beam, name, "c", pct)
+    def part(name, pct, beam=1):
+        return (beam, name, "c", pct)
+
     specs = spark.createDataFrame([(1, [part("A", 60.0), part("B", 40.0)]), (2, [part("C", 50.0), part("A ", 50.0)]), (3, [part("B", 40.0), part("A", 60.0)]), (4, [])],
                                   "spec_id long, components array<struct<beam int, comp_type string, comp_color string, pct double>>")
     got = {(r.spec_id, r.other_spec_id): (r.shared, r.overlap_pct, r.identical) for r in yarn.alike_yarns(specs).collect()}
@@ -102,7 +104,9 @@ def test_malformed_dates_are_null(spark):
 
 
 def test_workbook_keeps_cells_beyond_the_header(spark, scratch):
-    cell = lambda ref, text: f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+    def cell(ref, text):
+        return f'<c r="{ref}" t="inlineStr"><is><t>{text}</t></is></c>'
+
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     link = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
     rows = f'<row r="3">{cell("A3", "key")}{cell("B3", "n")}</row><row r="5">{cell("A5", "x")}{cell("C5", "far")}</row>'  # rows 1, 2 and 4 are blank

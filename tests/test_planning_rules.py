@@ -83,14 +83,14 @@ def test_replenishment_matches_brute_force(spark, seed):
     for gi in range(6):
         g = f"G{gi}"
         for _ in range(rnd.randint(1, 5)):
-            # includes roll-less SKUs, zero-forecast SKUs and negative stock
-            roll = rnd.choice([0.0, 60.0, 100.0, 150.0])
+            # includes SKUs without a roll size, zero-forecast SKUs and negative stock
+            roll = rnd.choice([None, 0.0, 60.0, 100.0, 150.0])
             fc = rnd.choice([0.0, 20.0, 55.0, 100.0, 240.0])
             avail = rnd.uniform(-500, 3000)
             rows.append((g, roll, avail, fc))
     bal = _balances(spark, rows)
     for i, (g, roll, avail, fc) in enumerate(rows):
-        groups.setdefault(g, {})[f"S{i:03d}"] = (roll, fc, [avail - fc * (w + 1) for w in range(20)])
+        groups.setdefault(g, {})[f"S{i:03d}"] = (roll or 0.0, fc, [avail - fc * (w + 1) for w in range(20)])
     got = sorted((r["style"], r["week"], r["order_lf"]) for r in
                  fg.replenishment_plan(None, bal, _no_schedule(spark), checkpoint=False).collect())
     want = brute_force(groups)

@@ -142,6 +142,18 @@ def repeated_windows(same: np.ndarray, strings: np.ndarray, first: np.ndarray, l
     return flags
 
 
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` from a table at ``path``. The disk of the shuffles that made it is free for what comes next."""
+    conf, setting = df.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(setting)
+    conf.set(setting, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(setting, before)
+    return df.sparkSession.read.parquet(path)
+
+
 def remove_repeated_passages(docs: DataFrame, length: int = 50, bytes_per_run: int = 12_000_000) -> DataFrame:
     """Per document what is left without the bytes of each ``length``-byte string that also starts in a document
     of smaller ``doc_id``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept`` (bytes).
@@ -230,12 +242,11 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, bytes_per_run: i
         return pd.DataFrame(out, columns=["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
     folder = scratch_location(spark, "passages")
-    (known.mapInPandas(anchors, "part int, a binary, b binary, c binary").groupBy("part").applyInPandas(shared, MESSAGE).write.parquet(f"{folder}/places"))
-    places = spark.read.parquet(f"{folder}/places")
+    places = written(known.mapInPandas(anchors, "part int, a binary, b binary, c binary").groupBy("part").applyInPandas(shared, MESSAGE), f"{folder}/places")
     by_part = parted.groupBy("part")
-    (by_part.cogroup(places.groupBy("part")).applyInPandas(send, "part int, run int, strings binary, first binary, number binary")
-     .groupBy("part").applyInPandas(judge, MESSAGE).write.parquet(f"{folder}/flags"))
-    messages = places.union(spark.read.parquet(f"{folder}/flags"))
+    flags = written(by_part.cogroup(places.groupBy("part")).applyInPandas(send, "part int, run int, strings binary, first binary, number binary")
+                    .groupBy("part").applyInPandas(judge, MESSAGE), f"{folder}/flags")
+    messages = places.union(flags)
     unknown = rows.where("doc_id is null").select("doc_id", F.octet_length("text").cast("long"), F.lit(0).cast("long"), F.lit(0).cast("long"),
                                                   F.sha2("text", 256), F.col("text").cast("binary"))
     return by_part.cogroup(messages.groupBy("part")).applyInPandas(cut, schema).union(unknown)

@@ -43,10 +43,11 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3) -> DataFrame:
     """
     gone = repeated_windows(docs.select("doc_id", F.col("text").cast("string").alias("text")), run).groupBy("doc_id").agg(
         F.collect_set("start").alias("__starts"))
-    lines = "split(text, '\\n')"
-    found = f"filter(transform({lines}, (x, i) -> if(trim(x) <> '', i, -1)), i -> i >= 0)"
-    covered = f"array_distinct(flatten(transform(__starts, s -> slice({found}, s + 1, {run}))))"
-    kept = f"array_join(transform(array_except(sequence(0, size({lines}) - 1), __gone), i -> {lines}[i]), '\\n')"
+    # arrays of one element hold what is split and found once for a text, not again for each of its lines
+    split = "array(split(text, '\\n'))"
+    found = f"transform({split}, lines -> filter(transform(lines, (x, i) -> if(trim(x) <> '', i, -1)), i -> i >= 0))"
+    covered = f"transform({found}, places -> array_distinct(flatten(transform(__starts, s -> slice(places, s + 1, {run})))))[0]"
+    kept = f"transform({split}, lines -> array_join(transform(array_except(sequence(0, size(lines) - 1), __gone), i -> lines[i]), '\\n'))[0]"
     joined = docs.drop("removed_lines").join(gone, "doc_id", "left").withColumn("__gone", F.expr(f"if(__starts is null, null, {covered})"))
     return joined.select(*[F.expr(f"if(__gone is null, text, {kept})").alias("text") if c == "text" else F.col(f"`{c}`")
                            for c in docs.columns if c != "removed_lines"],

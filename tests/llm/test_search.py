@@ -70,16 +70,18 @@ def test_leaks_within_the_edit_budget_are_found(spark):
     assert not list(Items([1], ["x" * 40], 0.08).find([""]))
 
 
-def without_repeats(texts: dict[int, str | None], run: int) -> dict[int, str | None]:
+def without_repeats(texts: dict[int, str | None], run: int, least_words: int = 50) -> dict[int, str | None]:
     first, out = {}, {}
     for i in sorted(texts):
         lines = (texts[i] or "").split("\n")
         filled = [n for n, line in enumerate(lines) if line.strip(" ")]
         gone = set()
-        for s in range(len(filled) - run + 1):
-            window = tuple(lines[n].strip(" ") for n in filled[s:s + run])
+        for s, size in ((s, size) for size in range(1, run + 1) for s in range(len(filled) - size + 1)):
+            window = tuple(lines[n].strip(" ") for n in filled[s:s + size])
+            if size < run and len(" ".join(window).split()) < least_words:
+                continue
             if first.setdefault(window, (i, s)) < (i, s):
-                gone |= set(filled[s:s + run])
+                gone |= set(filled[s:s + size])
         out[i] = None if texts[i] is None else "\n".join(line for n, line in enumerate(lines) if n not in gone)
     return out
 
@@ -98,6 +100,18 @@ def test_repeated_runs_of_lines_equal_brute_force(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_long_passages_on_one_or_two_lines_are_removed(spark):
+    rng = random.Random(8)
+    long, half, other_half, short = prose(rng, 52), prose(rng, 30), prose(rng, 25), prose(rng, 49)
+    unspaced = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(60))
+    texts = {1: f"own 1\n{long}\n{half}\n\n{other_half}\n{short}", 2: f"own 2\n{long}\nend 2", 3: long, 4: f"{half}\n{other_half}\nend 4",
+             5: f"{half}\nown 5\n{other_half}", 6: f"own 6\n{short}", 7: unspaced, 8: f"own 8\n{unspaced}"}
+    got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == texts | {2: "own 2\nend 2", 3: "", 4: "end 4", 8: "own 8"}
+    spaced = {i: t for i, t in texts.items() if i < 7}
+    assert {i: t for i, t in got.items() if i < 7} == without_repeats(spaced, 3)
+
+
 def test_licences_are_named_and_others_left_alone(spark):
     rng = random.Random(7)
     lines = {0: ("Released under the MIT License.", "mit"), 1: ("Licensed under the Apache License, Version 2.0.", "apache-2.0"),

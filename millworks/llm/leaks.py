@@ -19,8 +19,25 @@ FOLD = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 def fold(text: str) -> bytes:
-    """Text as bytes with ASCII letters in lower case and white space as blanks, place by place."""
-    return text.encode().lower().translate(FOLD)
+    """Text as bytes without difference of case, in any script, and with white space as blanks."""
+    return text.casefold().encode().translate(FOLD)
+
+
+def folded_ends(text: str) -> np.ndarray | None:
+    """Where each letter of ``text`` ends once folded, and where in its own bytes; None if all places are equal."""
+    if text.isascii():
+        return None
+    size = {c: (len(fold(c)), len(c.encode())) for c in set(text)}
+    if all(folded == own for folded, own in size.values()):
+        return None
+    return np.cumsum([size[c] for c in text], axis=0)
+
+
+def unfolded(ends: np.ndarray | None, place: int) -> int:
+    """The place in the bytes of a text that ``place`` in its folded bytes stands for."""
+    if ends is None or place <= 0:
+        return place
+    return int(ends[min(np.searchsorted(ends[:, 0], place), len(ends) - 1), 1])
 
 
 def q_grams(data: bytes) -> np.ndarray:
@@ -92,7 +109,7 @@ class Items:
         return best, end
 
     def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
-        """Text number, item id, place of the part's end in bytes, its distance in edits and item length."""
+        """Text number, item id, distance in edits of the part found, and its start and end in the text's bytes."""
         folded = [fold(t) for t in texts]
         # zero bytes keep a match from crossing from one text into the next
         gap = bytes(Q)
@@ -100,20 +117,25 @@ class Items:
         if len(data) < Q:
             return
         item, diagonal = self.candidates(data)
+        ends = {}
         for at in range(0, len(item), 512):
             i, d = item[at:at + 512], diagonal[at:at + 512]
             edits, end = self.align(data, i, d)
             for j in np.flatnonzero(edits <= self.budget[i]):
                 text = int(np.searchsorted(starts, end[j] - 1, "right")) - 1
-                yield text, int(self.ids[i[j]]), int(end[j] - starts[text]), int(edits[j]), int(self.length[i[j]])
+                if text not in ends:
+                    ends[text] = folded_ends(texts[text])
+                last = int(end[j] - starts[text])
+                first = max(last - int(self.length[i[j]]), 0)
+                yield text, int(self.ids[i[j]]), int(edits[j]), unfolded(ends[text], first), unfolded(ends[text], last)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, least_bytes: int = 32, items_per_pass: int = 5000) -> DataFrame:
     """One row for each document and benchmark item that it holds: ``doc_id``, ``item_id``, ``edits`` of the
     closest part, and ``start`` (to within the edits) and ``end`` of that part in UTF-8 bytes.
 
-    ``edits`` is the share of an item's bytes that may be changed, added or missing; case and kind of white
-    space don't count. Null texts and items shorter than ``least_bytes``, which normal prose may hold by
+    ``edits`` is the share of an item's bytes that may be changed, added or missing; case, in any script, and
+    kind of white space don't count. Null texts and items shorter than ``least_bytes``, which normal prose may hold by
     chance, match nothing. The benchmark is sent to the tasks in passes of ``items_per_pass`` items. Rows
     that share an id count as one document; other columns are not read.
     """
@@ -136,7 +158,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, least
                 ends = batch["text"].str.len().cumsum() // 2_000_000
                 for _, part in batch.groupby(ends.to_numpy()):
                     ids = part["doc_id"].tolist()
-                    found = [(ids[t], item, e, max(end - size, 0), end) for t, item, end, e, size in table.find(part["text"].tolist())]
+                    found = [(ids[t], *rest) for t, *rest in table.find(part["text"].tolist())]
                     yield pd.DataFrame(found, columns=["doc_id", "item_id", "edits", "start", "end"])
 
         result = result.union(rows.mapInPandas(search, schema))

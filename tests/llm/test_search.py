@@ -70,6 +70,17 @@ def test_leaks_within_the_edit_budget_are_found(spark):
     assert not list(Items([1], ["x" * 40], 0.08).find([""]))
 
 
+def test_leaks_in_capitals_of_any_script_are_found(spark):
+    items = {1: "где живёт старый мельник и сколько ковров он соткал за зиму", 2: "où l'été dernier le tisserand âgé a-t-il caché ses bobines dorées ?",
+             3: "πόσες κλωστές χρειάζεται ο αργαλειός για ένα χαλί", 4: "wie groß ist die Straße am Fluß, und wer schließt die Tür"}
+    # the dotted capital and the Kelvin sign change their length in bytes when case is folded
+    docs = {i: f"İİ KK {'x' * i} {text.upper()} end" for i, text in items.items()}
+    got = find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"),
+                     spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.edits) for r in got} == {(i, i, 0) for i in items}
+    assert all(docs[r.doc_id].encode()[r.start:r.end].decode() == items[r.item_id].upper() for r in got)
+
+
 def without_repeats(texts: dict[int, str | None], run: int, least_words: int = 50) -> dict[int, str | None]:
     first, out = {}, {}
     for i in sorted(texts):

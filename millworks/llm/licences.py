@@ -1,7 +1,7 @@
 """Find licence notices in documents and name their family.
 
 A logistic regression over sparse word n-grams, trained on the notices below and on shortened copies of
-them, names the family of each paragraph. Where its confidence doesn't reach a level that other licence texts
+them, names the family of each line and of each few successive short lines, as notices are often wrapped. Where its confidence doesn't reach a level that other licence texts
 stay below, the family is unknown. Likeness to a notice of the named family confirms a finding.
 """
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Beginnings of words of which every licence notice holds one; only n-grams with such a word are features.
 MARKERS = ["licen", "copyright", "warrant", "permission", "permitted", "redistribut", "domain", "reserved", "spdx"]
+#: Notices wrapped by hand stand on so many lines at most, each of so many letters at most.
+WRAPPED_LINES, WRAPPED_WIDTH = 8, 160
 #: Usual notices of each family. "unknown" holds licences of other families, "none" other uses of the same words.
 NOTICES = {
     "apache-2.0": ["Licensed under the Apache License, Version 2.0.",
@@ -87,19 +89,43 @@ def train(spark: SparkSession) -> tuple[LogisticRegressionModel, float]:
     return model, max(level or 0.0, 0.5)
 
 
+def spans(docs: DataFrame) -> DataFrame:
+    """Each line with a marker, and each run of up to ``WRAPPED_LINES`` short lines with one: ``doc_id``, ``row``,
+    ``paragraph`` (number of the first line), ``more`` (lines after it) and ``grams``. Blank lines end a run."""
+    text = F.col("text").cast("string")
+    short = f"transform(lines, x -> if(length(x) <= {WRAPPED_WIDTH} and btrim(x, ' \\t\\r*/#;-') <> '', x, null))"
+    ahead = f"transform(lines, (x, i) -> struct(x as line, if(short[i] is null, slice(short, 1, 0), slice(short, i + 2, {WRAPPED_LINES - 1})) as ahead))"
+    lines = (docs.where(marked(text)).select("doc_id", F.monotonically_increasing_id().alias("row"), F.split(text, "\n").alias("lines"))
+             .withColumn("short", F.expr(short)).select("doc_id", "row", F.posexplode(F.expr(ahead)).alias("paragraph", "at"))
+             .select("doc_id", "row", "paragraph", "at.line", "at.ahead").where(marked(F.concat_ws(" ", "line", "ahead"))))
+    reach = "coalesce(nullif(array_position(transform(ahead, x -> x is null), true), 0) - 1, size(ahead))"
+    return (lines.withColumn("more", F.explode(F.expr(f"sequence(0, cast({reach} as int))")))
+            .withColumn("words", F.expr("concat_ws(' ', line, slice(ahead, 1, more))")).where(marked(F.col("words")))
+            .select("doc_id", "row", "paragraph", "more", n_grams("words").alias("grams")))
+
+
+def without_overlaps(found: DataFrame) -> DataFrame:
+    """The best of findings that share lines: confirmed ones first, then the likest, the shortest and the last."""
+    best_first = F.array_sort(F.collect_list(F.struct(
+        (~F.col("confirmed")).alias("doubtful"), (-F.col("likeness")).alias("unlikeness"), "more", (-F.col("paragraph")).alias("place"),
+        "paragraph", "family", "probability", "likeness", "confirmed")))
+    kept = ("aggregate(found, filter(found, x -> false), (kept, x) -> if(exists(kept, k -> k.paragraph <= x.paragraph + x.more "
+            "and x.paragraph <= k.paragraph + k.more), kept, concat(kept, array(x))))")
+    return (found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), best_first.alias("found")).select("doc_id", F.explode(F.expr(kept)).alias("kept"))
+            .select("doc_id", *[f"kept.{c}" for c in ("paragraph", "family", "probability", "likeness", "confirmed")]))
+
+
 def find_licences(docs: DataFrame, least_likeness: float = 0.5) -> DataFrame:
-    """One row for each paragraph (line) with a licence notice: ``doc_id``, ``paragraph`` (from 0), ``family``,
+    """One row for each licence notice: ``doc_id``, ``paragraph`` (number of its first line, from 0), ``family``,
     ``probability``, ``likeness`` to the nearest notice of that family and whether it is ``confirmed``.
 
-    A paragraph without a marker word has no features and can't be a notice. Null and empty texts have no
-    paragraphs with notices. Repeated rows are scanned each; other columns are not read.
+    A notice is a line, or successive lines that only together are confirmed or are likelier than each alone.
+    Text without a marker word has no features and can't be a notice. Null and empty texts hold no notices.
+    Repeated rows are scanned each; other columns are not read.
     """
     spark = docs.sparkSession
     model, level = train(spark)
-    text = F.col("text").cast("string")
-    paragraphs = (docs.where(marked(text)).select("doc_id", F.posexplode(F.split(text, "\n")).alias("paragraph", "words"))
-                  .where(marked(F.col("words"))).select("doc_id", "paragraph", n_grams("words").alias("grams")))
-    named = most_likely(model, paragraphs).where("family <> 'none'")
+    named = most_likely(model, spans(docs)).where("family <> 'none'")
     notices = training_notices(spark, 0).collect()
     families = list(NOTICES)
 
@@ -109,9 +135,9 @@ def find_licences(docs: DataFrame, least_likeness: float = 0.5) -> DataFrame:
 
     likest = reduce(lambda rest, f: F.when(F.col("family") == f, likeness(f)).otherwise(rest), families[:-2], F.lit(0.0))
     unsure = F.col("probability") < level
-    return (named.withColumn("family", F.when(unsure, "unknown").otherwise(F.col("family"))).withColumn("likeness", likest)
-            .select("doc_id", "paragraph", "family", "probability", "likeness",
-                    ((F.col("family") != "unknown") & (F.col("likeness") >= least_likeness)).alias("confirmed")))
+    found = (named.withColumn("family", F.when(unsure, "unknown").otherwise(F.col("family"))).withColumn("likeness", likest)
+             .withColumn("confirmed", (F.col("family") != "unknown") & (F.col("likeness") >= least_likeness)))
+    return without_overlaps(found.where("more = 0 or confirmed").drop("grams"))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

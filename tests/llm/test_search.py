@@ -136,6 +136,17 @@ def test_licences_are_named_and_others_left_alone(spark):
     assert 13 not in got or not got[13].confirmed
 
 
+def test_wrapped_licence_notices_are_found_at_their_first_line(spark):
+    mpl = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed "
+           "with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */")
+    gpl = ("# This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU General Public License as published by\n"
+           "# the Free Software Foundation, either version 3 of the License, or\n# (at your option) any later version.")
+    docs = [(1, mpl), (2, f"A short line.\n{gpl}\n\nReleased under the MIT License.\nThe end."), (3, f"{mpl}\n{gpl}")]
+    got = find_licences(spark.createDataFrame(docs, "doc_id long, text string")).where("confirmed").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in got) == [
+        (1, 0, "mpl-2.0"), (2, 1, "gpl-3.0"), (2, 6, "mit"), (3, 0, "mpl-2.0"), (3, 3, "gpl-3.0")]
+
+
 def test_toxicity_is_learned_from_document_labels(spark):
     rng = random.Random(9)  # "grumblet" and "snarfing" are made-up insults
     rows = []

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millworks.plans import planning as fg
 from millworks.plans import yarn as yp
-from millworks.plans import calendar, cutting, payroll, sales, stock, waste
+from millworks.plans import calendar, cutting, late_orders, payroll, roll_activity, sales, stock, waste
 from millworks.plans.extracts import current_order_lines
 from millworks.plans.refresh import refresh_finished_goods_plan
 from millworks.sources import files, table_io
@@ -120,6 +120,13 @@ def planner_report(spark, tables_dir) -> DataFrame:
     return fg.planner_report(p.position, p.recommendations, p.run_sizes)
 
 
+def late_order_forecast(spark, tables_dir) -> DataFrame:
+    """Open order lines that will miss their promise day, given stock and the tufting orders still to come."""
+    p = _fg(spark, tables_dir)
+    lines = current_order_lines(p.t.order_lines, *late_orders.LINE_COLUMNS)
+    return late_orders.late_order_forecast(lines, p.planned, p.available_rolls, p.t.work_orders, p.as_of)
+
+
 def order_history_26_weeks(spark, tables_dir) -> DataFrame:
     p = _fg(spark, tables_dir)
     return fg.order_history_26_weeks(p.current_lines, p.t.products)
@@ -394,6 +401,12 @@ def daily_cuts_report(spark, tables_dir) -> DataFrame:
 
 
 # planner refresh and loads
+def roll_activity_extract(spark, tables_dir, first_day: int = 45665) -> DataFrame:
+    """What happened to rolls since a saved day, written as one table for each source."""
+    t = _tables(spark, tables_dir)
+    return roll_activity.extract_activity(spark, t.rolls, t.waste_log, t.cut_events, table_io.scratch_location(spark, "roll_activity"), first_day)
+
+
 def finished_goods_plan_refresh(spark, tables_dir) -> DataFrame:
     """Run the whole planner refresh, which writes its tables, and return the planner orders written."""
     out = table_io.scratch_location(spark, "planner_refresh")

@@ -93,14 +93,14 @@ def forecast_match_audit(forecast: DataFrame, planned: DataFrame) -> DataFrame:
     return match_audit(normalize_sku(forecast), planned, SKU)
 
 
-def _open_sales_orders(current_lines: DataFrame) -> DataFrame:
+def open_sales_orders(current_lines: DataFrame) -> DataFrame:
     return normalize_sku(current_lines).where(
         (F.col("doc_type") == "SO") & (F.col("status") == "OPEN") & ~F.col("cancelled"))
 
 
 def production_assignments(current_lines: DataFrame, rolls: DataFrame, planned: DataFrame) -> DataFrame:
     """Open assigned lines: assigned feet, feet reserved on rolls (summed before joining), pending."""
-    lines = (_open_sales_orders(current_lines).where(F.col("prod_order").isNotNull())
+    lines = (open_sales_orders(current_lines).where(F.col("prod_order").isNotNull())
              .join(planned.select(*SKU), SKU, "left_semi"))
     reserved = (rolls.where(F.col("ord_num").isNotNull()).groupBy("ord_num", "ord_line")
                 .agg(F.sum(F.coalesce(F.col("bal_feet"), F.lit(0.0))).alias("reserved")))
@@ -122,14 +122,19 @@ def roll_reservations(rolls: DataFrame, current_lines: DataFrame, planned: DataF
         F.coalesce(F.col("bal_feet"), F.lit(0.0)).alias("qty"), "promise_day")
 
 
+def open_feet() -> Column:
+    """Linear feet still to ship of an order line joined with its SKU's ``roll_size``."""
+    qty = F.col("qty") - F.coalesce(F.col("shipped"), F.lit(0.0))
+    return F.when(F.trim("uom") == "RL", qty * F.coalesce(F.col("roll_size"), F.lit(0.0))).otherwise(qty)
+
+
 def backorders(current_lines: DataFrame, planned: DataFrame) -> DataFrame:
     """Open, uncancelled, unallocated, unassigned lines of planned SKUs in LF (RL lines times roll size)."""
-    lines = _open_sales_orders(current_lines).where(
+    lines = open_sales_orders(current_lines).where(
         (F.coalesce(F.col("allocated"), F.lit(0.0)) == 0) & is_blank("prod_order"))
     j = lines.join(planned.select(*SKU, "roll_size"), SKU, "inner")
-    open_qty = F.col("qty") - F.coalesce(F.col("shipped"), F.lit(0.0))
-    qty_lf = F.when(F.trim("uom") == "RL", open_qty * F.coalesce(F.col("roll_size"), F.lit(0.0))).otherwise(open_qty)
-    return j.where(open_qty > 0).select(*SKU, "ord_num", "ord_line", "uom", qty_lf.alias("qty_lf"), "promise_day")
+    return j.where(F.col("qty") - F.coalesce(F.col("shipped"), F.lit(0.0)) > 0).select(
+        *SKU, "ord_num", "ord_line", "uom", open_feet().alias("qty_lf"), "promise_day")
 
 
 def outgoing_orders(assignments: DataFrame, reservations: DataFrame, backorder: DataFrame,
@@ -146,13 +151,13 @@ def outgoing_orders(assignments: DataFrame, reservations: DataFrame, backorder:
     return u.withColumn("weeks_out", weeks_out(from_day_number("promise_day"), as_of))
 
 
-def _open_tufting(work_orders: DataFrame) -> DataFrame:
+def open_tufting(work_orders: DataFrame) -> DataFrame:
     return work_orders.where((F.col("process") == "TUFT") & F.col("active") & (F.col("status") < "90"))
 
 
 def open_production(work_orders: DataFrame, planned: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
     """Latest incomplete tufting order per planned SKU (highest seq, then larger wo_no)."""
-    c = normalize_sku(_open_tufting(work_orders)).join(planned.select(*SKU), SKU, "left_semi")
+    c = normalize_sku(open_tufting(work_orders)).join(planned.select(*SKU), SKU, "left_semi")
     best = c.groupBy(*SKU).agg(F.max_by(
         F.struct("wo_no", "seq", "qty_ordered", "qty_done", "promise_day", "order_day"),
         F.struct("seq", "wo_no")).alias("o"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millworks.plans import planning as fg
 from millworks.plans import yarn as yp
-from millworks.plans import calendar, cutting, late_orders, payroll, roll_activity, sales, stock, waste
+from millworks.plans import calendar, cutting, forecasting, late_orders, payroll, roll_activity, sales, stock, waste
 from millworks.plans.extracts import current_order_lines
 from millworks.plans.refresh import refresh_finished_goods_plan
 from millworks.sources import files, table_io
@@ -132,6 +132,13 @@ def order_history_26_weeks(spark, tables_dir) -> DataFrame:
     return fg.order_history_26_weeks(p.current_lines, p.t.products)
 
 
+def demand_forecast(spark, tables_dir) -> DataFrame:
+    """Twenty weeks of demand per SKU, forecast from its order history, with the method's error on past weeks."""
+    t = _tables(spark, tables_dir)
+    lines = current_order_lines(t.order_lines, "style", "color", "size", "back", "doc_type", "customer", "invoice_day", "qty")
+    return forecasting.demand_forecast(fg.weekly_yards(lines, t.products))
+
+
 def production_orders_at_max_seq(spark, tables_dir) -> DataFrame:
     return fg.production_orders_at_max_seq(MillTables(spark, tables_dir).work_orders)
 

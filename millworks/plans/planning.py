@@ -396,9 +396,8 @@ def planner_report(position: DataFrame, recs: DataFrame, runs: DataFrame) -> Dat
 
 # ---------------------------------------------------------------- history and alias reports
 
-def order_history_26_weeks(current_lines: DataFrame, products: DataFrame, as_of: dt.date = AS_OF,
-                           weeks: int = 26) -> DataFrame:
-    """Net invoiced yards per SKU for each of the last ``weeks`` weeks (current week last), floored at 0."""
+def weekly_yards(current_lines: DataFrame, products: DataFrame, as_of: dt.date = AS_OF, weeks: int = 26) -> DataFrame:
+    """Per SKU the array ``y`` of net invoiced yards in each of the last ``weeks`` weeks (current week last), floored at 0."""
     live = normalize_sku(products).where(F.col("status") != "OBSOLETE").select(*SKU)
     lines = (normalize_sku(current_lines)
              .where(F.col("doc_type").isin("SI", "CR") & (F.trim("customer") != HOUSE_ACCOUNT))
@@ -407,7 +406,12 @@ def order_history_26_weeks(current_lines: DataFrame, products: DataFrame, as_of:
     lines = lines.withColumn("hw", hw).where((F.col("hw") >= 1) & (F.col("hw") <= weeks))
     per = lines.groupBy(*SKU).agg(*[F.sum(F.when(F.col("hw") == k, F.col("qty"))).alias(f"w{k}") for k in range(1, weeks + 1)])
     arr = F.array(*[F.greatest(F.coalesce(F.col(f"w{k}"), F.lit(0.0)), F.lit(0.0)) for k in range(1, weeks + 1)])
-    per = per.select(*SKU, arr.alias("y")).withColumn("total", F.aggregate("y", F.lit(0.0), lambda a, x: a + x))
+    return per.select(*SKU, arr.alias("y"))
+
+
+def order_history_26_weeks(current_lines: DataFrame, products: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """The weekly yards as rows, each with its SKU's total."""
+    per = weekly_yards(current_lines, products, as_of).withColumn("total", F.aggregate("y", F.lit(0.0), lambda a, x: a + x))
     return per.select(*SKU, F.posexplode("y").alias("p", "yards"), "total").select(
         *SKU, (F.col("p") + 1).alias("history_week"), "yards", "total")
 

@@ -202,6 +202,13 @@ def yarn_order_recommendations(spark, tables_dir) -> DataFrame:
     return yp.yarn_order_recommendations(yp.standin_group_balance(t.yarn_ledger, t.yarn_specs))
 
 
+def yarn_planner_report(spark, tables_dir) -> DataFrame:
+    """Every planned yarn with stock, purchases, demand, weekly balance and what to order, with group and grand totals."""
+    y = _yp(spark, tables_dir)
+    return yp.yarn_planner_report(y.t.yarn_specs, y.bom, yarn_stock_by_lot(spark, tables_dir), pending_yarn_purchases(spark, tables_dir), y.demand, y.balance,
+                                  yarn_order_recommendations(spark, tables_dir))
+
+
 def yarn_production_by_sku(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
     return yp.yarn_production_by_sku(t.work_orders, t.yarn_specs)

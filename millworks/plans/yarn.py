@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from millworks.functions.dates import from_day_number, plan_week, week_start
 from millworks.functions.keys import SKU, YARN, is_blank
 from millworks.functions.units import lf_to_lbs
-from millworks.operators.joins import join_null_safe
+from millworks.operators.joins import attach_scalar, join_null_safe
 from millworks.operators.windows import cumulative, suffix_max
 
 AS_OF = dt.date(2026, 1, 23)
@@ -267,6 +267,37 @@ def group_balance(balance: DataFrame, horizon: int = HORIZON) -> DataFrame:
     return g.select("planning_group", F.array(*[F.coalesce(F.col(f"w{w}"), F.lit(0.0)) for w in range(1, horizon + 1)]).alias("balance"))
 
 
+def yarn_planner_report(specs: DataFrame, bom: DataFrame, stock: DataFrame, purchases: DataFrame, demand: DataFrame, balance: DataFrame,
+                        recommendations: DataFrame, horizon: int = HORIZON, order_week: int = TRIGGER_WEEK) -> DataFrame:
+    """The yarn planner's sheet: a YARN row per planned yarn, a GROUP row per planning group and one TOTAL row.
+
+    Pounds and weekly balances of GROUP and TOTAL rows are the sums of their yarns. What to order in ``order_week``
+    is decided per group, so YARN rows have none. A yarn with several specs belongs to the group of its oldest.
+    """
+    listed = _trim_yarn(specs).where(F.col("planning_group").isNotNull()).groupBy(*YARN).agg(F.min_by("planning_group", "spec_id").alias("planning_group"))
+    weeks = [f"w{w}" for w in range(1, horizon + 1)]
+    inputs = [
+        bom.groupBy(*YARN).agg(F.count_distinct(*SKU).alias("sku_count")),
+        _trim_yarn(stock).groupBy(*YARN).agg(*[F.sum(F.when(F.col("kind") == kind, F.col("lbs"))).alias(name) for kind, name in (("FIN", "finished"), ("WIP", "wip"))]),
+        purchases.groupBy(*YARN).agg(F.sum("pending").alias("pending")),
+        demand.groupBy(*YARN).agg(F.sum("lbs").alias("demand")),
+        # a yarn with several specs has the same balance in each
+        balance.groupBy(*YARN).agg(*[F.max(F.when(F.col("week") == w, F.col("balance"))).alias(f"w{w}") for w in range(1, horizon + 1)]),
+    ]
+    sums = ["sku_count", "finished", "wip", "pending", "demand", *weeks]
+    for table in inputs:
+        listed = listed.join(table, YARN, "left")
+    order = recommendations.where(F.col("week") == order_week).select("planning_group", F.col("order_lbs").alias("order"))
+    groups = listed.fillna(0, sums).groupingSets([["planning_group", *YARN], ["planning_group"], []], "planning_group", *YARN).agg(
+        *[F.sum(c).alias(c) for c in sums], F.grouping_id().alias("level"))
+    kinds = F.when(F.col("level") == 0, "YARN").when(F.col("level") == 3, "GROUP").otherwise("TOTAL")
+    report = groups.select(kinds.alias("row_type"), "planning_group", *YARN, *sums[:5], F.array(*weeks).alias("balances")).join(order, "planning_group", "left")
+    all_orders = order.join(listed.select("planning_group"), "planning_group", "left_semi")
+    report = attach_scalar(report, all_orders, F.sum("order").alias("all_orders"))
+    recommended = F.when(F.col("row_type") == "GROUP", F.col("order")).when(F.col("row_type") == "TOTAL", F.col("all_orders"))
+    return report.select("row_type", "planning_group", *YARN, *sums[:5], recommended.alias("recommended"), "balances")
+
+
 def yarn_production_by_sku(work_orders: DataFrame, specs: DataFrame, plant: str = PRODUCTION_PLANT) -> DataFrame:
     """Open yarn work orders of a plant per planned yarn: scheduled, produced, remaining pounds and lines."""
     wo = _trim_yarn(work_orders).where(F.col("yarn_type").isNotNull() & F.col("active") & (F.col("status") < "90")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millworks.plans import planning as fg
 from millworks.plans import yarn as yp
-from millworks.plans import calendar, cutting, forecasting, late_orders, payroll, roll_activity, sales, stock, waste
+from millworks.plans import calendar, cutting, fiscal_sales, forecasting, late_orders, payroll, roll_activity, sales, stock, waste
 from millworks.plans.extracts import current_order_lines
 from millworks.plans.refresh import refresh_finished_goods_plan
 from millworks.sources import files, table_io
@@ -285,6 +285,11 @@ def daily_sales(spark, tables_dir) -> DataFrame:
         _tables(spark, tables_dir).order_lines, "doc_type", "invoice_day", "price", "size", "salesperson", "qty"))
 
 
+def fiscal_sales_comparison(spark, tables_dir) -> DataFrame:
+    """Net sales per fiscal week, month and quarter beside the same period of the year before."""
+    return fiscal_sales.fiscal_sales_comparison(daily_sales(spark, tables_dir))
+
+
 def rebate_statement(spark, tables_dir) -> DataFrame:
     return sales.rebate_statement(current_order_lines(
         _tables(spark, tables_dir).order_lines, "doc_type", "rebate_contract", "customer", "invoice_no", "invoice_day", "qty", "price", "rebate_rate"))

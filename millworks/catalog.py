@@ -361,7 +361,10 @@ def waste_variance_report(spark, tables_dir) -> DataFrame:
 
 
 def weekly_waste_history(spark, tables_dir) -> DataFrame:
-    return waste.weekly_waste_history(_tables(spark, tables_dir).waste_log)
+    """The weekly waste history, after merging all entries into its table."""
+    facts = waste.weekly_waste(_tables(spark, tables_dir).waste_log)
+    history = waste.merge_weekly_history(facts, table_io.scratch_location(spark, "weekly_waste"))
+    return waste.every_week(waste.history_rows(history))
 
 
 def waste_cost_allocation(spark, tables_dir) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from millworks.functions.dates import week_ending_saturday
 from millworks.operators.joins import attach_scalar
+from millworks.sources.versions import latest, publish
 
 # Tufting waste reasons reported against machine standards, in report order.
 REASONS = ["SETUP", "YARN", "MECH", "OPERATOR", "QUALITY"]
@@ -51,13 +52,15 @@ def waste_variance_report(by_order: DataFrame) -> DataFrame:
                       (F.col("standard") - F.col("actual")).alias("variance"))
 
 
-def weekly_waste_history(waste_log: DataFrame) -> DataFrame:
-    """Long weekly history: every week ending Saturday from the first to the last week with entries,
-    for every category seen, with pounds (0 when none) and entry counts."""
+def weekly_waste(waste_log: DataFrame) -> DataFrame:
+    """Pounds and number of entries per week ending Saturday and category; weeks without entries are absent."""
     w = unique_entries(waste_log).select(week_ending_saturday(F.to_date("ts")).alias("week_ending"),
                                          F.upper(F.trim("reason_cat")).alias("category"), "lbs")
-    facts = w.groupBy("week_ending", "category").agg(F.coalesce(F.sum("lbs"), F.lit(0.0)).alias("lbs"),
-                                                     F.count(F.lit(1)).alias("entries"))
+    return w.groupBy("week_ending", "category").agg(F.coalesce(F.sum("lbs"), F.lit(0.0)).alias("lbs"), F.count(F.lit(1)).alias("entries"))
+
+
+def every_week(facts: DataFrame) -> DataFrame:
+    """Weekly facts with rows of zeros, so that each category has all weeks from the first to the last."""
     # One row holding the (small) week range and category set; generating the grid from it is
     # bounded by weeks x categories, not by the facts.
     dims = facts.agg(F.min("week_ending").alias("lo"), F.max("week_ending").alias("hi"),
@@ -69,13 +72,6 @@ def weekly_waste_history(waste_log: DataFrame) -> DataFrame:
                     F.coalesce(F.col("entries"), F.lit(0)).cast("bigint").alias("entries"))
 
 
-def history_wide(long: DataFrame, categories: Sequence[str] | None = None) -> DataFrame:
-    """Long weekly history to one row per week with a pounds column per category."""
-    cats = list(categories) if categories is not None else None
-    p = long.groupBy("week_ending").pivot("category", cats).agg(F.sum("lbs"))
-    return p
-
-
 def merge_evolving(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Upsert where columns not yet in ``target`` are added and cells not supplied keep old values.
 
@@ -84,24 +80,31 @@ def merge_evolving(target: DataFrame, updates: DataFrame, keys: Sequence[str]) -
     """
     tcols = [c for c in target.columns if c not in keys]
     ucols = [c for c in updates.columns if c not in keys]
-    t = target.select(*keys, *[F.col(c).alias(f"__old_{c}") for c in tcols])
-    u = updates.select(*keys, *[F.col(c).alias(f"__new_{c}") for c in ucols])
+    t = target.select(*keys, *[F.col(f"`{c}`").alias(f"__old_{c}") for c in tcols])
+    u = updates.select(*keys, *[F.col(f"`{c}`").alias(f"__new_{c}") for c in ucols])
     j = t.join(u, list(keys), "full")
     cols = []
     for c in dict.fromkeys(tcols + ucols):
-        old = F.col(f"__old_{c}") if c in tcols else None
-        new = F.col(f"__new_{c}") if c in ucols else None
+        old = F.col(f"`__old_{c}`") if c in tcols else None
+        new = F.col(f"`__new_{c}`") if c in ucols else None
         cols.append((F.coalesce(new, old) if old is not None and new is not None else (new if new is not None else old)).alias(c))
     return j.select(*keys, *cols)
 
 
-def merge_weekly_history(spark, history_path: str | None, long: DataFrame, out_path: str) -> DataFrame:
-    """Merge a long weekly history into the wide history table at ``history_path`` (if any) and write
-    the result to the new location ``out_path`` (a table being read cannot be overwritten in place)."""
-    new = history_wide(long)
-    merged = new if history_path is None else merge_evolving(spark.read.parquet(history_path), new, ["week_ending"])
-    merged.write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def merge_weekly_history(facts: DataFrame, folder: str) -> DataFrame:
+    """Merge weekly facts into the history table in ``folder``: a row per week and a column per category, each cell
+    holding ``lbs`` and ``entries``. New categories become new columns. Returns the history as a new version."""
+    cells = facts.groupBy("week_ending").pivot("category").agg(F.first(F.struct("lbs", "entries")))
+    history = latest(facts.sparkSession, folder)
+    return publish(cells if history is None else merge_evolving(history, cells, ["week_ending"]), folder)
+
+
+def history_rows(history: DataFrame) -> DataFrame:
+    """The cells of the wide history table as weekly facts."""
+    cells = [F.struct(F.lit(c).alias("category"), F.col(f"`{c}`").alias("cell")) for c in history.columns if c != "week_ending"]
+    empty = F.array().cast("array<struct<category: string, cell: struct<lbs: double, entries: bigint>>>")
+    rows = history.select("week_ending", F.inline(F.array(*cells) if cells else empty)).where("cell is not null")
+    return rows.select("week_ending", "category", "cell.lbs", "cell.entries")
 
 
 def waste_cost_allocation(work_orders: DataFrame, specs: DataFrame, machines: DataFrame, waste_log: DataFrame) -> DataFrame:

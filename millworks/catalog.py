@@ -5,6 +5,8 @@ its result lazily and returns a DataFrame; nothing is collected.
 """
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millworks.plans import planning as fg
@@ -226,6 +228,11 @@ def yarn_spec_matrix(spark, tables_dir) -> DataFrame:
     return yp.yarn_spec_matrix(_tables(spark, tables_dir).yarn_specs)
 
 
+def yarn_spec_sheet(spark, tables_dir) -> DataFrame:
+    """Lookup sheet of yarn specs with a pair of columns for every component slot in use."""
+    return yp.yarn_spec_sheet(_tables(spark, tables_dir).yarn_specs)
+
+
 def alike_yarns(spark, tables_dir) -> DataFrame:
     return yp.alike_yarns(_tables(spark, tables_dir).yarn_specs)
 
@@ -367,6 +374,13 @@ def weekly_waste_history(spark, tables_dir) -> DataFrame:
     return waste.every_week(waste.history_rows(history))
 
 
+def waste_entries_for_period(spark, tables_dir, start: dt.date = dt.date(2025, 12, 1), end: dt.date = dt.date(2025, 12, 31)) -> DataFrame:
+    """Waste entries of a period with machine types, for the daily production charts; none if no feed has landed."""
+    t = _tables(spark, tables_dir)
+    feed = files.read_landed(spark, t.path("waste_log"), waste.FEED, "parquet")
+    return waste.waste_entries_for_period(feed, t.machines, start, end)
+
+
 def waste_cost_allocation(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
     return waste.waste_cost_allocation(t.work_orders, t.yarn_specs, t.machines, t.waste_log)
@@ -410,6 +424,11 @@ def cut_output_by_product_type(spark, tables_dir) -> DataFrame:
     return cutting.cut_output_by_product_type(cutting.cut_shift_assignment(t.cut_events, t.machines), t.cut_events, t.products, t.item_types)
 
 
+def cutting_waste_by_machine(spark, tables_dir) -> DataFrame:
+    """Carpet scrapped at the cutting tables, charged to the machine on which its operator last worked."""
+    return cutting.cutting_waste_by_machine(_tables(spark, tables_dir).cut_events)
+
+
 def cut_runs(spark, tables_dir) -> DataFrame:
     return cutting.cut_runs(_tables(spark, tables_dir).cut_events)
 

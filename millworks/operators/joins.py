@@ -1,4 +1,4 @@
-"""Join operators: semi/anti restrictions, lookups, override keys, alias expansion and range joins.
+"""Join operators: joins where null matches null, band lookups, override keys, alias expansion and match audits.
 
 All are equi-joins or equi-joins with a residual predicate, so Catalyst and adaptive execution
 choose the algorithm at run time (broadcast only when the measured side is small).
@@ -11,15 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
-    """Join condition treating null keys as equal."""
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(right[k])
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join on ``keys`` where null matches null; output keeps one copy of each key."""
     r = right.withColumnsRenamed({k: f"__r_{k}" for k in keys})
@@ -35,41 +26,6 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return out.drop(*[f"__r_{k}" for k in keys])
 
 
-def restrict_to(df: DataFrame, key_table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows whose key appears in a managed key list (semi join)."""
-    return df.join(key_table.select(*keys), list(keys), "left_semi")
-
-
-def restrict_wildcard(df: DataFrame, key_table: DataFrame, keys: Sequence[str], wildcard: str) -> DataFrame:
-    """Semi join where a blank ``wildcard`` column in the key list matches any value."""
-    other = [k for k in keys if k != wildcard]
-    k = key_table.select(*[F.col(c).alias(f"__k_{c}") for c in keys])
-    cond = None
-    for c in other:
-        e = F.col(c) == F.col(f"__k_{c}")
-        cond = e if cond is None else cond & e
-    cond = cond & ((F.col(wildcard) == F.col(f"__k_{wildcard}")) | (F.trim(F.coalesce(F.col(f"__k_{wildcard}"), F.lit(""))) == ""))
-    return df.join(k, cond, "left_semi")
-
-
-def exclude(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """NOT EXISTS on ``keys``."""
-    return df.join(other.select(*keys), list(keys), "left_anti")
-
-
-def having_sibling(df: DataFrame, keys: Sequence[str], predicate: Column) -> DataFrame:
-    """Rows having some row with the same ``keys`` that satisfies ``predicate``."""
-    return df.join(df.where(predicate).select(*keys).distinct(), list(keys), "left_semi")
-
-
-def group_join(left: DataFrame, right: DataFrame, keys: Sequence[str], aggs: Sequence[Column],
-               fill: dict | None = None) -> DataFrame:
-    """Reduce the matching right rows per key, then left-join, so the left side never fans out."""
-    reduced = right.groupBy(*keys).agg(*aggs)
-    out = left.join(reduced, list(keys), "left")
-    return out.fillna(fill) if fill else out
-
-
 def band_lookup(value: Column, bands: Sequence[tuple[float, float, Column]]) -> Column:
     """The result of the first band ``(low, high, result)`` that holds ``value``, else of the last band."""
     out = bands[-1][2]
@@ -78,15 +34,6 @@ def band_lookup(value: Column, bands: Sequence[tuple[float, float, Column]]) ->
     return out
 
 
-def lookup_first(df: DataFrame, table: DataFrame, keys: Sequence[str], order: Sequence[str],
-                 take: Sequence[str]) -> DataFrame:
-    """Left-join the first matching lookup row by ``order``; null when none matches."""
-    first = table.groupBy(*keys).agg(
-        F.min_by(F.struct(*take), F.struct(*order)).alias("__first")
-    ).select(*keys, *[F.col("__first")[c].alias(c) for c in take])
-    return df.join(first, list(keys), "left")
-
-
 def override_key(key: str, override: str) -> Column:
     """The override key when it is not blank, else the key."""
     return F.coalesce(F.nullif(F.trim(F.col(override)), F.lit("")), F.col(key))
@@ -105,21 +52,6 @@ def expand_aliases(df: DataFrame, key: str, alias_cols: Sequence[str]) -> DataFr
     return out.distinct().withColumn("self", F.col("alias") == F.col(key))
 
 
-def interval_join(events: DataFrame, windows: DataFrame, key: str, ts: str, start: str, end: str,
-                  priority: str, take: Sequence[str], event_key: str) -> DataFrame:
-    """First window (by ``priority``) of the same key with ``start <= ts < end``.
-
-    An equi-join on the key with a range residual; the winning window per event (identified by
-    the unique ``event_key``) is chosen with ``min_by`` so events never multiply.
-    """
-    ev = events.withColumn("__eid", F.col(event_key))
-    w = windows.select(F.col(key).alias("__wk"), F.col(start).alias("__ws"), F.col(end).alias("__we"),
-                       F.col(priority).alias("__wp"), *[F.col(c).alias(f"__w_{c}") for c in take])
-    m = ev.join(w, (F.col(key) == F.col("__wk")) & (F.col(ts) >= F.col("__ws")) & (F.col(ts) < F.col("__we")), "inner")
-    best = m.groupBy("__eid").agg(F.min_by(F.struct(*[F.col(f"__w_{c}").alias(c) for c in take]), F.col("__wp")).alias("__hit"))
-    return ev.join(best, "__eid", "left").select(*events.columns, *[F.col("__hit")[c].alias(c) for c in take])
-
-
 def attach_scalar(df: DataFrame, table: DataFrame, *aggregates: Column) -> DataFrame:
     """Put aggregates of a whole table, which are one row, on every row of ``df``."""
     return df.crossJoin(F.broadcast(table.agg(*aggregates)))
@@ -131,10 +63,3 @@ def match_audit(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
     k = left.select(*keys).distinct().join(marks, list(keys), "left").select(
         *keys, F.coalesce(F.col("__m"), F.lit(False)).alias("matched"))
     return attach_scalar(k, k, F.count_if(F.col("matched")).alias("n_matched"), F.count_if(~F.col("matched")).alias("n_unmatched"))
-
-
-def asof_previous(events: DataFrame, by: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
-    """Each row takes the last non-null ``value`` of earlier rows of the same ``by`` group."""
-    from pyspark.sql import Window
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return events.withColumn(out, F.last(F.col(value), ignorenulls=True).over(w))

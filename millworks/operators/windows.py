@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millworks.operators.joins import join_null_safe
+
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column], take: Sequence[str] = ()) -> DataFrame:
     """One row per key: the highest by ``order``, with the columns ``take`` (all, if none is named)."""
@@ -20,14 +22,6 @@ def rows_at_max(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     return df.join(mx, list(keys), "inner").where(F.col(col) == F.col("__max")).drop("__max")
 
 
-def running_balance(flows: DataFrame, keys: Sequence[str], week: str, net: str, opening: str,
-                    timing: str = "closing", out: str = "balance") -> DataFrame:
-    """Opening plus cumulative net flow per key in week order; ``opening`` timing excludes the current week."""
-    frame = 0 if timing == "closing" else -1
-    w = Window.partitionBy(*keys).orderBy(week).rowsBetween(Window.unboundedPreceding, frame)
-    return flows.withColumn(out, F.col(opening) + F.coalesce(F.sum(net).over(w), F.lit(0.0)))
-
-
 def cumulative(arr: Column) -> Column:
     """Running sums of an array column (element i = sum of elements 1..i)."""
     return F.transform(arr, lambda x, i: F.aggregate(F.slice(arr, 1, i + 1), F.lit(0.0), lambda a, y: a + y))
@@ -38,30 +32,15 @@ def suffix_max(arr: Column) -> Column:
     return F.transform(arr, lambda x, i: F.array_max(F.slice(arr, i + 1, F.size(arr))))
 
 
-def partition_total(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """A group's aggregates on each of its rows: aggregate (map-side partial) then join back null-safely."""
-    from millworks.operators.joins import join_null_safe
-    return join_null_safe(df, df.groupBy(*keys).agg(*aggs), keys, "left")
-
-
-def prefer_source(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
-    """One row per key from the earliest frame (highest priority) that has it."""
-    u = None
-    for i, f in enumerate(frames):
-        f = f.withColumn("__prio", F.lit(i))
-        u = f if u is None else u.unionByName(f, allowMissingColumns=True)
-    rest = [c for c in u.columns if c not in keys and c != "__prio"]
-    return u.groupBy(*keys).agg(F.min_by(F.struct(*rest), F.col("__prio")).alias("__r")).select(
-        *keys, *[F.col("__r")[c].alias(c) for c in rest])
-
-
-def runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, run_id: str = "run_id") -> DataFrame:
-    """Label maximal runs of equal ``value`` in order: a running count of changes."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    change = F.when(F.lag(value).over(w).eqNullSafe(F.col(value)), 0).otherwise(1)
-    return df.withColumn("__chg", change).withColumn(
-        run_id, F.sum("__chg").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("__chg")
-
+def last_known(df: DataFrame, by: Sequence[str], day: str, order: Sequence[str], value: str, out: str) -> DataFrame:
+    """Each row gets as ``out`` the last ``value`` that isn't null among the earlier rows of its ``by`` group.
 
-def with_ordinal(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str = "ordinal") -> DataFrame:
-    return df.withColumn(out, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    Rows are put in order within one ``day`` only. The value known at a day's start comes from a table with one row per
+    group and day, so a group with very many rows is spread over its days.
+    """
+    today = Window.partitionBy(*by, day).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy(*by).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    days = df.groupBy(*by, day).agg(F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*order))).alias("__last"))
+    days = days.withColumn("__before", F.last("__last", ignorenulls=True).over(before)).drop("__last")
+    rows = join_null_safe(df.withColumn("__today", F.last(value, ignorenulls=True).over(today)), days, [*by, day])
+    return rows.withColumn(out, F.coalesce("__today", "__before")).drop("__today", "__before")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from millworks.functions.dates import from_day_number, from_hhmmss, minutes_between
 from millworks.functions.keys import SKU
+from millworks.operators.windows import last_known
 from millworks.plans.extracts import trim_sku
 
 GIVEAWAY_FT = 5.0
@@ -255,3 +256,16 @@ def cut_output_by_product_type(assigned: DataFrame, cut_events: DataFrame, produ
     cuts = assigned.where("code = 'CUT'").join(sku, "event_id").join(types, SKU, "left")
     return cuts.groupBy("production_day", "machine_id", "shift", "product_type").agg(
         F.count("*").alias("cuts"), F.count_distinct("parent_roll").alias("rolls"), F.sum("length_ft").alias("feet"))
+
+
+def cutting_waste_by_machine(cut_events: DataFrame) -> DataFrame:
+    """Carpet scrapped at the cutting tables, each event charged to the machine on which its operator last worked.
+
+    Scrap events carry the machine of the scrap station, not the one that made the scrap. All other events count as
+    work, also those of earlier days. An event without an operator is charged to no machine.
+    """
+    e = unique_events(cut_events).withColumns({"operator": F.trim("operator"), "scrap": (F.trim("code") != "CUT") & F.coalesce(F.trim("location") == "WASTE", F.lit(False))})
+    worked = F.when(~F.col("scrap") & (F.col("operator") != ""), F.struct("machine_id", "event_id"))
+    e = last_known(e.select("event_id", "event_ts", "event_date", "operator", "length_ft", "scrap", worked.alias("work")),
+                   ["operator"], "event_date", ["event_ts", "event_id"], "work", "source")
+    return e.where("scrap").select("event_id", "event_ts", "operator", F.col("length_ft").alias("waste_ft"), "source.machine_id", F.col("source.event_id").alias("from_event_id"))

@@ -4,6 +4,7 @@ report first keeps one row per entry_id (a partially aggregated de-duplication).
 """
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -23,6 +24,20 @@ def unique_entries(waste_log: DataFrame) -> DataFrame:
     return waste_log.dropDuplicates(["entry_id"]).withColumn("machine_id", F.trim("machine_id"))
 
 
+#: The waste feed as it lands, and the columns of it that the production charts load.
+FEED = ("entry_id long, ts timestamp_ntz, shift string, machine_id string, lot string, lbs double, packages double, "
+        "reason_cat string, reason_code string, user_id string")
+
+
+def waste_entries_for_period(feed: DataFrame, machines: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """Waste entries from ``start`` to ``end``, both days whole, with the type of their machine if it is known."""
+    bounds = [F.lit(day).cast("timestamp_ntz") for day in (start, end + dt.timedelta(days=1))]
+    types = machines.select(F.trim("machine_id").alias("machine_id"), "machine_type")
+    entries = unique_entries(feed.where((F.col("ts") >= bounds[0]) & (F.col("ts") < bounds[1])))
+    return entries.join(types, "machine_id", "left").select(
+        "entry_id", F.to_date("ts").alias("entry_date"), "ts", "shift", "machine_id", "machine_type", "lot", "lbs", "packages", "reason_cat", "reason_code", "user_id")
+
+
 def waste_by_order(waste_log: DataFrame, machines: DataFrame) -> DataFrame:
     """Tufting waste pounds per reason per machine and order, beside the machine's standards."""
     m = machines.select(F.trim("machine_id").alias("machine_id"), "machine_type", "np_class",

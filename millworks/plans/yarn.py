@@ -324,6 +324,20 @@ def yarn_spec_matrix(specs: DataFrame) -> DataFrame:
                     F.size(comps).alias("n_components"))
 
 
+def yarn_spec_sheet(specs: DataFrame) -> DataFrame:
+    """One row per yarn spec with a pair of columns, ``id_n`` and ``pct_n``, for each component slot.
+
+    There are as many pairs as the longest spec has components; shorter specs leave the rest null.
+    """
+    slots = specs.agg(F.max(F.size("components"))).first()[0] or 0
+    def component(n: int):
+        return F.get("components", F.lit(n))
+
+    pairs = [c for n in range(slots) for c in (
+        F.concat(F.trim(component(n)["comp_type"]), F.lit("-"), F.trim(component(n)["comp_color"])).alias(f"id_{n + 1}"), component(n)["pct"].alias(f"pct_{n + 1}"))]
+    return _trim_yarn(specs).select("spec_id", *YARN, "process", "status", "planning_group", *pairs)
+
+
 class YarnPlan:
     """The yarn planner downstream of a finished-goods plan."""
 

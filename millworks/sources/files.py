@@ -1,5 +1,5 @@
-"""File sources and sinks: typed CSV with a missing-file fallback, CSV export with a fallback path,
-JDBC reads, and a validated forecast-workbook ingest."""
+"""File sources and sinks: landed feeds that may be absent, CSV export with a fallback path, JDBC reads, and a
+validated forecast-workbook ingest."""
 from __future__ import annotations
 
 import datetime as dt
@@ -9,27 +9,30 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millworks.functions.keys import SKU, normalize_key
+from millworks.sources.table_io import path_exists
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, encoding: str = "UTF-8",
-             missing_ok: bool = False) -> DataFrame:
-    """Header CSV read with an explicit schema (keys stay text); a missing file gives an empty table."""
-    from millworks.sources.table_io import path_exists
-    if missing_ok and not path_exists(spark, path):
+def read_landed(spark: SparkSession, path: str, schema: str | T.StructType, kind: str = "json", **options) -> DataFrame:
+    """Files that another system has landed at ``path``, read by a declared schema; an empty table if there are none."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("header", True).option("encoding", encoding).csv(path)
+    return spark.read.schema(schema).format(kind).options(**options).load(path)
+
+
+#: As spreadsheets read and write it: a first row of names, and a quote within quotes doubled.
+SHEET = {"header": True, "escape": '"'}
 
 
 def export_csv(df: DataFrame, path: str, fallback: bool = True) -> str:
-    """Overwrite a header CSV at ``path``; on failure write beside it under a timestamped name."""
+    """Overwrite a CSV for spreadsheets at ``path``; on failure write beside it under a timestamped name."""
     try:
-        df.write.mode("overwrite").option("header", True).csv(path)
+        df.write.mode("overwrite").options(**SHEET).csv(path)
         return path
     except Exception:
         if not fallback:
             raise
         alt = f"{path.rstrip('/')}_{dt.datetime.now():%Y%m%d_%H%M%S}"
-        df.write.mode("overwrite").option("header", True).csv(alt)
+        df.write.mode("overwrite").options(**SHEET).csv(alt)
         return alt
 
 

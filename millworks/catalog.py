@@ -13,9 +13,10 @@ from millworks.plans import planning as fg
 from millworks.plans import yarn as yp
 from millworks.plans import calendar, cutting, fiscal_sales, forecasting, late_orders, payroll, roll_activity, sales, stock, waste
 from millworks.plans.extracts import current_order_lines
-from millworks.plans.refresh import refresh_finished_goods_plan
+from millworks.plans.refresh import refresh_finished_goods_plan, refresh_yarn_plan
 from millworks.sources import files, table_io
 from millworks.sources.tables import MillTables
+from millworks.sources.versions import publish, replace_rows
 from millworks.streaming import merge as streams
 
 
@@ -217,11 +218,15 @@ def yarn_production_by_sku(spark, tables_dir) -> DataFrame:
 
 
 def yarn_plan_refresh(spark, tables_dir) -> DataFrame:
-    return _yp(spark, tables_dir).recommendations
+    """Run the whole yarn plan, which writes its tables, and return the recommended orders."""
+    return refresh_yarn_plan(_yp(spark, tables_dir), table_io.scratch_location(spark, "yarn_plan"))
 
 
 def yarn_production_plan_refresh(spark, tables_dir) -> DataFrame:
-    return _yp(spark, tables_dir).production_report
+    """Write the yarn production report as a CSV for planners, and return it as written."""
+    report = _yp(spark, tables_dir).production_report
+    path = files.export_csv(report, table_io.scratch_location(spark, "yarn_production"))
+    return files.read_landed(spark, path, report.schema, "csv", **files.SHEET)
 
 
 def yarn_spec_matrix(spark, tables_dir) -> DataFrame:
@@ -280,10 +285,9 @@ def discontinued_stock_report(spark, tables_dir) -> DataFrame:
     return stock.discontinued_stock_report(t.products, t.rolls, current_order_lines(t.order_lines), t.work_orders)
 
 
-def usage_adjustments(spark, tables_dir) -> DataFrame:
-    t = _tables(spark, tables_dir)
-    usage = stock.weekly_greige_usage(current_order_lines(t.order_lines, *USAGE_COLUMNS), t.products)
-    return stock.adjust_usage(usage, **stock.usage_rules_from_products(t.products))
+def unmanaged_styles_report(spark, tables_dir) -> DataFrame:
+    """Greige styles in stock, production or sales that planners don't manage yet."""
+    return stock.unmanaged_styles(_tables(spark, tables_dir).products, greige_inventory(spark, tables_dir), greige_planned(spark, tables_dir), weekly_greige_usage(spark, tables_dir))
 
 
 # sales
@@ -420,8 +424,10 @@ def operator_shift_summary(spark, tables_dir) -> DataFrame:
 
 
 def cut_output_by_product_type(spark, tables_dir) -> DataFrame:
+    """Cutting output by product type, from the table of typed events that it writes."""
     t = _tables(spark, tables_dir)
-    return cutting.cut_output_by_product_type(cutting.cut_shift_assignment(t.cut_events, t.machines), t.cut_events, t.products, t.item_types)
+    events = cutting.events_with_product_type(cutting.cut_shift_assignment(t.cut_events, t.machines), t.cut_events, t.products, t.item_types)
+    return cutting.cut_output_by_product_type(publish(events, table_io.scratch_location(spark, "typed_cut_events")))
 
 
 def cutting_waste_by_machine(spark, tables_dir) -> DataFrame:
@@ -438,7 +444,14 @@ def operator_cut_gaps(spark, tables_dir) -> DataFrame:
 
 
 def daily_cuts_report(spark, tables_dir) -> DataFrame:
-    return cutting.shift_results(earned_minutes(spark, tables_dir), _tables(spark, tables_dir).machines)
+    """Run the daily cutting histories and return what each operator and their shift achieved."""
+    return cutting.run_daily_cuts(earned_minutes(spark, tables_dir), _tables(spark, tables_dir).machines, table_io.scratch_location(spark, "daily_cuts"))
+
+
+def shift_results_history(spark, tables_dir) -> DataFrame:
+    """The history of shift results after all days at hand have been put into it."""
+    results = cutting.shift_results(earned_minutes(spark, tables_dir), _tables(spark, tables_dir).machines)
+    return replace_rows(results, table_io.scratch_location(spark, "shift_results"), cutting.SHIFT)[0]
 
 
 # planner refresh and loads

@@ -14,6 +14,7 @@ from millworks.functions.dates import from_day_number, from_hhmmss, minutes_betw
 from millworks.functions.keys import SKU
 from millworks.operators.windows import last_known
 from millworks.plans.extracts import trim_sku
+from millworks.sources.versions import replace_rows
 
 GIVEAWAY_FT = 5.0
 SHORT_FT = 30.0
@@ -212,49 +213,57 @@ def operator_shift_summary(earned: DataFrame) -> DataFrame:
         F.sum("eject_min_used").alias("eject_min"), F.sum("measure_min_used").alias("measure_min"))
 
 
-def shift_minutes(machines: DataFrame) -> DataFrame:
-    """Available minutes of each staffed shift per machine."""
-    s = machines.select(F.trim("machine_id").alias("machine_id"), F.explode("shifts").alias("s")).where(F.coalesce(F.col("s.staffed"), F.lit(False)))
-    def mins(c):
-        return (F.col(c) / 100).cast("int") * 60 + F.col(c) % 100
+def shift_hours(machines: DataFrame) -> DataFrame:
+    """Length of each staffed shift per machine; one that doesn't end after its start runs past midnight."""
+    def clock(c):
+        return F.floor(F.col(c) / 100) + F.col(c) % 100 / 60
 
-    s = s.select("machine_id", F.col("s.shift").alias("shift"), F.col("s.start_hhmm").alias("a"), F.col("s.end_hhmm").alias("b"))
-    return s.select("machine_id", "shift", F.when(mins("b") > mins("a"), mins("b") - mins("a")).otherwise(mins("b") + 1440 - mins("a")).alias("available_min"))
+    s = machines.select(F.trim("machine_id").alias("machine_id"), F.inline("shifts")).where(F.coalesce("staffed", F.lit(False)))
+    hours = clock("end_hhmm") - clock("start_hhmm")
+    return s.select("machine_id", "shift", F.when(hours > 0, hours).otherwise(hours + 24).alias("hours"))
+
+
+SHIFT = ["production_day", "machine_id", "shift"]
 
 
 def shift_results(earned: DataFrame, machines: DataFrame) -> DataFrame:
-    """Per day, machine and shift: rolls, cuts, cuts per roll and per hour, earned and available minutes,
-    efficiency, and rolls cut into 1, 2, 3-5 and 6+ pieces."""
-    rolls = earned.where("is_last").select("production_day", "machine_id", "shift", "cuts_per_roll")
-    per = rolls.groupBy("production_day", "machine_id", "shift").agg(
-        F.count(F.lit(1)).alias("rolls"), F.count_if(F.col("cuts_per_roll") == 1).alias("rolls_1_cut"),
-        F.count_if(F.col("cuts_per_roll") == 2).alias("rolls_2_cuts"),
-        F.count_if(F.col("cuts_per_roll").between(3, 5)).alias("rolls_3_5_cuts"),
-        F.count_if(F.col("cuts_per_roll") >= 6).alias("rolls_6_plus_cuts"))
-    tot = earned.groupBy("production_day", "machine_id", "shift").agg(
-        F.count(F.lit(1)).alias("cuts"), F.sum("earned_min").alias("earned_min"))
-    j = tot.join(per, ["production_day", "machine_id", "shift"], "left").join(shift_minutes(machines), ["machine_id", "shift"], "left")
-    def z(c):
-        return F.coalesce(F.col(c), F.lit(0)).cast("bigint")
-
-    return j.select("production_day", "machine_id", "shift", z("rolls").alias("rolls"), "cuts",
-                    F.try_divide(F.col("cuts"), F.col("rolls")).alias("cuts_per_roll"),
-                    F.try_divide(F.col("cuts") * 60, F.col("available_min")).alias("cuts_per_hour"),
-                    "earned_min", "available_min", F.try_divide(F.col("earned_min"), F.col("available_min")).alias("efficiency"),
-                    *[z(c).alias(c) for c in ("rolls_1_cut", "rolls_2_cuts", "rolls_3_5_cuts", "rolls_6_plus_cuts")])
-
-
-def cut_output_by_product_type(assigned: DataFrame, cut_events: DataFrame, products: DataFrame, item_types: DataFrame) -> DataFrame:
-    """Cuts, parent rolls and feet per production day, machine, shift and product type.
+    """Per day, machine and shift: parent rolls, cuts, cuts per roll and per hour, rolls cut into 1, 2, 3 to 5 and
+    more pieces within the shift, earned minutes, and their share of the shift's length."""
+    rolls = earned.groupBy(*SHIFT, "parent_roll").agg(F.count("*").alias("cuts"), F.sum("earned_min").alias("minutes"))
+    pieces = {"rolls_1": (1, 1), "rolls_2": (2, 2), "rolls_3_to_5": (3, 5), "rolls_6_up": (6, 2**62)}
+    totals = rolls.groupBy(*SHIFT).agg(
+        F.count("parent_roll").alias("rolls"), F.sum("cuts").alias("cuts"), F.coalesce(F.sum("minutes"), F.lit(0.0)).alias("earned_minutes"),
+        *[F.count_if(F.col("cuts").between(low, high)).alias(name) for name, (low, high) in pieces.items()])
+    return totals.join(shift_hours(machines), ["machine_id", "shift"], "left").select(
+        *SHIFT, "hours", "rolls", "cuts", F.try_divide("cuts", "rolls").alias("cuts_per_roll"), F.try_divide("cuts", "hours").alias("cuts_per_hour"),
+        *pieces, "earned_minutes", F.try_divide("earned_minutes", F.col("hours") * 60).alias("efficiency"))
+
+
+def run_daily_cuts(earned: DataFrame, machines: DataFrame, folder: str) -> DataFrame:
+    """The daily cutting run: put the shift results and the operators' summaries of the given cuts into their histories
+    below ``folder``. Returns the operators' history, each row beside what its whole shift achieved."""
+    shifts, _ = replace_rows(shift_results(earned, machines), f"{folder}/shifts", SHIFT)
+    summaries = operator_shift_summary(earned.withColumn("operator", F.coalesce("operator", F.lit(""))))
+    operators, _ = replace_rows(summaries, f"{folder}/operators", [*SHIFT, "operator"])
+    whole = ["rolls", "cuts", "cuts_per_roll", "cuts_per_hour", "earned_minutes", "efficiency"]
+    return operators.join(shifts.select(*SHIFT, *[F.col(c).alias(f"shift_{c}") for c in whole]), SHIFT)
+
+
+def events_with_product_type(assigned: DataFrame, cut_events: DataFrame, products: DataFrame, item_types: DataFrame) -> DataFrame:
+    """Cut and balance events with their product type.
 
     An event's item is the one of its SKU with the lowest number, obsolete ones last. Events without a known
-    type form a group of their own.
+    type stay, with null.
     """
     item = trim_sku(products).groupBy(*SKU).agg(F.min_by("item_no", F.struct(F.coalesce(F.col("status") == "OBSOLETE", F.lit(False)), F.col("item_no"))).alias("item_no"))
     types = item.join(item_types.select("item_no", F.nullif(F.trim("product_type"), F.lit("")).alias("product_type")), "item_no").drop("item_no")
-    sku = trim_sku(cut_events.where("code = 'CUT'").select("event_id", *SKU)).dropDuplicates(["event_id"])
-    cuts = assigned.where("code = 'CUT'").join(sku, "event_id").join(types, SKU, "left")
-    return cuts.groupBy("production_day", "machine_id", "shift", "product_type").agg(
+    sku = trim_sku(cut_events.where("code in ('CUT', 'BAL')").select("event_id", *SKU)).dropDuplicates(["event_id"])
+    return assigned.join(sku, "event_id").join(types, SKU, "left")
+
+
+def cut_output_by_product_type(events: DataFrame) -> DataFrame:
+    """Cuts, parent rolls and feet per production day, machine, shift and product type."""
+    return events.where("code = 'CUT'").groupBy(*SHIFT, "product_type").agg(
         F.count("*").alias("cuts"), F.count_distinct("parent_roll").alias("rolls"), F.sum("length_ft").alias("feet"))
 
 

@@ -7,13 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millworks.functions.keys import SKU
 from millworks.plans import planning as fg
 from millworks.plans import yarn as yp
 from millworks.sources.tables import MillTables
+from millworks.sources.versions import publish
 
 REQUIRED = {
     "products": [*SKU, "item_no", "planning_group", "color_group", "override_style", "roll_size", "face_wt",
@@ -66,3 +67,10 @@ def refresh_finished_goods_plan(spark: SparkSession, tables_dir: str, out_dir: s
     if failed:
         raise StepFailed(f"planner refresh failed in {failed}: {status}")
     return status
+
+
+def refresh_yarn_plan(plan: yp.YarnPlan, out_dir: str) -> DataFrame:
+    """Write the yarn lot ledger, the weekly balance and the recommended yarn orders; return the orders as written."""
+    publish(yp.yarn_lot_ledger(plan.t.yarn_ledger, plan.bom), f"{out_dir}/lot_ledger")
+    balance = publish(plan.balance, f"{out_dir}/weekly_balance")
+    return publish(yp.yarn_order_recommendations(yp.group_balance(balance, plan.horizon)), f"{out_dir}/orders")

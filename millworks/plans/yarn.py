@@ -51,8 +51,8 @@ def yarn_bom_primary(yarn_bom: DataFrame, planned: DataFrame) -> DataFrame:
 
 
 def bom_per_yarn(bom: DataFrame) -> DataFrame:
-    """One BOM row per (SKU, yarn), the smallest seq."""
-    return bom.groupBy(*SKU, *YARN).agg(F.min_by(F.col("oz_sy"), F.col("seq")).alias("oz_sy"))
+    """One BOM row per (SKU, yarn): the smallest seq, then a line of the SKU's own color before one for all colors."""
+    return bom.groupBy(*SKU, *YARN).agg(F.min_by("oz_sy", F.struct("seq", F.col("bom_color") == "", "oz_sy")).alias("oz_sy"))
 
 
 def tufting_yarn_demand(production: DataFrame, projected: DataFrame, bom: DataFrame,

@@ -126,20 +126,21 @@ def planner_report(spark, tables_dir) -> DataFrame:
 def late_order_forecast(spark, tables_dir) -> DataFrame:
     """Open order lines that will miss their promise day, given stock and the tufting orders still to come."""
     p = _fg(spark, tables_dir)
-    lines = current_order_lines(p.t.order_lines, *late_orders.LINE_COLUMNS)
-    return late_orders.late_order_forecast(lines, p.planned, p.available_rolls, p.t.work_orders, p.as_of)
+    return late_orders.late_order_forecast(p.current_lines, p.planned, p.available_rolls, p.t.work_orders, p.as_of)
+
+
+HISTORY_COLUMNS = ["style", "color", "size", "back", "doc_type", "customer", "invoice_day", "qty"]
 
 
 def order_history_26_weeks(spark, tables_dir) -> DataFrame:
-    p = _fg(spark, tables_dir)
-    return fg.order_history_26_weeks(p.current_lines, p.t.products)
+    t = _tables(spark, tables_dir)
+    return fg.order_history_26_weeks(current_order_lines(t.order_lines, *HISTORY_COLUMNS), t.products)
 
 
 def demand_forecast(spark, tables_dir) -> DataFrame:
     """Twenty weeks of demand per SKU, forecast from its order history, with the method's error on past weeks."""
     t = _tables(spark, tables_dir)
-    lines = current_order_lines(t.order_lines, "style", "color", "size", "back", "doc_type", "customer", "invoice_day", "qty")
-    return forecasting.demand_forecast(fg.weekly_yards(lines, t.products))
+    return forecasting.demand_forecast(fg.weekly_yards(current_order_lines(t.order_lines, *HISTORY_COLUMNS), t.products))
 
 
 def production_orders_at_max_seq(spark, tables_dir) -> DataFrame:
@@ -270,19 +271,22 @@ def greige_cover_report(spark, tables_dir) -> DataFrame:
     p = _fg(spark, tables_dir)
     t = p.t
     return stock.greige_cover_report(
-        stock.greige_inventory(t.rolls, t.products), stock.weekly_greige_usage(p.current_lines, t.products),
+        stock.greige_inventory(t.rolls, t.products), weekly_greige_usage(spark, tables_dir),
         stock.greige_planned(t.work_orders, t.products), stock.greige_backorder_sy(p.backorders, t.products),
         stock.style_machines(t.products, t.machines))
 
 
+STOCK_COLUMNS = ["style", "color", "size", "back", "warehouse", "doc_type", "status", "cancelled", "qty", "shipped", "invoice_day"]
+
+
 def sku_stock_cover_by_warehouse(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return stock.sku_stock_cover_by_warehouse(t.rolls, current_order_lines(t.order_lines))
+    return stock.sku_stock_cover_by_warehouse(t.rolls, current_order_lines(t.order_lines, *STOCK_COLUMNS))
 
 
 def discontinued_stock_report(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
-    return stock.discontinued_stock_report(t.products, t.rolls, current_order_lines(t.order_lines), t.work_orders)
+    return stock.discontinued_stock_report(t.products, t.rolls, current_order_lines(t.order_lines, *STOCK_COLUMNS), t.work_orders)
 
 
 def unmanaged_styles_report(spark, tables_dir) -> DataFrame:

@@ -16,7 +16,6 @@ from millworks.plans.extracts import normalize_sku
 from millworks.plans.planning import AS_OF, open_feet, open_sales_orders, open_tufting
 
 TOLERANCE_FT = 0.001
-LINE_COLUMNS = [*SKU, "doc_type", "status", "cancelled", "qty", "shipped", "uom", "promise_day"]
 
 
 def open_needs(current_lines: DataFrame, planned: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ TARGET_WEEKS = 8
 ROLL_CUTOFF_FT = 3.0
 GROUP = ["planning_group", "color_group"]
 FC_COLS = [f"fc_w{w:02d}" for w in range(1, HORIZON + 1)]
+#: What the planner reads of an order line.
+LINE_COLUMNS = [*SKU, "doc_type", "status", "cancelled", "qty", "shipped", "allocated", "uom", "prod_order", "asg_qty", "promise_day"]
 
 # Run-size tiers: (name, run_lbs, min weekly lbs, max weekly lbs), tried in this order;
 # a weekly demand that fits no tier gets the last one.
@@ -446,7 +448,7 @@ class FinishedGoodsPlan:
 
     @cached_property
     def current_lines(self):
-        return current_order_lines(self.t.order_lines)
+        return current_order_lines(self.t.order_lines, *LINE_COLUMNS)
 
     @cached_property
     def specs(self):

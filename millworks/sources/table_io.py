@@ -46,15 +46,15 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
 
 
 def folder_state(spark: SparkSession, path: str) -> int:
-    """A number that changes when a file in the folder, or in a table folder in it, does."""
+    """A number that changes when a table in the folder is written anew, or files are added to one.
+
+    Three calls, however many files there are: the tables' own times, and the number and size of all files.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
-    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(p, True)
-    state = set()
-    while files.hasNext():
-        f = files.next()
-        state.add((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return hash(frozenset(state))
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.getContentSummary(p)
+    return hash((files.getFileCount(), files.getLength(), *((t.getPath().getName(), t.getModificationTime()) for t in fs.listStatus(p))))
 
 
 def current_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

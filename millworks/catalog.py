@@ -132,6 +132,11 @@ def late_order_forecast(spark, tables_dir) -> DataFrame:
 HISTORY_COLUMNS = ["style", "color", "size", "back", "doc_type", "customer", "invoice_day", "qty"]
 
 
+def tufting_yarn_check(spark, tables_dir) -> DataFrame:
+    """Whether each planned tufting order has all its yarns in time, and which yarn holds it up."""
+    return late_orders.tufting_yarn_check(tufting_yarn_demand(spark, tables_dir), yarn_lot_ledger(spark, tables_dir), pending_yarn_purchases(spark, tables_dir))
+
+
 def order_history_26_weeks(spark, tables_dir) -> DataFrame:
     t = _tables(spark, tables_dir)
     return fg.order_history_26_weeks(current_order_lines(t.order_lines, *HISTORY_COLUMNS), t.products)

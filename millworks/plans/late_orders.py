@@ -1,58 +1,48 @@
-"""Which open order lines will be late: each SKU's running need is matched with its running supply.
-
-Lines are served by promise day. So that a SKU with very many lines is not one task's work, needs are first added up
-by day; only the lines of one SKU and day are put in order together.
-"""
+"""What will be late: open order lines that wait for carpet, and tufting orders that wait for yarn."""
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millworks.functions.dates import EPOCH_M
-from millworks.functions.keys import SKU
+from millworks.functions.dates import day_number, from_day_number
+from millworks.functions.keys import SKU, YARN
+from millworks.operators.matching import day_covered
 from millworks.plans.extracts import normalize_sku
 from millworks.plans.planning import AS_OF, open_feet, open_sales_orders, open_tufting
-
-TOLERANCE_FT = 0.001
-
-
-def open_needs(current_lines: DataFrame, planned: DataFrame) -> DataFrame:
-    """Open lines of planned SKUs with ``open_lf`` and ``need``: the feet of the line and of all served before it."""
-    lines = open_sales_orders(current_lines).join(planned.select(*SKU, "roll_size"), SKU)
-    lines = lines.where(F.col("qty") - F.coalesce("shipped", F.lit(0.0)) > 0).select(*SKU, "ord_num", "ord_line", "promise_day", open_feet().alias("open_lf"))
-    # a missing promise day comes last
-    served = F.coalesce("promise_day", F.lit(2**31 - 1))
-    lines = lines.withColumn("served", served)
-    days = lines.groupBy(*SKU, "served").agg(F.sum("open_lf").alias("day_lf"))
-    earlier = Window.partitionBy(*SKU).orderBy("served").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select(*SKU, "served", F.coalesce(F.sum("day_lf").over(earlier), F.lit(0.0)).alias("before"))
-    same_day = Window.partitionBy(*SKU, "served").orderBy("ord_num", "ord_line").rowsBetween(Window.unboundedPreceding, 0)
-    return lines.withColumn("so_far", F.sum("open_lf").over(same_day)).join(days, [*SKU, "served"]).select(
-        *SKU, "ord_num", "ord_line", "promise_day", "open_lf", (F.col("before") + F.col("so_far")).alias("need"))
-
-
-def supply_steps(available_rolls: DataFrame, work_orders: DataFrame, as_of_day: int) -> DataFrame:
-    """Per SKU the array ``steps`` of the days on which supply arrives, each with the ``total`` feet so far."""
-    left = F.greatest(F.col("qty_ordered") - F.coalesce("qty_done", F.lit(0.0)), F.lit(0.0))
-    made = normalize_sku(open_tufting(work_orders)).select(
-        *SKU, F.greatest(F.coalesce("promise_day", "order_day"), F.lit(as_of_day)).alias("day"), left.alias("feet"))
-    stock = available_rolls.select(*SKU, F.lit(as_of_day).alias("day"), F.col("bal_feet").alias("feet"))
-    days = made.unionByName(stock).groupBy(*SKU, "day").agg(F.sum("feet").alias("feet"))
-    so_far = Window.partitionBy(*SKU).orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    return days.select(*SKU, F.struct("day", F.sum("feet").over(so_far).alias("total")).alias("step")).groupBy(*SKU).agg(
-        F.array_sort(F.collect_list("step")).alias("steps"))
+from millworks.plans.yarn import MIN_LOT_LBS
 
 
 def late_order_forecast(current_lines: DataFrame, planned: DataFrame, available_rolls: DataFrame, work_orders: DataFrame,
                         as_of: dt.date = AS_OF) -> DataFrame:
-    """Per open line the first day on which stock and tufting orders cover it and all lines served before it, and
-    whether that is ON TIME, LATE or never (SHORT)."""
-    today = (as_of - EPOCH_M).days
-    lines = open_needs(current_lines, planned).join(supply_steps(available_rolls, work_orders, today), SKU, "left")
-    enough = F.filter(F.coalesce("steps", F.array()), lambda s: s["total"] >= F.col("need") - TOLERANCE_FT)
-    ready = F.when(F.col("need") <= TOLERANCE_FT, F.lit(today)).otherwise(F.try_element_at(enough, F.lit(1))["day"])
-    lines = lines.withColumn("ready_day", ready)
+    """Per open line of a planned SKU the first day on which stock and tufting orders cover it and all lines promised
+    before it, and whether that is ON TIME, LATE or never (SHORT)."""
+    today = day_number(F.lit(as_of))
+    lines = open_sales_orders(current_lines).join(planned.select(*SKU, "roll_size"), SKU)
+    lines = lines.where(F.col("qty") - F.coalesce("shipped", F.lit(0.0)) > 0).select("ord_num", "ord_line", *SKU, open_feet().alias("open_lf"), "promise_day")
+    left = F.greatest(F.col("qty_ordered") - F.coalesce("qty_done", F.lit(0.0)), F.lit(0.0))
+    supply = normalize_sku(open_tufting(work_orders)).select(*SKU, F.coalesce("promise_day", "order_day").alias("day"), left.alias("quantity")).unionByName(
+        available_rolls.select(*SKU, today.alias("day"), F.col("bal_feet").alias("quantity")))
+    lines = day_covered(lines, supply, SKU, "promise_day", ["ord_num", "ord_line"], "open_lf", as_of, "ready_day")
     status = F.when(F.col("ready_day").isNull(), "SHORT").when(F.col("ready_day") > F.col("promise_day"), "LATE").otherwise("ON TIME")
-    return lines.select("ord_num", "ord_line", *SKU, "open_lf", "promise_day", "ready_day", status.alias("status"))
+    return lines.withColumn("status", status)
+
+
+def tufting_yarn_check(demand: DataFrame, lot_ledger: DataFrame, purchases: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+    """Per tufting order the day on which its last yarn is there, which yarn that is, and whether it is in time.
+
+    A yarn goes to the orders by their dates. Lots too small to run don't count as stock, yarn in process does.
+    """
+    order = ["order_ref", *SKU]
+    needs = demand.where(F.col("lbs") > 0).withColumn("day", day_number("order_date"))
+    lots = lot_ledger.select(*YARN, day_number(F.lit(as_of)).alias("day"), (F.when(F.col("finished") >= MIN_LOT_LBS, F.col("finished")).otherwise(0.0) + F.col("wip")).alias("quantity"))
+    supply = lots.unionByName(purchases.select(*YARN, F.col("due_day").alias("day"), F.col("pending").alias("quantity")))
+    needs = day_covered(needs, supply, YARN, "day", order, "lbs", as_of, "ready")
+    # never is later than any day; of yarns ready together the first by name counts
+    never = F.col("ready").isNull()
+    held_up = F.min_by(F.struct("ready", *YARN), F.struct(~never, -F.coalesce("ready", F.lit(0)), *YARN))
+    orders = needs.groupBy(*order, "order_date").agg(F.count("*").alias("yarns"), held_up.alias("last"))
+    ready = from_day_number("last.ready")
+    status = F.when(ready.isNull(), "SHORT").when((ready > F.col("order_date")) & (ready > F.lit(as_of)), "LATE").otherwise("ON TIME")
+    return orders.select(*order, "order_date", "yarns", ready.alias("ready_date"), "last.yarn_type", "last.yarn_color", status.alias("status"))

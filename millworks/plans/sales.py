@@ -62,3 +62,31 @@ def monthly_budget(current_lines: DataFrame) -> DataFrame:
     names = F.element_at(F.array(*[F.lit(m) for m in PERIOD_MONTHS]), F.col("period"))
     return g.where(F.col("period").between(1, 12)).select(
         "territory", "fiscal_year", "period", names.alias("month_name"), "net_amount", "units")
+
+
+def territory_sales(current_lines: DataFrame) -> DataFrame:
+    """Net sales per territory, the selling warehouse's number, and calendar month; null where it isn't a number."""
+    lines = current_lines.where(F.col("doc_type").isin("SI", "CR") & F.col("invoice_day").isNotNull() & F.col("price").isNotNull())
+    day, warehouse = from_day_number("invoice_day"), F.trim("warehouse")
+    return lines.groupBy(F.when(warehouse.rlike("^[0-9]+$"), warehouse.try_cast("int")).alias("territory"), F.year(day).alias("year"), F.month(day).alias("month")).agg(
+        F.sum(F.col("qty") * F.col("price")).alias("net_sales"))
+
+
+def sales_against_budget(sales: DataFrame, budget: DataFrame) -> DataFrame:
+    """Net sales beside the budget for every month of each territory's years, with both so far and their ratio.
+
+    ``sales`` and ``budget`` have the columns territory, year and month, and ``net_sales`` or ``budget``.
+    """
+    keys = ["territory", "year", "month"]
+    both = sales.select(*keys, "net_sales", F.lit(0.0).alias("budget")).unionByName(budget.select(*keys, F.lit(0.0).alias("net_sales"), "budget"))
+    months = [F.struct(F.lit(m).alias("month"), *[F.coalesce(F.sum(F.when(F.col("month") == m, F.col(c))), F.lit(0.0)).alias(c) for c in ("budget", "net_sales")])
+              for m in range(1, 13)]
+    rows = both.groupBy("territory", "year").agg(F.array(*months).alias("months"))
+
+    def so_far(column: str, month):
+        return F.aggregate(F.slice("months", 1, month), F.lit(0.0), lambda total, m: total + m[column])
+
+    rows = rows.select("territory", "year", "months", F.inline("months"))
+    rows = rows.withColumns({"budget_to_date": so_far("budget", F.col("month")), "sales_to_date": so_far("net_sales", F.col("month"))})
+    attained = F.when(F.col("budget_to_date") >= 0.01, F.col("sales_to_date") / F.col("budget_to_date"))
+    return rows.select(*keys, "budget", "net_sales", "budget_to_date", "sales_to_date", attained.alias("attainment"))

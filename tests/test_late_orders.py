@@ -1,7 +1,8 @@
+import datetime as dt
 import random
 from collections import defaultdict
 
-from millworks.plans.late_orders import late_order_forecast
+from millworks.plans.late_orders import late_order_forecast, tufting_yarn_check
 
 SKU = "style string, color string, size string, back string"
 TODAY = 45679
@@ -53,3 +54,16 @@ def test_forecast_equals_a_loop_over_the_lines(spark):
     rows = {(r.ord_num, r.ord_line): (round(r.open_lf, 6), r.promise_day, r.ready_day, r.status) for r in got.collect()}
     assert rows == loop(lines, planned, rolls, orders)
     assert {r[3] for r in rows.values()} == {"SHORT", "LATE", "ON TIME"}
+
+
+def test_tufting_orders_wait_for_their_last_yarn(spark):
+    yarn, day = "yarn_type string, yarn_color string", dt.date(2026, 1, 23)
+    later = [day + dt.timedelta(days=n) for n in (0, 10, 20, 30)]
+    needs = [("W1", "S", later[0], "A", 400.0), ("W1", "S", later[0], "B", 100.0), ("W2", "S", later[1], "A", 300.0), ("W3", "S", later[2], "A", 1.0), ("W3", "S", later[2], "C", 5.0),
+             ("W0", "S", later[3], "B", 50.0), ("W4", "S", later[3], "B", 0.0), ("W5", "T", day - dt.timedelta(days=9), "D", 7.0)]
+    demand = spark.createDataFrame([(o, s, "c", "z", "b", d, y, "1", x) for o, s, d, y, x in needs], f"order_ref string, {SKU}, order_date date, {yarn}, lbs double")
+    lots = spark.createDataFrame([("A", "1", 600.0, 0.0), ("A", "1", 499.0, 50.0), ("B", "1", 0.0, 100.0), ("D", "1", 0.0, 7.0)], f"{yarn}, finished double, wip double")
+    purchases = spark.createDataFrame([("A", "1", 45000, 20.0), ("A", "1", TODAY + 15, 40.0), ("B", "1", TODAY + 25, 50.0)], f"{yarn}, due_day int, pending double")
+    got = {r.order_ref: (r.yarns, r.ready_date, r.yarn_type, r.status) for r in tufting_yarn_check(demand, lots, purchases).collect()}
+    assert got == {"W1": (2, day, "A", "ON TIME"), "W2": (1, day + dt.timedelta(days=15), "A", "LATE"), "W3": (2, None, "C", "SHORT"),
+                   "W0": (1, day + dt.timedelta(days=25), "B", "ON TIME"), "W5": (1, day, "D", "ON TIME")}

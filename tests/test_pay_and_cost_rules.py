@@ -110,3 +110,11 @@ def test_date_functions(spark):
     days = spark.createDataFrame([("20260101",), ("20260103",), ("20260104",), ("20251231",), ("2026-1",)], "d string").select(parse_yyyymmdd("d").alias("d"))
     got = [tuple(r) for r in days.select("d", week_of_year("d"), next_workday("d")).collect()]
     assert got == [(D(2026, 1, 1), 1, D(2026, 1, 2)), (D(2026, 1, 3), 1, D(2026, 1, 5)), (D(2026, 1, 4), 2, D(2026, 1, 5)), (D(2025, 12, 31), 53, D(2026, 1, 1)), (None, None, None)]
+
+
+def test_budget_and_sales_run_through_the_year(spark):
+    sold = spark.createDataFrame([(1, 2025, 3, 50.0), (1, 2025, 5, 10.0), (None, 2024, 1, 4.0)], "territory int, year int, month int, net_sales double")
+    budget = spark.createDataFrame([(1, 2025, 2, 40.0), (2, 2026, 12, 7.0)], "territory int, year int, month int, budget double")
+    rows = {(r.territory, r.year, r.month): tuple(r)[3:] for r in sales.sales_against_budget(sold, budget).collect()}
+    assert len(rows) == 36 and rows[1, 2025, 1] == (0.0, 0.0, 0.0, 0.0, None) and rows[1, 2025, 3] == (0.0, 50.0, 40.0, 50.0, 1.25)
+    assert rows[1, 2025, 12] == (0.0, 0.0, 40.0, 60.0, 1.5) and rows[None, 2024, 12] == (0.0, 0.0, 0.0, 4.0, None) and rows[2, 2026, 12][3:] == (0.0, 0.0)

@@ -6,10 +6,12 @@ overlapping diagonal bands, and only bands that reach the count are aligned.
 """
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from ahocorasick import Automaton
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,9 +113,9 @@ class Items:
     def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
         """Text number, item id, distance in edits of the part found, and its start and end in the text's bytes."""
         folded = [fold(t) for t in texts]
-        # zero bytes keep a match from crossing from one text into the next
-        gap = bytes(Q)
-        data, starts = gap.join(folded), np.cumsum([0] + [len(t) + Q for t in folded[:-1]])
+        # more zero bytes than any item may have edits keep a match from crossing from one text into the next
+        gap = bytes(Q + int(self.budget.max(initial=0)))
+        data, starts = gap.join(folded), np.cumsum([0] + [len(t) + len(gap) for t in folded[:-1]])
         if len(data) < Q:
             return
         item, diagonal = self.candidates(data)
@@ -130,21 +132,46 @@ class Items:
                 yield text, int(self.ids[i[j]]), int(edits[j]), unfolded(ends[text], first), unfolded(ends[text], last)
 
 
+class ShortItems:
+    """Items too short for a count of q-grams, found word for word."""
+
+    def __init__(self, ids: list[int], texts: list[str]):
+        same, self.items = defaultdict(list), Automaton()
+        for i, text in zip(ids, texts, strict=True):
+            same[fold(text).decode().strip()].append(i)
+        for text in filter(None, same):
+            self.items.add_word(text, (text, same[text]))
+        self.items.make_automaton()
+
+    def find(self, texts: list[str]) -> Iterator[tuple[int, int, int, int, int]]:
+        """As :meth:`Items.find`, for items that stand between word boundaries."""
+        for number, text in enumerate(texts if len(self.items) else []):
+            folded, ends = fold(text).decode(), None
+            for last, (item, ids) in self.items.iter(folded):
+                first = last + 1 - len(item)
+                if not (folded[first - 1:first].isalnum() and item[0].isalnum() or folded[last + 1:last + 2].isalnum() and item[-1].isalnum()):
+                    ends = ends or [folded_ends(text)]
+                    start = len(folded[:first].encode())
+                    places = [unfolded(ends[0], p) for p in (start, start + len(item.encode()))]
+                    yield from ((number, i, 0, *places) for i in ids)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, least_bytes: int = 32, items_per_pass: int = 5000) -> DataFrame:
     """One row for each document and benchmark item that it holds: ``doc_id``, ``item_id``, ``edits`` of the
-    closest part, and ``start`` (to within the edits) and ``end`` of that part in UTF-8 bytes.
+    closest part, ``start`` (to within the edits) and ``end`` of that part in UTF-8 bytes, and ``short``.
 
     ``edits`` is the share of an item's bytes that may be changed, added or missing; case, in any script, and
-    kind of white space don't count. Null texts and items shorter than ``least_bytes``, which normal prose may hold by
-    chance, match nothing. The benchmark is sent to the tasks in passes of ``items_per_pass`` items. Rows
-    that share an id count as one document; other columns are not read.
+    kind of white space don't count. Items shorter than ``least_bytes`` are found word for word only and marked as
+    ``short``, as normal prose may hold them by chance. Null texts and blank items match nothing. The benchmark is sent
+    to the tasks in passes of ``items_per_pass`` items. Rows that share an id, or have none, count as one document;
+    other columns are not read.
     """
     spark = docs.sparkSession
     items = (benchmark.select("item_id", F.col("text").cast("string").alias("text"))
-             .where(F.col("item_id").isNotNull() & (F.octet_length("text") >= least_bytes)))
+             .where("item_id is not null and text is not null"))
     rows = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
     passes = -(-items.count() // items_per_pass)
-    schema = "doc_id long, item_id long, edits int, start int, end int"
+    schema = "doc_id long, item_id long, edits int, start int, end int, short boolean"
     result = spark.createDataFrame([], schema)
     for n in range(passes):
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == n).toPandas()
@@ -153,16 +180,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, edits: float = 0.08, least
         known = spark.sparkContext.broadcast((block["item_id"].tolist(), block["text"].tolist()))
 
         def search(batches: Iterator[pd.DataFrame], known=known) -> Iterator[pd.DataFrame]:
-            table = Items(*known.value, edits)
+            items = pd.DataFrame(zip(*known.value), columns=["id", "text"])
+            short = items["text"].map(lambda t: len(t.encode()) < least_bytes).astype(bool)
+            tables = [(kind(*(rows[c].tolist() for c in items), *more), kind is ShortItems)
+                      for kind, rows, more in ((Items, items[~short], [edits]), (ShortItems, items[short], [])) if len(rows)]
             for batch in batches:
                 ends = batch["text"].str.len().cumsum() // 2_000_000
                 for _, part in batch.groupby(ends.to_numpy()):
                     ids = part["doc_id"].tolist()
-                    found = [(ids[t], *rest) for t, *rest in table.find(part["text"].tolist())]
-                    yield pd.DataFrame(found, columns=["doc_id", "item_id", "edits", "start", "end"])
+                    texts = part["text"].tolist()
+                    found = [(ids[t], *rest, short) for table, short in tables for t, *rest in table.find(texts)]
+                    yield pd.DataFrame(found, columns=["doc_id", "item_id", "edits", "start", "end", "short"])
 
         result = result.union(rows.mapInPandas(search, schema))
-    best = F.min(F.struct("edits", "start", "end")).alias("best")
+    best = F.min(F.struct("edits", "start", "end", "short")).alias("best")
     return result.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
 

@@ -1,9 +1,9 @@
 """Nearest vectors by inner product through randomly rotated one-bit codes.
 
-Each vector keeps the signs of its randomly rotated coordinates and two scalars: its length, and how well
-the signs stand for it. They give an estimate of any inner product with a known error bound. The best
-estimates are measured on the original vectors first; after that only vectors whose upper bound reaches the
-worst score found so far are measured.
+Each vector keeps the signs of its randomly rotated coordinates, packed into bits, and two scalars: its length, and how
+well the signs stand for it. A query's coordinates are rounded to a few bits, so counting the bits that it shares with a
+code gives an estimate of the inner product with a known error bound. Only vectors whose upper bound reaches the worst
+score found so far are measured on the original vectors.
 """
 from __future__ import annotations
 
@@ -14,6 +14,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Bits to which a query's coordinates are rounded.
+QUERY_BITS = 4
+
 
 def rotation(size: int, seed: int = 7) -> np.ndarray:
     """A random orthogonal matrix."""
@@ -21,12 +24,18 @@ def rotation(size: int, seed: int = 7) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
+def pack_bits(bits: np.ndarray) -> np.ndarray:
+    """Rows of bits as rows of whole 64-bit numbers."""
+    packed = np.packbits(bits, axis=1)
+    return np.pad(packed, ((0, 0), (0, -packed.shape[1] % 8))).view(np.uint64)
+
+
 def encode(vectors: np.ndarray, turn: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs of the rotated vectors, their lengths, and the cosine of each vector with its signs."""
     length = np.linalg.norm(vectors, axis=1)
     turned = vectors @ turn
     cosine = np.abs(turned).sum(axis=1) / (length * np.sqrt(vectors.shape[1]))
-    return np.packbits(turned > 0, axis=1), length, cosine
+    return pack_bits(turned > 0), length, cosine
 
 
 def estimate(queries: np.ndarray, codes: np.ndarray, length: np.ndarray, cosine: np.ndarray, turn: np.ndarray,
@@ -36,43 +45,72 @@ def estimate(queries: np.ndarray, codes: np.ndarray, length: np.ndarray, cosine:
     An error is normally distributed around zero to good approximation; ``certainty`` is the bound in
     standard deviations.
     """
-    size = queries.shape[1]
-    signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
-    estimates = (queries @ turn).astype(np.float32) @ signs.T * (length / cosine / np.sqrt(size)).astype(np.float32)
+    size, turned = queries.shape[1], queries @ turn
+    low = turned.min(axis=1, keepdims=True)
+    step = np.maximum(turned.max(axis=1, keepdims=True) - low, 1e-300) / ((1 << QUERY_BITS) - 1)
+    rounded = np.rint((turned - low) / step).astype(np.uint8)
+    shared = np.zeros((len(queries), len(codes)), np.uint32 if size > 4096 else np.uint16)
+    for bit in reversed(range(QUERY_BITS)):
+        shared <<= 1
+        for asked, held in zip(pack_bits(rounded >> bit & 1).T, codes.T, strict=True):
+            shared += np.bitwise_count(asked[:, None] & held)
+    ones = np.bitwise_count(codes).sum(axis=1, dtype=np.int64)
+    scale = length / cosine / np.sqrt(size)
     spread = length * np.sqrt(np.maximum(1 - cosine**2, 0) / max(size - 1, 1)) / cosine
-    return estimates, certainty * np.linalg.norm(queries, axis=1)[:, None] * spread
+
+    def products(by_query: list[np.ndarray], by_code: list[np.ndarray]) -> np.ndarray:
+        return np.column_stack(by_query).astype(np.float32) @ np.stack(by_code).astype(np.float32)
+
+    # twice the sum over the set signs, less the sum over all
+    estimates = shared * products([2 * step], [scale]) + products([2 * low, -turned.sum(axis=1)], [ones * scale, scale])
+    bounds = products([np.linalg.norm(queries, axis=1), step * np.sqrt(size / 12)], [certainty * spread, certainty * scale])
+    return estimates, bounds
 
 
 def search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, code: tuple,
-           turn: np.ndarray, k: int, certainty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` best rows for each query: positions of query and row, and exact scores."""
+           turn: np.ndarray, best: np.ndarray, certainty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Rows that are among the best for each query: positions of query and row, and exact scores.
+
+    ``best`` holds each query's best scores so far, in descending order, and is brought up to date.
+    """
     estimates, bound = estimate(queries, *code, turn, certainty)
     estimates[query_ids[:, None] == ids] = -np.inf
+    k = best.shape[1]
 
     def measured(q: np.ndarray, v: np.ndarray) -> np.ndarray:
-        return np.concatenate([np.einsum("ij,ij->i", queries[q[i:i + 65536]], vectors[v[i:i + 65536]])
-                               for i in range(0, max(len(q), 1), 65536)])
-
-    best = np.argpartition(-estimates, min(k, len(ids)) - 1, axis=1)[:, :k]
-    q = np.repeat(np.arange(len(queries)), best.shape[1])
-    first = np.where(np.isfinite(estimates[q, best.ravel()]), measured(q, best.ravel()), -np.inf).reshape(best.shape)
-    worst = first.min(axis=1) if best.shape[1] == k else np.full(len(queries), -np.inf)
-    q, v = np.nonzero((estimates + bound >= worst[:, None] - 1e-9) & np.isfinite(estimates))
+        # few at a time, so that the copies stay in the processor's cache
+        return np.concatenate([np.einsum("ij,ij->i", queries[q[i:i + 1024]], vectors[v[i:i + 1024]])
+                               for i in range(0, max(len(q), 1), 1024)])
+
+    worst = best[:, -1]
+    if len(ids) > k and not np.isfinite(worst).all():  # nothing known yet: measure the best estimates first
+        likely = np.argpartition(-estimates, k - 1, axis=1)[:, :k]
+        q = np.repeat(np.arange(len(queries)), k)
+        first = np.where(np.isfinite(estimates[q, likely.ravel()]), measured(q, likely.ravel()), -np.inf).reshape(likely.shape)
+        worst = np.maximum(worst, first.min(axis=1))
+    q, v = np.nonzero(estimates + bound >= np.maximum(worst, -1e30).astype(np.float32)[:, None])
     scores = measured(q, v)
+    good = scores >= worst[q] - 1e-9
+    q, v, scores = q[good], v[good], scores[good]
     order = np.lexsort((ids[v], -scores, q))
     q, v, scores = q[order], v[order], scores[order]
     rank = np.arange(len(q)) - np.searchsorted(q, q)
-    return q[rank < k], v[rank < k], scores[rank < k]
+    q, v, scores, rank = (x[rank < k] for x in (q, v, scores, rank))
+    new = np.full_like(best, -np.inf)
+    new[q, rank] = scores
+    best[:] = -np.sort(-np.concatenate([best, new], axis=1), axis=1)[:, :k]
+    return q, v, scores
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, certainty: float = 2.5,
-                    rows_per_block: int = 8192, queries_per_block: int = 2048) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, certainty: float = 1.75,
+                    rows_per_block: int = 8192, queries_per_block: int = 1024, blocks_per_task: int = 4) -> DataFrame:
     """For each query the ``k`` rows of ``vectors`` with the largest inner product: ``query_id``, ``rank``,
     ``vec_id``, ``score`` (double precision, on the original vectors), ties to the smaller ``vec_id``.
 
     Both tables have ``vec_id`` and ``embedding``. Rows and queries are packed into blocks of bounded size
-    that meet pairwise, so no task holds more than two blocks. Vectors that are null, zero, of another
-    length than most, or hold a null or non-finite component take no part. A query never finds its own id.
+    that meet pairwise, so no task holds more than two blocks at a time or works on more than ``blocks_per_task``
+    pairs. Vectors that are null, zero, of another length than most, or hold a null or non-finite component take
+    no part. A query never finds its own id. Of rows that share an id one takes part, the least by its components.
     """
     def sound(df: DataFrame) -> DataFrame:
         v = F.col("embedding").cast("array<double>")
@@ -86,32 +124,37 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, certain
     turn = rotation(size)
 
     def packed(df: DataFrame, per_block: int, n: int) -> DataFrame:
-        def pack(block: pd.DataFrame) -> pd.DataFrame:
-            block = block.sort_values("vec_id")
+        def pack(key: tuple, block: pd.DataFrame) -> pd.DataFrame:
+            if block["vec_id"].duplicated().any():
+                block = block.assign(order=block["embedding"].map(tuple)).sort_values(["vec_id", "order"]).drop_duplicates("vec_id")
             data = np.stack(block["embedding"].to_numpy())
             code = encode(data, turn)
-            return pd.DataFrame({"ids": [block["vec_id"].to_numpy().tobytes()], "data": [data.tobytes()], "codes": [code[0].tobytes()],
+            return pd.DataFrame({"block": [key[0]], "ids": [block["vec_id"].to_numpy().tobytes()], "data": [data.tobytes()], "codes": [code[0].tobytes()],
                                  "length": [code[1].tobytes()], "cosine": [code[2].tobytes()]})
 
         return (df.where(F.size("embedding") == size).groupBy(F.pmod(F.xxhash64("vec_id"), F.lit(-(-n // per_block) or 1)).alias("block"))
-                .applyInPandas(pack, "ids binary, data binary, codes binary, length binary, cosine binary"))
+                .applyInPandas(pack, "block long, ids binary, data binary, codes binary, length binary, cosine binary"))
 
     n_asked = asked.where(F.size("embedding") == size).count()
-    n_blocks = -(-n_asked // queries_per_block) or 1
-    left = packed(asked, queries_per_block, n_asked).select(F.monotonically_increasing_id().alias("n"), F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
-    left = left.withColumn("meet", F.row_number().over(Window.orderBy("n")) - 1).drop("n")
-    right = packed(rows, rows_per_block, n_rows).withColumn("meet", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))))
+    left = packed(asked, queries_per_block, n_asked).select(F.col("block").alias("meet"), F.col("ids").alias("q_ids"), F.col("data").alias("q_data"))
+    right = packed(rows, rows_per_block, n_rows).withColumn("meet", F.explode(F.sequence(F.lit(0), F.lit(-(-n_asked // queries_per_block) or 1) - 1)))
+    tasks = (-(-n_asked // queries_per_block) or 1) * (-(-n_rows // (rows_per_block * blocks_per_task)) or 1)
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        meet = best = None
         for pair in (p for b in batches for p in b.itertuples()):
             q_ids, ids = np.frombuffer(pair.q_ids, np.int64), np.frombuffer(pair.ids, np.int64)
             asked, data = (np.frombuffer(x).reshape(-1, size) for x in (pair.q_data, pair.data))
-            code = (np.frombuffer(pair.codes, np.uint8).reshape(len(ids), -1), np.frombuffer(pair.length), np.frombuffer(pair.cosine))
-            for at in range(0, len(q_ids), 256):
-                q, v, scores = search(q_ids[at:at + 256], asked[at:at + 256], ids, data, code, turn, k, certainty)
-                yield pd.DataFrame({"query_id": q_ids[at:at + 256][q], "vec_id": ids[v], "score": scores})
-
-    found = left.join(right, "meet").drop("meet").mapInPandas(find, "query_id long, vec_id long, score double")
+            code = (np.frombuffer(pair.codes, np.uint64).reshape(len(ids), -1), np.frombuffer(pair.length), np.frombuffer(pair.cosine))
+            if pair.meet != meet:
+                meet, best = pair.meet, np.full((len(q_ids), k), -np.inf)
+            for at in range(0, len(q_ids), 16):
+                some = slice(at, at + 16)
+                q, v, scores = search(q_ids[some], asked[some], ids, data, code, turn, best[some], certainty)
+                yield pd.DataFrame({"query_id": q_ids[some][q], "vec_id": ids[v], "score": scores})
+
+    pairs = left.join(right, "meet").repartition(tasks, "meet", F.floor(F.col("block") / blocks_per_task)).sortWithinPartitions("meet", "block")
+    found = pairs.mapInPandas(find, "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -1,6 +1,7 @@
-"""Pack documents into training sequences of several permitted lengths with little padding.
+"""Pack documents into training sequences of several permitted lengths at little cost.
 
-Best fit: longest piece first, into the open sequence that it fills most. If none has room, the length that
+Attention makes a token of a long sequence dearer than one of a short sequence, while short sequences leave more
+padding. Best fit: longest piece first, into the open sequence that it fills most. If none has room, the length that
 costs least for each token it is likely to hold is opened. At the end each sequence shrinks to the smallest
 permitted length that holds its contents.
 """
@@ -16,12 +17,22 @@ from millworks.llm.token_counts import count_tokens
 from millworks.session import cut_lineage
 
 
-def best_fit(lengths: list[int], sizes: list[int], overhead: float) -> tuple[list[int], list[int], list[int]]:
+#: Sequence length at which attention costs as much as all else, and what each sequence costs besides, in tokens.
+ATTENTION, OVERHEAD = 32_768, 64
+
+
+def cost(size: int) -> float:
+    """What training on a sequence costs, in tokens of a very short one."""
+    return size * (1 + size / ATTENTION) + OVERHEAD
+
+
+def best_fit(lengths: list[int], sizes: list[int]) -> tuple[list[int], list[int], list[int]]:
     """For each piece its bin and offset there, and the final size of each bin.
 
-    Pieces come longest first and none is above the largest size. A bin of size s costs ``s + overhead``.
+    Pieces come longest first and none is above the largest size.
     """
     sizes = sorted(sizes)
+    price = {s: cost(s) for s in sizes}
     room = [[] for _ in range(sizes[-1] + 1)]  # open bins by the space they have left
     some = 0  # bit r is set if a bin has r left
     bins, offsets, used, capacity, rest = [], [], [], [], sum(lengths)
@@ -33,7 +44,7 @@ def best_fit(lengths: list[int], sizes: list[int], overhead: float) -> tuple[lis
             if not room[space]:
                 some ^= 1 << space
         else:
-            size = min((s for s in sizes if s >= n), key=lambda s: ((s + overhead) / min(s, rest), s)) if rest else sizes[0]
+            size = min((s for s in sizes if s >= n), key=lambda s: (price[s] / min(s, rest), s)) if rest else sizes[0]
             b, space = len(used), size
             used.append(0)
             capacity.append(size)
@@ -46,7 +57,7 @@ def best_fit(lengths: list[int], sizes: list[int], overhead: float) -> tuple[lis
     return bins, offsets, [next(s for s in sizes if s >= u) for u in used]
 
 
-def pack_sequences(lengths: DataFrame, sizes: tuple[int, ...] = (1024, 2048, 4096, 8192), overhead: float = 64,
+def pack_sequences(lengths: DataFrame, sizes: tuple[int, ...] = (1024, 2048, 4096, 8192),
                    rows_per_group: int = 20_000) -> DataFrame:
     """Place rows ``(doc_id, n_tokens)`` into sequences of the permitted ``sizes``.
 
@@ -66,7 +77,7 @@ def pack_sequences(lengths: DataFrame, sizes: tuple[int, ...] = (1024, 2048, 409
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["piece_tokens", "doc_id", "piece_start"], ascending=[False, True, True])
-        bins, offsets, final = best_fit(part["piece_tokens"].tolist(), list(sizes), overhead)
+        bins, offsets, final = best_fit(part["piece_tokens"].tolist(), list(sizes))
         number = int(part["part"].iloc[0]) << 32
         return part.assign(sequence_id=[number + b for b in bins], sequence_size=[final[b] for b in bins], offset=offsets).drop(columns="part")
 

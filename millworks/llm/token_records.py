@@ -22,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millworks.llm.token_counts import byte_characters, merges_in_order
-from millworks.sources.table_io import scratch_location
+from millworks.sources.table_io import file_system, scratch_location
 
 #: Layouts of a record's length, of a checksum, and of what stands before the ids in a payload.
 LENGTH, CHECK, HEAD = "<Q", "<I", "<qB"
+#: Stands for the id of a document that has none.
+NO_ID = -2**63
 
 
 LATIN_WORD = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
@@ -123,21 +125,12 @@ def unpack(payload: bytes) -> tuple[int, np.ndarray]:
     return doc_id, np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(HEAD)).astype("<u4")
 
 
-def file_system(folder: str):
-    """The file system of a folder that all executors share, and the folder's path on it."""
-    from pyarrow import fs
-
-    if folder.startswith("file:"):
-        folder = "/" + folder[5:].lstrip("/")
-    return fs.FileSystem.from_uri(folder)
-
-
 def write_token_records(docs: DataFrame, tokenizer_file: str, folder: str, end_id: int = 2,
                         docs_per_file: int = 22_000) -> DataFrame:
     """Encode every text, append ``end_id`` and write the records in ascending ``doc_id`` order.
 
     Returns one row per data file: file number, documents and ids in it. Null texts are written as
-    empty ones, so each document has a record; repeated rows are written each. Other columns are not
+    empty ones, so each document has a record; repeated rows are written each, those without an id first, under ``NO_ID``. Other columns are not
     read. A task writes under a name of its own and renames at its end, so a repeated task leaves one
     whole file. An empty table gives no files.
     """
@@ -172,7 +165,7 @@ def write_token_records(docs: DataFrame, tokenizer_file: str, folder: str, end_i
         yield pd.DataFrame({"file": [number], "n_docs": [len(offsets)], "n_ids": [n_ids]})
 
     files = max(1, -(-docs.count() // docs_per_file))
-    written = (docs.select("doc_id", F.col("text").cast("string").alias("text")).where("doc_id is not null")
+    written = (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col("text").cast("string").alias("text"))
                .repartitionByRange(files, "doc_id").sortWithinPartitions("doc_id")
                .mapInPandas(write, "file int, n_docs long, n_ids long"))
     written.write.parquet(f"{folder}/files.parquet")
@@ -200,7 +193,8 @@ def read_token_records(files: DataFrame, folder: str) -> DataFrame:
 
     n = max(1, files.count())
     return (placed.repartitionByRange(n, "file")
-            .mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long"))
+            .mapInPandas(read, "doc_id long, start long, n_tokens long, ids_crc32 long")
+            .withColumn("doc_id", F.nullif("doc_id", F.lit(NO_ID))))
 
 
 def document_token_records(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ def word_features(word: str) -> list[str]:
 
 def sentence_words(text: str) -> list[set[str]]:
     """The distinct lower-case words of each sentence; an empty text has one empty sentence."""
-    return [set(WORD.findall(s)) for s in SENTENCE.findall(text.lower())] or [set()]
+    return [set(WORD.findall(s.lower())) for s in SENTENCE.findall(text)] or [set()]
 
 
 class SentenceModel(dict):
@@ -127,7 +127,7 @@ def score_texts(docs: DataFrame, model: SentenceModel) -> DataFrame:
                 z = model.logits(text)
                 scores.append(noisy_or(z))
                 bad = set(np.flatnonzero(z >= 0).tolist())
-                spans = [m.span() for m in SENTENCE.finditer(text.lower())] if bad else []
+                spans = [m.span() for m in SENTENCE.finditer(text)] if bad else []
                 offending.append([{"start": s, "end": e, "score": float(1 / (1 + np.exp(-z[i])))}
                                   for i, (s, e) in enumerate(spans) if i in bad])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": scores, "offending": offending})

@@ -32,6 +32,8 @@ def test_nearest_vectors_equal_brute_force(spark):
     same = sum(len(set(got[q]) & set(wanted[q])) for q in wanted) / (5 * len(wanted))
     assert got.keys() == wanted.keys() and same >= 0.95
     assert got[100] == wanted[100]  # ties go to the smaller id
+    twice = nearest_vectors(vectors.union(vectors), vectors.union(vectors).where("vec_id in (0, 100)"), k=5).collect()
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in twice) == sorted((q, n, i) for q in (0, 100) for n, (i, _) in enumerate(wanted[q], 1))
     few = vectors.where("vec_id < 3")
     assert nearest_vectors(few, few, k=5).count() == 6
     assert nearest_vectors(vectors.limit(0), vectors.limit(0)).count() == 0
@@ -50,7 +52,7 @@ def edits(a: bytes, b: bytes) -> int:
 def test_leaks_within_the_edit_budget_are_found(spark):
     rng = random.Random(5)
     letters = "abcdefghij klmnop"
-    items = [(i, "".join(rng.choices(letters, k=rng.randrange(60, 200)))) for i in range(12)] + [(50, None), (51, "short"), (52, "")]
+    items = [(i, "".join(rng.choices(letters, k=rng.randrange(60, 200)))) for i in range(12)] + [(50, None), (51, "shortest"), (52, "")]
     docs, wanted = [(900, None, 1), (901, "", 1), (902, "clean " * 50, 1)], set()
     for i in range(80):
         item, text = items[rng.randrange(12)]
@@ -70,6 +72,23 @@ def test_leaks_within_the_edit_budget_are_found(spark):
     assert not list(Items([1], ["x" * 40], 0.08).find([""]))
 
 
+def test_halves_of_an_item_in_two_documents_are_no_leak(spark):
+    rng = random.Random(4)
+    item = prose(rng, 40)
+    half = len(item) // 2
+    docs = spark.createDataFrame([(1, item[:half]), (2, item[half:]), (3, "own " + item), (None, item), (3, item)], "doc_id long, text string").coalesce(1)
+    got = find_leaks(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.item_id, r.short) for r in got) == [(0, 7, False), (3, 7, False)]
+
+
+def test_short_items_are_found_word_for_word(spark):
+    items = spark.createDataFrame([(1, "Who wove it?"), (2, "été"), (3, " "), (4, "who wove it?")], "item_id long, text string")
+    docs = {1: "İ so: WHO\twove it? He did.", 2: "un étén", 3: "L'ÉTÉ 2", 4: "who wove it"}
+    got = find_leaks(spark.createDataFrame(list(docs.items()), "doc_id long, text string"), items).collect()
+    assert {(r.doc_id, r.item_id, docs[r.doc_id].encode()[r.start:r.end].decode(), r.short) for r in got} == {
+        (1, 1, "WHO\twove it?", True), (1, 4, "WHO\twove it?", True), (3, 2, "ÉTÉ", True)}
+
+
 def test_leaks_in_capitals_of_any_script_are_found(spark):
     items = {1: "где живёт старый мельник и сколько ковров он соткал за зиму", 2: "où l'été dernier le tisserand âgé a-t-il caché ses bobines dorées ?",
              3: "πόσες κλωστές χρειάζεται ο αργαλειός για ένα χαλί", 4: "wie groß ist die Straße am Fluß, und wer schließt die Tür"}
@@ -164,4 +183,7 @@ def test_toxicity_is_learned_from_document_labels(spark):
     for i, text, y in rows:
         for s in got[i].offending:
             assert any(w in text[s.start:s.end] for w in ("grumblet", "snarf"))
+    turkish = spark.createDataFrame([(1, "İİİİ. You grumblet! Fine.")] * 2, "doc_id long, text string")
+    assert [r.offending[0].start for r in score_texts(turkish, model).collect()] == [5, 5]
+    assert score_texts(docs.limit(0), model).count() == 0
     assert noisy_or(fit([], []).logits("any text")) < 0.5

@@ -1,11 +1,12 @@
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from millworks.llm.packing import best_fit, pack_sequences
+from millworks.llm.packing import best_fit, cost, pack_sequences
 from millworks.llm.token_counts import count_tokens
 from millworks.llm.token_records import file_system, frame, read_frames, read_token_records, record_at, unpack, write_token_records
 
@@ -58,6 +59,13 @@ def test_records_read_back_as_the_tokenizer_encodes(spark, scratch):
         start += len(wanted)
 
 
+def test_documents_without_an_id_come_first(spark, scratch):
+    docs = spark.createDataFrame([(3, "a"), (None, "b c"), (-1, "a"), (3, "a"), (None, None)], "doc_id long, text string")
+    folder = f"file://{scratch}/odd"
+    rows = read_token_records(write_token_records(docs, tokenizer("word_bpe_49k.json")[0], folder), folder).orderBy("start").collect()
+    assert [r.doc_id for r in rows] == [None, None, -1, 3, 3] and {r.n_tokens for r in rows[2:]} == {rows[2].n_tokens}
+
+
 def test_no_documents_give_no_records(spark, scratch):
     docs = spark.createDataFrame([], "doc_id long, text string")
     folder = f"file://{scratch}/none"
@@ -74,9 +82,33 @@ def test_damaged_records_are_refused():
             list(read_frames(io.BytesIO(bad)))
 
 
-def test_best_fit_fills_and_shrinks_bins():
-    bins, offsets, sizes = best_fit([8, 5, 3, 3, 1], [4, 8], 1)
-    assert bins == [0, 1, 1, 2, 2] and offsets == [0, 0, 5, 0, 3] and sizes == [8, 8, 4]
+def total(lengths: list[int], sizes: list[int]) -> float:
+    return sum(map(cost, best_fit(sorted(lengths, reverse=True), sizes)[2]))
+
+
+def least(lengths: list[int], sizes: list[int]) -> float:
+    """Cost of the best of all packings."""
+    if not lengths:
+        return 0.0
+    first, *rest = lengths
+    found = []
+    for chosen in range(1 << len(rest)):
+        together = [n for i, n in enumerate(rest) if chosen >> i & 1]
+        size = next((s for s in sizes if s >= first + sum(together)), None)
+        if size:
+            found.append(cost(size) + least([n for i, n in enumerate(rest) if not chosen >> i & 1], sizes))
+    return min(found)
+
+
+def test_several_sizes_cost_less_than_one():
+    assert best_fit([800, 500, 300, 300, 100], [400, 800]) == ([0, 1, 1, 2, 2], [0, 0, 500, 0, 300], [800, 800, 400])
+    rng, sizes = random.Random(5), [1024, 2048, 4096, 8192]
+    lengths = [min(8192, int(rng.lognormvariate(6, 1.2)) + 1) for _ in range(5000)]
+    opened = Counter(best_fit(sorted(lengths, reverse=True), sizes)[2])
+    assert min(opened[s] for s in sizes) > 5 and total(lengths, sizes) < 0.93 * total(lengths, [8192])
+    small = [[rng.randrange(1, 5000) for _ in range(7)] for _ in range(60)]
+    ratios = [total(x, sizes) / least(x, sizes) for x in small]
+    assert max(ratios) < 1.5 and sum(ratios) < 1.1 * len(ratios)
 
 
 def test_packing_places_every_token_once(spark):

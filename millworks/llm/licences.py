@@ -1,8 +1,9 @@
 """Find licence notices in documents and name their family.
 
 A logistic regression over sparse word n-grams, trained on the notices below and on shortened copies of
-them, names the family of each line and of each few successive short lines, as notices are often wrapped. Where its confidence doesn't reach a level that other licence texts
-stay below, the family is unknown. Likeness to a notice of the named family confirms a finding.
+them, names the family of each line and of each few successive short lines, as notices are often wrapped. Where its
+confidence doesn't reach a level that licences it never saw stay below, the family is unknown. Likeness to a notice of
+the named family and the right version confirm a finding.
 """
 from __future__ import annotations
 
@@ -35,6 +36,15 @@ NOTICES = {
     "cc-by-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "cc-by-sa-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "cc-by-nc-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "gpl-2.0": ["This work is licensed under the GNU General Public License, version 2.", "SPDX-License-Identifier: GPL-2.0-only",
+                "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software "
+                "Foundation; either version 2 of the License, or (at your option) any later version"],
+    "lgpl": ["This library is licensed under the GNU Lesser General Public License, version 2.1.", "SPDX-License-Identifier: LGPL-3.0-or-later",
+             "modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "agpl-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.", "SPDX-License-Identifier: AGPL-3.0-only",
+                 "modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "bsd-2-clause": ["Licensed under the BSD 2-Clause License.", "SPDX-License-Identifier: BSD-2-Clause"],
+    "cc-by-nd-4.0": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "public-domain": ["This work is released into the public domain.", "No rights reserved: dedicated to the public domain under CC0 license."],
     "all-rights-reserved": ["All rights reserved.", "Copyright 2020 the authors. All rights reserved."],
     "unknown": ["Licensed under the Artistic License 2.0.", "Licensed under the Eclipse Public License.", "Use is subject to license terms.",
@@ -44,10 +54,25 @@ NOTICES = {
              "The warranty covers repairs for two years.", "He works for the licensing office.", "Parking is permitted on weekends."],
 }
 
+#: What a notice must say of its version to be confirmed, among its lower-case words; and what no notice says.
+VERSIONS = {"apache-2.0": "2( 0)?", "gpl-3.0": "v?3( 0)?", "gpl-2.0": "v?2( 0)?", "agpl-3.0": "v?3( 0)?", "mpl-2.0": "v?2( 0)?", "cc-by-4.0": "4 0", "cc-by-sa-4.0": "4 0",
+            "cc-by-nc-4.0": "4 0", "cc-by-nd-4.0": "4 0", "bsd-3-clause": "3 clause|modification are permitted", "bsd-2-clause": "2 clause"}
+DENIAL = "(not|never|no longer) (licensed|released|available|distributed) under"
+#: Notices of further licences that the classifier doesn't learn from; they show how sure it is when it is wrong.
+UNSEEN = ["Licensed under the Boost Software License.", "Released under the ISC license.", "Licensed under the zlib license.", "Licensed under the Academic Free License.",
+          "This work is licensed under the European Union Public Licence.", "Distributed under the PostgreSQL License.", "Released under the Microsoft Public License.",
+          "This font is licensed under the Ubuntu Font Licence.", "Released under the Do What You Want Public License.", "Distributed under the Vim license.",
+          "Licensed under the Common Development and Distribution License.", "Released under the terms of the Python Software Foundation License."]
+
+
+def plain_words(text: str) -> str:
+    """SQL for the lower-case words of a text, parted by single blanks."""
+    return f"regexp_replace(lower({text}), '[^a-z0-9]+', ' ')"
+
 
 def n_grams(text: str) -> Column:
     """The distinct runs of one to six words that hold a marker."""
-    words = f"filter(split(regexp_replace(lower({text}), '[^a-z0-9]+', ' '), ' '), x -> x <> '')"
+    words = f"filter(split({plain_words(text)}, ' '), x -> x <> '')"
     runs = [f"transform(sequence(1, greatest(size(w) - {n - 1}, 1)), i -> array_join(slice(w, i, {n}), ' '))" for n in range(1, 7)]
     return F.expr(f"array_distinct(filter(flatten(transform(array({words}), w -> concat({', '.join(runs)}))), g -> g rlike '{'|'.join(MARKERS)}'))")
 
@@ -79,19 +104,18 @@ def most_likely(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
 
 
 def train(spark: SparkSession) -> tuple[LogisticRegressionModel, float]:
-    """The classifier, and the confidence that 99 % of texts of no known family stay below when they are mistaken
-    for one, measured on copies that it didn't learn from."""
-    notices = training_notices(spark)
-    model = LogisticRegression(regParam=0.001, maxIter=60, probabilityCol="chances").fit(features(notices.where("copy % 4 <> 3")))
-    known = ~F.col("family").isin("unknown", "none")
-    other = F.col("label") >= len(NOTICES) - 2
-    level = most_likely(model, notices.where("copy % 4 = 3")).where(known & other).agg(F.percentile("probability", 0.99)).first()[0]
-    return model, max(level or 0.0, 0.5)
+    """The classifier, and the confidence from which on it is believed: halfway between certainty and its surest
+    mistake about licences that it never saw."""
+    model = LogisticRegression(regParam=0.001, maxIter=60, probabilityCol="chances").fit(features(training_notices(spark)))
+    unseen = spark.createDataFrame([(text,) for text in UNSEEN], "text string").select(n_grams("text").alias("grams"))
+    mistaken = F.when(F.col("family").isin("unknown", "none"), 0.0).otherwise(F.col("probability"))
+    level = most_likely(model, unseen).agg((F.max(mistaken) + 1) / 2).first()[0]
+    return model, level
 
 
 def spans(docs: DataFrame) -> DataFrame:
     """Each line with a marker, and each run of up to ``WRAPPED_LINES`` short lines with one: ``doc_id``, ``row``,
-    ``paragraph`` (number of the first line), ``more`` (lines after it) and ``grams``. Blank lines end a run."""
+    ``paragraph`` (number of the first line), ``more`` (lines after it), ``words`` and ``grams``. Blank lines end a run."""
     text = F.col("text").cast("string")
     short = f"transform(lines, x -> if(length(x) <= {WRAPPED_WIDTH} and btrim(x, ' \\t\\r*/#;-') <> '', x, null))"
     ahead = f"transform(lines, (x, i) -> struct(x as line, if(short[i] is null, slice(short, 1, 0), slice(short, i + 2, {WRAPPED_LINES - 1})) as ahead))"
@@ -101,7 +125,7 @@ def spans(docs: DataFrame) -> DataFrame:
     reach = "coalesce(nullif(array_position(transform(ahead, x -> x is null), true), 0) - 1, size(ahead))"
     return (lines.withColumn("more", F.explode(F.expr(f"sequence(0, cast({reach} as int))")))
             .withColumn("words", F.expr("concat_ws(' ', line, slice(ahead, 1, more))")).where(marked(F.col("words")))
-            .select("doc_id", "row", "paragraph", "more", n_grams("words").alias("grams")))
+            .select("doc_id", "row", "paragraph", "more", F.expr(plain_words("words")).alias("words"), n_grams("words").alias("grams")))
 
 
 def without_overlaps(found: DataFrame) -> DataFrame:
@@ -120,7 +144,8 @@ def find_licences(docs: DataFrame, least_likeness: float = 0.5) -> DataFrame:
     ``probability``, ``likeness`` to the nearest notice of that family and whether it is ``confirmed``.
 
     A notice is a line, or successive lines that only together are confirmed or are likelier than each alone.
-    Text without a marker word has no features and can't be a notice. Null and empty texts hold no notices.
+    One that names another version of the family, or says that a licence doesn't apply, is not confirmed. Text without
+    a marker word has no features and can't be a notice. Null and empty texts hold no notices.
     Repeated rows are scanned each; other columns are not read.
     """
     spark = docs.sparkSession
@@ -135,9 +160,11 @@ def find_licences(docs: DataFrame, least_likeness: float = 0.5) -> DataFrame:
 
     likest = reduce(lambda rest, f: F.when(F.col("family") == f, likeness(f)).otherwise(rest), families[:-2], F.lit(0.0))
     unsure = F.col("probability") < level
+    version = reduce(lambda rest, f: F.when(F.col("family") == f, F.rlike("words", F.lit(rf"\b({VERSIONS[f]})\b"))).otherwise(rest), VERSIONS, F.lit(True))
+    holds = version & ~F.rlike("words", F.lit(rf"\b{DENIAL}\b"))
     found = (named.withColumn("family", F.when(unsure, "unknown").otherwise(F.col("family"))).withColumn("likeness", likest)
-             .withColumn("confirmed", (F.col("family") != "unknown") & (F.col("likeness") >= least_likeness)))
-    return without_overlaps(found.where("more = 0 or confirmed").drop("grams"))
+             .withColumn("confirmed", (F.col("family") != "unknown") & (F.col("likeness") >= least_likeness) & holds))
+    return without_overlaps(found.where("more = 0 or confirmed").drop("grams", "words"))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

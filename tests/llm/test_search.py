@@ -155,6 +155,17 @@ def test_licences_are_named_and_others_left_alone(spark):
     assert 13 not in got or not got[13].confirmed
 
 
+def test_relatives_of_a_licence_are_told_apart(spark):
+    lines = {"Licensed under the GNU General Public License, version 2.": "gpl-2.0", "Licensed under the GNU General Public License, version 3.": "gpl-3.0",
+             "Licensed under the GNU Affero General Public License, version 3.": "agpl-3.0", "Released under the BSD 2-Clause License.": "bsd-2-clause",
+             "Licensed under CC BY-ND 4.0.": "cc-by-nd-4.0", "Released under the MIT License": "mit", "Licensed under the Apache License, Version 1.1.": None,
+             "Not licensed under the MIT license.": None, "Released under the Sleepycat License.": None}
+    docs = spark.createDataFrame([(i, line) for i, line in enumerate(lines)] * 2, "doc_id long, text string")
+    got = find_licences(docs).where("confirmed").collect()
+    assert sorted((r.doc_id, r.family) for r in got) == sorted([(i, f) for i, f in enumerate(lines.values()) if f] * 2)
+    assert find_licences(docs.limit(0)).count() == 0
+
+
 def test_wrapped_licence_notices_are_found_at_their_first_line(spark):
     mpl = ("/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed "
            "with this\n * file, You can obtain one at https://mozilla.org/MPL/2.0/. */")

@@ -3,8 +3,8 @@
 A run counts from ``run`` lines on, and a shorter one if it has many words, so that a long passage is found
 even where it is a single line. In every window of successive lines the smallest line hash is the window's
 fingerprint, so two equal windows always share one. Fingerprints met in one place only rule out almost all
-windows cheaply. The windows left around a repeated fingerprint extend the match line by line both ways: a
-line goes if any window over it also starts at an earlier place.
+windows cheaply. A match reaches as far to both sides of a repeated fingerprint as windows over it also start at an
+earlier place; these are found by their hashes, as joining all places of a common line in pairs would never end.
 """
 from __future__ import annotations
 
@@ -18,11 +18,15 @@ UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}
 WORD = rf"[{UNSPACED}]|[^\s{UNSPACED}]+"
 
 
+WHITE = " \t\r\v\f"
+
+
 def word_count(line: Column) -> Column:
-    """Number of words. Only lines where a tenth or more may be letters of unspaced scripts, which take three
-    bytes each, need the pattern; counting blanks is far cheaper."""
+    """Number of words. Only lines with letters of unspaced scripts, which take three bytes each, need the pattern;
+    counting blanks is far cheaper."""
     parts = F.split(F.replace(line, F.lit("\t"), F.lit(" ")), " ")
-    return F.when(F.octet_length(line) < 1.2 * F.length(line), F.size(F.array_remove(parts, ""))).otherwise(F.regexp_count(line, F.lit(WORD)))
+    unspaced = (F.octet_length(line) >= F.length(line) + 2) & F.rlike(line, F.lit(f"[{UNSPACED}]"))
+    return F.when(unspaced, F.regexp_count(line, F.lit(WORD))).otherwise(F.size(F.array_remove(parts, "")))
 
 
 def repeated_windows(docs: DataFrame, run: int, least_words: int) -> DataFrame:
@@ -31,9 +35,9 @@ def repeated_windows(docs: DataFrame, run: int, least_words: int) -> DataFrame:
 
     Earlier means a smaller ``doc_id``, or a smaller start in the same document.
     """
-    filled = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    filled = F.filter(F.transform(F.split("text", "\n"), lambda x: F.btrim(x, F.lit(WHITE))), lambda x: x != "")
     hashed = cut_lineage(docs.select("doc_id", F.transform(filled, lambda x: F.struct(
-        F.xxhash64(F.trim(x)).alias("hash"), word_count(x).alias("words"))).alias("lines")))
+        F.xxhash64(x).alias("hash"), word_count(x).alias("words"))).alias("lines")))
     # a filter before the checkpoint would hash and count all lines a second time
     windows = hashed.where(F.size("lines") > 0).select("doc_id", "lines", F.explode(F.sequence(F.lit(1), F.size("lines"))).alias("start")).select(
         "doc_id", "start", F.slice("lines", F.col("start"), run).alias("lines"))
@@ -64,7 +68,7 @@ def remove_repeated_lines(docs: DataFrame, run: int = 3, least_words: int = 50)
         F.collect_set(F.struct("start", "size")).alias("__starts"))
     # arrays of one element hold what is split and found once for a text, not again for each of its lines
     split = "array(split(text, '\\n'))"
-    found = f"transform({split}, lines -> filter(transform(lines, (x, i) -> if(trim(x) <> '', i, -1)), i -> i >= 0))"
+    found = f"transform({split}, lines -> filter(transform(lines, (x, i) -> if(btrim(x, '{WHITE}') <> '', i, -1)), i -> i >= 0))"
     covered = f"transform({found}, places -> array_distinct(flatten(transform(__starts, s -> slice(places, s.start + 1, s.size)))))[0]"
     kept = f"transform({split}, lines -> array_join(transform(array_except(sequence(0, size(lines) - 1), __gone), i -> lines[i]), '\\n'))[0]"
     joined = docs.drop("removed_lines").join(gone, "doc_id", "left").withColumn("__gone", F.expr(f"if(__starts is null, null, {covered})"))

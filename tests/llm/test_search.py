@@ -104,10 +104,10 @@ def without_repeats(texts: dict[int, str | None], run: int, least_words: int = 5
     first, out = {}, {}
     for i in sorted(texts):
         lines = (texts[i] or "").split("\n")
-        filled = [n for n, line in enumerate(lines) if line.strip(" ")]
+        filled = [n for n, line in enumerate(lines) if line.strip()]
         gone = set()
         for s, size in ((s, size) for size in range(1, run + 1) for s in range(len(filled) - size + 1)):
-            window = tuple(lines[n].strip(" ") for n in filled[s:s + size])
+            window = tuple(lines[n].strip() for n in filled[s:s + size])
             if size < run and len(" ".join(window).split()) < least_words:
                 continue
             if first.setdefault(window, (i, s)) < (i, s):
@@ -122,7 +122,7 @@ def test_repeated_runs_of_lines_equal_brute_force(spark):
     for i in range(5, 90):
         lines = rng.choices("abcd", k=rng.randrange(9)) + [""] * rng.randrange(2) + [f"own {i} {n}" for n in range(rng.randrange(4))]
         rng.shuffle(lines)
-        texts[i] = "\n".join(line + " " * rng.randrange(2) for line in lines)
+        texts[i] = "\n".join(rng.choice(["", "\t"]) + line + rng.choice(["", " ", "\r"]) for line in lines)
     docs = spark.createDataFrame([(i, t, 3, "s") for i, t in texts.items()], "doc_id long, text string, start int, window string")
     got = remove_repeated_lines(docs)
     assert got.columns == [*docs.columns, "removed_lines"]
@@ -134,10 +134,11 @@ def test_long_passages_on_one_or_two_lines_are_removed(spark):
     rng = random.Random(8)
     long, half, other_half, short = prose(rng, 52), prose(rng, 30), prose(rng, 25), prose(rng, 49)
     unspaced = "".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(60))
+    mixed = unspaced[:12] + " a mostly English line" * 10  # 52 words, in which few letters are unspaced
     texts = {1: f"own 1\n{long}\n{half}\n\n{other_half}\n{short}", 2: f"own 2\n{long}\nend 2", 3: long, 4: f"{half}\n{other_half}\nend 4",
-             5: f"{half}\nown 5\n{other_half}", 6: f"own 6\n{short}", 7: unspaced, 8: f"own 8\n{unspaced}"}
+             5: f"{half}\nown 5\n{other_half}", 6: f"own 6\n{short}", 7: unspaced, 8: f"own 8\n{unspaced}", 9: mixed, 10: f"own 10\n{mixed}"}
     got = {r.doc_id: r.text for r in remove_repeated_lines(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
-    assert got == texts | {2: "own 2\nend 2", 3: "", 4: "end 4", 8: "own 8"}
+    assert got == texts | {2: "own 2\nend 2", 3: "", 4: "end 4", 8: "own 8", 10: "own 10"}
     spaced = {i: t for i, t in texts.items() if i < 7}
     assert {i: t for i, t in got.items() if i < 7} == without_repeats(spaced, 3)
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millworks.plans import planning as fg
 from millworks.plans import yarn as yp
-from millworks.plans import calendar, cutting, fiscal_sales, forecasting, late_orders, payroll, roll_activity, sales, stock, waste
+from millworks.plans import calendar, cover_policies, cutting, fiscal_sales, forecasting, late_orders, payroll, roll_activity, sales, stock, waste
 from millworks.plans.extracts import current_order_lines
 from millworks.plans.refresh import refresh_finished_goods_plan, refresh_yarn_plan
 from millworks.sources import files, table_io
@@ -118,6 +118,12 @@ def replenishment_plan(spark, tables_dir) -> DataFrame:
     return _fg(spark, tables_dir).projected
 
 
+def cover_policy_comparison(spark, tables_dir) -> DataFrame:
+    """Orders, stock and weeks out of stock per planning group under other minimum and target weeks of cover."""
+    p = _fg(spark, tables_dir)
+    return cover_policies.compare_cover_policies(p.balances, horizon=p.horizon)
+
+
 def planner_report(spark, tables_dir) -> DataFrame:
     p = _fg(spark, tables_dir)
     return fg.planner_report(p.position, p.recommendations, p.run_sizes)

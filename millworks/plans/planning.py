@@ -7,6 +7,7 @@ Weeks stay long, or as fixed 20-element arrays per SKU, until presentation.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
@@ -260,24 +261,30 @@ def run_sizes(position: DataFrame, tiers=RUN_TIERS, target: float = TARGET_WEEKS
     )
 
 
-def _rolls_to_target(avg: Column, roll: Column, balance: Column, target: float) -> Column:
+def _rolls_to_target(avg: Column, roll: Column, balance: Column, target: float | Column) -> Column:
     """Whole rolls bringing ``balance`` up to ``target`` weeks of ``avg``; 0 for non-forecast or rollless SKUs."""
-    need = F.ceil(F.round((F.lit(float(target)) * avg - balance) / roll, 9))
+    need = F.ceil(F.round((F.lit(target) * avg - balance) / roll, 9))
     return F.when((avg > 0) & (roll > 0), F.greatest(F.lit(0), need)).otherwise(F.lit(0)).cast("bigint")
 
 
-def recommend_rolls(position: DataFrame, minimum: float = MINIMUM_WEEKS, target: float = TARGET_WEEKS) -> DataFrame:
-    """Triggered groups and whole rolls per forecast SKU up to target cover (closed form of the greedy fill)."""
+def recommend_rolls(position: DataFrame, minimum: float | Column = MINIMUM_WEEKS, target: float | Column = TARGET_WEEKS,
+                    by: Sequence[str] = ()) -> DataFrame:
+    """Triggered groups and whole rolls per forecast SKU up to target cover (closed form of the greedy fill).
+
+    Rows that differ in the columns ``by`` are planned apart, here and in the steps that follow. ``minimum`` and
+    ``target`` may be made of these columns.
+    """
+    group = [*by, *GROUP]
     is_fc = F.col("avg_forecast_lf") > 0
     trig = is_fc & ((F.col("cover") < minimum) | (
         F.least(F.coalesce(F.col("largest_backorder"), F.lit(0.0)), F.coalesce(F.col("roll_size"), F.lit(0.0)))
         > F.coalesce(F.col("largest_roll"), F.lit(0.0))))
-    groups = position.groupBy(*GROUP).agg(F.bool_or(trig).alias("trig")).where("trig")
-    p = join_null_safe(position, groups, GROUP, "left_semi")
+    groups = position.groupBy(*group).agg(F.bool_or(trig).alias("trig")).where("trig")
+    p = join_null_safe(position, groups, group, "left_semi")
     rolls = _rolls_to_target(F.col("avg_forecast_lf"), F.col("roll_size"), F.col("available_lf"), target)
     p = p.withColumn("rolls", rolls).withColumn("rec_lf", F.col("rolls") * F.coalesce(F.col("roll_size"), F.lit(0.0)))
     return p.select(
-        *SKU, *GROUP, "rolls", "rec_lf",
+        *by, *SKU, *GROUP, "rolls", "rec_lf",
         lf_to_lbs("rec_lf", F.coalesce(F.col("face_wt"), F.lit(0.0))).alias("rec_lbs"),
         F.when(F.col("avg_forecast_lf") == 0, F.lit(0.0))
         .otherwise((F.col("available_lf") + F.col("rec_lf")) / F.col("avg_forecast_lf")).alias("new_cover"),
@@ -285,25 +292,25 @@ def recommend_rolls(position: DataFrame, minimum: float = MINIMUM_WEEKS, target:
     )
 
 
-def schedule_recommended_orders(recs: DataFrame, horizon: int = HORIZON) -> DataFrame:
+def schedule_recommended_orders(recs: DataFrame, horizon: int = HORIZON, by: Sequence[str] = ()) -> DataFrame:
     """Tufting orders for SKUs with rolls, all in the group's earliest cover week."""
     r = recs.where(F.col("rolls") > 0).withColumn("wk", position_to_week("cover", horizon))
-    weeks = r.groupBy(*GROUP).agg(F.min("wk").alias("order_week"))
-    return join_null_safe(r, weeks, GROUP, "inner").select(
-        *SKU, *GROUP, F.lit("Tufting").alias("order_type"), "order_week", F.col("rec_lf").alias("order_lf"))
+    weeks = r.groupBy(*by, *GROUP).agg(F.min("wk").alias("order_week"))
+    return join_null_safe(r, weeks, [*by, *GROUP], "inner").select(
+        *by, *SKU, *GROUP, F.lit("Tufting").alias("order_type"), "order_week", F.col("rec_lf").alias("order_lf"))
 
 
-def adjusted_balances(balances: DataFrame, scheduled: DataFrame) -> DataFrame:
+def adjusted_balances(balances: DataFrame, scheduled: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Projected balances raised by each scheduled order from its week on."""
-    s = scheduled.select(*SKU, "order_week", "order_lf")
-    j = balances.join(s, SKU, "left")
+    s = scheduled.select(*by, *SKU, "order_week", "order_lf")
+    j = balances.join(s, [*by, *SKU], "left")
     return j.withColumn("balance", F.transform("balance", lambda b, i: b + F.when(
         F.col("order_week").isNotNull() & (i + 1 >= F.col("order_week")), F.col("order_lf")).otherwise(F.lit(0.0))))
 
 
 def _top_up_sql(added: str) -> str:
     """SQL for the feet ordered for arrival in week ``a``: whole rolls up to target cover, after ``added`` feet of earlier orders."""
-    return (f"IF(avg_forecast_lf > 0 AND roll_size > 0, greatest(0, ceil(round((target * avg_forecast_lf - element_at(balance, a) - {added})"
+    return (f"IF(avg_forecast_lf > 0 AND roll_size > 0, greatest(0, ceil(round((up_to * avg_forecast_lf - element_at(balance, a) - {added})"
             f" / roll_size, 9))) * roll_size, 0D)")
 
 
@@ -316,9 +323,9 @@ def _balance_sql(fires: str, week: int) -> str:
 
 
 def replenishment_plan(position: DataFrame, adjusted: DataFrame, scheduled: DataFrame,
-                       minimum: float = MINIMUM_WEEKS, target: float = TARGET_WEEKS,
+                       minimum: float | Column = MINIMUM_WEEKS, target: float | Column = TARGET_WEEKS,
                        horizon: int = HORIZON, lead: int | None = None, block: int = 5,
-                       checkpoint: bool = True) -> DataFrame:
+                       checkpoint: bool = True, by: Sequence[str] = ()) -> DataFrame:
     """Further projected tufting orders per group across the horizon.
 
     Week by week, a group orders when any forecast SKU falls below ``minimum`` weeks of cover;
@@ -332,15 +339,16 @@ def replenishment_plan(position: DataFrame, adjusted: DataFrame, scheduled: Data
       aggregated shuffle, so a huge group is never collected on one task -- and then resolves
       the path on the one-row-per-group state. ``ceil(horizon / block)`` rounds in total.
     """
-    lead = max(int(minimum - 1), 0) if lead is None else lead
-    sku = (adjusted.where(F.col("avg_forecast_lf") > 0)
-           .select(*SKU, *GROUP, "avg_forecast_lf", "roll_size", "balance", F.lit(float(target)).alias("target")))
+    group = [*by, *GROUP]
+    delay = F.greatest(F.floor(F.lit(minimum) - 1), F.lit(0)).cast("int") if lead is None else F.lit(lead)
+    sku = adjusted.where(F.col("avg_forecast_lf") > 0).select(*by, *SKU, *GROUP, "avg_forecast_lf", "roll_size", "balance")
     if checkpoint:
         from millworks.session import cut_lineage
         sku = cut_lineage(sku)
-    weeks = scheduled.groupBy(*GROUP).agg(F.min("order_week").alias("order_week"))
-    state = join_null_safe(sku.select(*GROUP).distinct(), weeks, GROUP, "left").select(
-        *GROUP,
+    sku = sku.withColumns({"below": F.lit(minimum), "up_to": F.lit(target), "delay": delay})
+    weeks = scheduled.groupBy(*group).agg(F.min("order_week").alias("order_week"))
+    state = join_null_safe(sku.select(*group).distinct(), weeks, group, "left").select(
+        *group,
         F.expr("IF(order_week IS NULL, CAST(array() AS ARRAY<INT>), array(order_week))").alias("taken"),
         F.expr("CAST(array() AS ARRAY<INT>)").alias("fires"))
     for w0 in range(1, horizon + 1, block):
@@ -349,28 +357,28 @@ def replenishment_plan(position: DataFrame, adjusted: DataFrame, scheduled: Data
         for i in range(k):
             w = w0 + i
             for path in range(2 ** i):
-                extra = [min(w0 + j + lead, horizon) for j in range(i) if path >> j & 1]
-                fires = f"concat(fires, array({', '.join(map(str, extra))}))" if extra else "fires"
-                flags.append(F.expr(f"coalesce(bool_or(({_balance_sql(fires, w)}) / avg_forecast_lf < {float(minimum)!r}), false)"))
-        j = join_null_safe(sku, state, GROUP, "inner")
-        g = j.groupBy(*GROUP).agg(F.array(*flags).alias("flags"),
-                                  F.any_value("taken").alias("taken"), F.any_value("fires").alias("fires"))
+                extra = [f"least({w0 + j} + delay, {horizon})" for j in range(i) if path >> j & 1]
+                fires = f"concat(fires, array({', '.join(extra)}))" if extra else "fires"
+                flags.append(F.expr(f"coalesce(bool_or(({_balance_sql(fires, w)}) / avg_forecast_lf < below), false)"))
+        j = join_null_safe(sku, state, group, "inner")
+        g = j.groupBy(*group).agg(F.array(*flags).alias("flags"), F.any_value("taken").alias("taken"),
+                                  F.any_value("fires").alias("fires")).withColumn("delay", delay)
         resolve = (
             f"aggregate(sequence(0, {k - 1}), named_struct('taken', taken, 'fires', fires, 'path', 0),"
             f" (acc, i) -> named_struct("
-            f"'taken', IF(element_at(flags, CAST(pow(2, i) AS INT) + acc.path) AND NOT array_contains(acc.taken, least({w0} + i + {lead}, {horizon})),"
-            f" array_append(acc.taken, least({w0} + i + {lead}, {horizon})), acc.taken),"
-            f"'fires', IF(element_at(flags, CAST(pow(2, i) AS INT) + acc.path) AND NOT array_contains(acc.taken, least({w0} + i + {lead}, {horizon})),"
-            f" array_append(acc.fires, least({w0} + i + {lead}, {horizon})), acc.fires),"
-            f"'path', acc.path + IF(element_at(flags, CAST(pow(2, i) AS INT) + acc.path) AND NOT array_contains(acc.taken, least({w0} + i + {lead}, {horizon})),"
+            f"'taken', IF(element_at(flags, CAST(pow(2, i) AS INT) + acc.path) AND NOT array_contains(acc.taken, least({w0} + i + delay, {horizon})),"
+            f" array_append(acc.taken, least({w0} + i + delay, {horizon})), acc.taken),"
+            f"'fires', IF(element_at(flags, CAST(pow(2, i) AS INT) + acc.path) AND NOT array_contains(acc.taken, least({w0} + i + delay, {horizon})),"
+            f" array_append(acc.fires, least({w0} + i + delay, {horizon})), acc.fires),"
+            f"'path', acc.path + IF(element_at(flags, CAST(pow(2, i) AS INT) + acc.path) AND NOT array_contains(acc.taken, least({w0} + i + delay, {horizon})),"
             f" CAST(pow(2, i) AS INT), 0)))"
         )
-        state = g.select(*GROUP, F.expr(resolve).alias("s")).select(*GROUP, "s.taken", "s.fires")
-    final = join_null_safe(sku, state.where(F.size("fires") > 0), GROUP, "inner")
+        state = g.select(*group, F.expr(resolve).alias("s")).select(*group, "s.taken", "s.fires")
+    final = join_null_safe(sku, state.where(F.size("fires") > 0), group, "inner")
     placed = ("aggregate(fires, named_struct('added', 0D, 'orders', CAST(array() AS ARRAY<STRUCT<week: INT, lf: DOUBLE>>)), (acc, a) -> named_struct("
               f"'added', acc.added + {_top_up_sql('acc.added')}, 'orders', array_append(acc.orders, named_struct('week', a, 'lf', {_top_up_sql('acc.added')})))).orders")
-    orders = final.select(*SKU, *GROUP, F.explode(F.expr(placed)).alias("o")).where("o.lf > 0")
-    return orders.select(*SKU, *GROUP, F.lit("Projection").alias("order_type"),
+    orders = final.select(*by, *SKU, *GROUP, F.explode(F.expr(placed)).alias("o")).where("o.lf > 0")
+    return orders.select(*by, *SKU, *GROUP, F.lit("Projection").alias("order_type"),
                          F.col("o.week").alias("week"), F.col("o.lf").alias("order_lf"))
 
 

@@ -38,14 +38,8 @@ def fiscal_columns(d: Column) -> dict[str, Column]:
     }
 
 
-def with_fiscal(df: DataFrame, date_col: str) -> DataFrame:
-    return df.withColumns(fiscal_columns(F.col(date_col)))
-
-
-def calendar_bounds(order_lines: DataFrame | None, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
+def calendar_bounds(order_lines: DataFrame, start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
     """One row (lo, hi): the default range widened to every promise and invoice day of the order lines."""
-    if order_lines is None:
-        return order_lines.sparkSession.createDataFrame([(start, end)], "lo date, hi date")
     days = order_lines.select(F.explode(F.array("promise_day", "invoice_day")).alias("d")).where(F.col("d").isNotNull())
     b = days.agg(F.min("d").alias("a"), F.max("d").alias("b"))
     return b.select(F.least(F.lit(start), F.coalesce(from_day_number("a"), F.lit(start))).alias("lo"),

@@ -14,7 +14,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millworks.sources.table_io import current_rows, list_dirs, path_exists
+from millworks.sources.table_io import current_rows, is_folder, list_dirs, path_exists
 
 
 def finished_folders(spark: SparkSession, table_dir: str) -> list[str]:
@@ -45,6 +45,14 @@ def merge_batch_fn(table_dir: str, keys: Sequence[str], order: Sequence[str]) ->
     return merge
 
 
+def table_source(spark: SparkSession, path: str) -> dict[str, str | None]:
+    """``source`` and ``glob`` that stream the table at ``path``, which is a folder of files or a single file."""
+    if is_folder(spark, path):
+        return {"source": path, "glob": None}
+    folder, name = path.rsplit("/", 1)
+    return {"source": folder, "glob": name}
+
+
 def _reader(spark: SparkSession, schema, files_per_batch: int | None, glob: str | None):
     reader = spark.readStream.schema(schema)
     if glob:

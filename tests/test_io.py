@@ -1,8 +1,11 @@
 """Round trips of upserts, partition reloads, evolving merges and streaming merges."""
+import glob
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
+from millworks import catalog
 from millworks.plans import cutting, waste
 from millworks.sources import table_io
 from millworks.streaming import merge as streams
@@ -14,6 +17,12 @@ def _lines(spark, rows):
     return spark.createDataFrame(rows, LINE_SCHEMA)
 
 
+def _single_file(df, folder, name):
+    df.coalesce(1).write.parquet(os.path.join(folder, "written"))
+    written, = glob.glob(os.path.join(folder, "written", "part-*"))
+    shutil.copy(written, os.path.join(folder, name))
+
+
 def test_upsert_counts_and_rerun(spark, scratch):
     import datetime as dt
     t0 = dt.datetime(2026, 1, 1)
@@ -56,6 +65,17 @@ def test_stream_merge_restart_equals_batch(spark, scratch):
     assert sorted(again.collect()) == sorted(final.collect())
 
 
+def test_order_lines_stream_from_a_folder_of_files_or_one_file(spark, scratch):
+    import datetime as dt
+    t0 = dt.datetime(2026, 1, 1)
+    rows = [(1, 1, 1, 1.0, "OPEN", t0), (1, 1, 2, 3.0, "OPEN", t0), (2, 5, 1, 4.0, None, t0)]
+    _lines(spark, rows).repartition(3).write.parquet(os.path.join(scratch, "many", "order_lines.parquet"))
+    _single_file(_lines(spark, rows), os.path.join(scratch, "one"), "order_lines.parquet")
+    for folder in ("many", "one"):
+        got = catalog.order_lines_stream_merge(spark, os.path.join(scratch, folder))
+        assert sorted((r.ord_num, r.ord_line, r.rev, r.qty) for r in got.collect()) == [(1, 1, 2, 3.0), (2, 5, 1, 4.0)]
+
+
 def test_redelivered_waste_entries_load_once(spark, scratch):
     import datetime as dt
     schema = ("entry_id long, ts timestamp_ntz, shift string, machine_id string, lot string, lbs double, reason_cat string, reason_code string, "

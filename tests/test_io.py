@@ -11,6 +11,8 @@ from millworks.sources import table_io
 from millworks.streaming import merge as streams
 
 LINE_SCHEMA = "ord_num long, ord_line int, rev int, qty double, status string, updated_at timestamp_ntz"
+WASTE_SCHEMA = ("entry_id long, ts timestamp_ntz, shift string, machine_id string, lot string, lbs double, reason_cat string, reason_code string, "
+                "modified_at timestamp_ntz")
 
 
 def _lines(spark, rows):
@@ -78,8 +80,6 @@ def test_order_lines_stream_from_a_folder_of_files_or_one_file(spark, scratch):
 
 def test_redelivered_waste_entries_load_once(spark, scratch):
     import datetime as dt
-    schema = ("entry_id long, ts timestamp_ntz, shift string, machine_id string, lot string, lbs double, reason_cat string, reason_code string, "
-              "modified_at timestamp_ntz")
 
     def entry(i, ts):
         return i, ts, "Shift 2", "K1 ", "L", 1.0, "SETUP", "S1", ts
@@ -88,12 +88,26 @@ def test_redelivered_waste_entries_load_once(spark, scratch):
     machines = spark.createDataFrame([("K1", "CABLER")], "machine_id string, machine_type string")
     source, table = os.path.join(scratch, "feed"), os.path.join(scratch, "waste")
     for n, rows in enumerate([[entry(1, jan), entry(1, jan), entry(2, None)], [entry(1, jan), entry(2, None), entry(3, mar)], [entry(2, None)]]):
-        batch = spark.createDataFrame(rows, schema)
+        batch = spark.createDataFrame(rows, WASTE_SCHEMA)
         batch.coalesce(1).write.parquet(os.path.join(source, f"part{n}"))
         got = streams.stream_waste_feed(spark, os.path.join(source, "*"), batch.schema, machines, table, os.path.join(scratch, "progress"))
     assert sorted((r.entry_id, r.shift, r.machine_type) for r in got.collect()) == [(i, "2", "CABLER") for i in (1, 2, 3)]
 
 
+def test_waste_feed_streams_from_a_folder_of_files_or_one_file(spark, scratch):
+    import datetime as dt
+    ts = dt.datetime(2026, 1, 31)
+    # made-up waste entries for the test, one of them delivered twice
+    feed = spark.createDataFrame([(i, ts, " 2 ", "K1 ", "L", 1.0, "SETUP", "S1", ts) for i in (1, 2, 2, 3)], WASTE_SCHEMA)
+    machines = spark.createDataFrame([("K1", "CABLER")], "machine_id string, machine_type string")
+    feed.repartition(3).write.parquet(os.path.join(scratch, "many", "waste_log.parquet"))
+    _single_file(feed, os.path.join(scratch, "one"), "waste_log.parquet")
+    for folder in ("many", "one"):
+        machines.write.parquet(os.path.join(scratch, folder, "machines.parquet"))
+        got = catalog.waste_feed_stream_load(spark, os.path.join(scratch, folder))
+        assert sorted((r.entry_id, r.shift, r.machine_type) for r in got.collect()) == [(i, "2", "CABLER") for i in (1, 2, 3)]
+
+
 def test_reload_replaces_days_only(spark, scratch):
     import datetime as dt
     path = os.path.join(scratch, "events")

@@ -128,3 +128,21 @@ def test_run_size_tiers(spark):
     assert runs["c"]["target_weeks"] == 8.0 and runs["c"]["group_cover"] == 0.0
     assert runs["a"]["run_lbs"] == 3500.0                # doubled: 1750 / 1499.5 < 8 weeks
     assert runs["d"]["tier"] == "beam" and runs["d"]["run_lbs"] == 14000.0  # doubled: 7000 / 1000 < 8 weeks
+
+
+def test_inventory_position_adds_up_all_inputs_in_one_pass(spark, capsys):
+    sku = "style string, color string, size string, back string"
+    a, b = ("S1", "C", "1200", "P"), ("S2", "C", "1200", "P")
+
+    def table(columns, *rows):
+        return spark.createDataFrame(list(rows), f"{sku}, {columns}")
+
+    got = fg.inventory_position(
+        table("planning_group string, color_group string, roll_size double, face_wt double", (*a, "G", "G-C", 100.0, 12.0), (*b, None, None, None, None)),
+        table("bal_feet double", (*a, 50.0), (*a, 80.0)), table("qty_lf double", (*a, 20.0), (*a, 5.0)), table("qty double", (*a, 7.0), (*a, None)),
+        table("pending double", (*a, 3.0), (*a, 4.0)), table("remaining double, weeks_out int", (*a, 60.0, 20), (*b, 60.0, 21)), table("fc_lf array<double>", (*a, [20.0] * 20)))
+    got.explain("simple")
+    assert capsys.readouterr().out.count("Join") == 1  # each join would hold buffers of its own in the same task
+    amounts = ["stock_lf", "largest_roll", "backorder_lf", "largest_backorder", "reserved_lf", "pending_lf", "open_lf", "avg_forecast_lf", "available_lf", "cover"]
+    assert {r.style: tuple(r[c] for c in amounts) for r in got.collect()} == {
+        "S1": (130.0, 80.0, 25.0, 20.0, 7.0, 7.0, 60.0, 20.0, 151.0, 7.55), "S2": (0.0,) * 10}

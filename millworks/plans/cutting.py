@@ -7,7 +7,7 @@ so a busy machine is never processed as one partition.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millworks.functions.dates import from_day_number, from_hhmmss, minutes_between
@@ -27,7 +27,11 @@ def unique_events(cut_events: DataFrame, *codes: str) -> DataFrame:
     Events of other ``codes``, if any are named, go before copies are dropped.
     """
     e = cut_events.where(F.col("code").isin(*codes)) if codes else cut_events
-    e = e.dropDuplicates(["event_id"]).withColumn("machine_id", F.trim("machine_id"))
+    return timed_events(e.dropDuplicates(["event_id"]))
+
+
+def timed_events(cut_events: DataFrame) -> DataFrame:
+    e = cut_events.withColumn("machine_id", F.trim("machine_id"))
     e = e.withColumn("event_date", from_day_number("day_number"))
     return e.withColumns({"event_ts": from_hhmmss(F.col("event_date"), F.col("hhmmss")),
                           "length_ft": F.col("feet") + F.col("inches") / 12})
@@ -37,66 +41,69 @@ def unique_events(cut_events: DataFrame, *codes: str) -> DataFrame:
 _CANDIDATES = [(0, 1), (0, 2), (0, 3), (1, 3), (-1, 2)]
 
 
-def _window_bound(x: str, field: str, adjust: str) -> str:
-    return (f"CAST({x}.day AS TIMESTAMP_NTZ) + make_dt_interval(0, {x}.w.{field} div 100, {x}.w.{field} % 100, 0)"
-            f" - INTERVAL 1 HOUR {adjust}")
+def shift_windows(machines: DataFrame) -> DataFrame:
+    """Per machine, when the shift of each candidate begins and ends: ``start_0`` and ``end_0`` for the first, as time since
+    the midnight before an event. Null where the machine has no such staffed shift."""
+    def bounds(k: int, days: int, shift: int) -> list[Column]:
+        w = f"try_element_at(filter(shifts, s -> s.staffed and s.shift = {shift}), 1)"
+        start = f"make_dt_interval({days} - {f'if({w}.start_hhmm > 1200, 1, 0)' if shift == 3 else 0}, {w}.start_hhmm div 100, {w}.start_hhmm % 100, 0)"
+        end = f"make_dt_interval({days} + {f'if({w}.end_hhmm < 1200, 1, 0)' if shift == 2 else 0}, {w}.end_hhmm div 100, {w}.end_hhmm % 100, 0)"
+        return [F.expr(f"{start} - INTERVAL 1 HOUR").alias(f"start_{k}"), F.expr(f"{end} - INTERVAL 1 HOUR").alias(f"end_{k}")]
+
+    return machines.select(F.trim("machine_id").alias("machine_id"), *[x for k, candidate in enumerate(_CANDIDATES) for x in bounds(k, *candidate)])
 
 
-def cut_shift_assignment(cut_events: DataFrame, machines: DataFrame) -> DataFrame:
+def cut_shift_assignment(cut_events: DataFrame, machines: DataFrame, copies: bool = False) -> DataFrame:
     """CUT and BAL events with timestamp, decimal feet, and the staffed shift and production day.
 
     Shift windows are the machine's staffed shifts moved one hour earlier; shift 3 starting after
     noon begins the previous day and shift 2 ending before noon ends the next day. The first
-    matching candidate (same day shifts 1-3, next day shift 3, previous day shift 2) wins.
+    matching candidate (same day shifts 1-3, next day shift 3, previous day shift 2) wins. Re-extracted ``copies``
+    of an event stay only if asked for.
     """
-    e = unique_events(cut_events, "CUT", "BAL")
-    m = machines.select(F.trim("machine_id").alias("machine_id"),
-                        F.filter("shifts", lambda s: F.coalesce(s["staffed"], F.lit(False))).alias("shifts"))
-    j = e.join(m, "machine_id", "left")
-    cands = ", ".join(f"named_struct('off', {o}, 'sh', {s})" for o, s in _CANDIDATES)
-    start = _window_bound("x", "start_hhmm", "- IF(x.shift = 3 AND x.w.start_hhmm > 1200, INTERVAL 1 DAY, INTERVAL 0 DAY)")
-    end = _window_bound("x", "end_hhmm", "+ IF(x.shift = 2 AND x.w.end_hhmm < 1200, INTERVAL 1 DAY, INTERVAL 0 DAY)")
-    hit = (f"try_element_at(filter(transform(array({cands}), c -> named_struct('day', date_add(event_date, c.off), 'shift', c.sh,"
-           f" 'w', try_element_at(filter(coalesce(shifts, array()), s -> s.shift = c.sh), 1))),"
-           f" x -> x.w IS NOT NULL AND event_ts >= {start} AND event_ts < {end}), 1)")
-    j = j.withColumn("hit", F.expr(hit))
+    e = timed_events(cut_events.where(F.col("code").isin("CUT", "BAL"))) if copies else unique_events(cut_events, "CUT", "BAL")
+    clock = F.col("event_ts") - F.col("event_date").cast("timestamp_ntz")
+    hit = F.coalesce(*[F.when((clock >= F.col(f"start_{k}")) & (clock < F.col(f"end_{k}")), F.struct(F.lit(days).alias("days"), F.lit(shift).alias("shift")))
+                       for k, (days, shift) in enumerate(_CANDIDATES)])
+    j = e.join(shift_windows(machines), "machine_id", "left").withColumn("hit", hit)
     return j.select("event_id", "machine_id", "code", "roll", "parent_roll", "operator", "event_ts", "length_ft",
-                    F.coalesce(F.col("hit.day"), F.col("event_date")).alias("production_day"),
-                    F.col("hit.shift").cast("int").alias("shift"), "location")
+                    F.date_add("event_date", F.coalesce("hit.days", F.lit(0))).alias("production_day"), "hit.shift", "location")
 
 
 def classify_cuts(assigned: DataFrame) -> DataFrame:
     """First/subsequent/last cut of each parent roll and what became of its remainder.
 
     Per (machine, production day) in time order. A last cut's remainder is read from the
-    consecutive non-cut rows right after it that belong to its parent roll.
+    consecutive non-cut rows right after it that belong to its parent roll. Copies of an event
+    stand side by side in that order and count once.
     """
-    ev = assigned.where(F.col("shift").isNotNull())
-    part = ["machine_id", "production_day"]
+    part = ["production_day", "machine_id"]  # rows differ in the day first, which makes sorting cheaper
     w = Window.partitionBy(*part).orderBy("event_ts", "event_id")
+    ev = assigned.where(F.col("shift").isNotNull()).withColumn("copy", F.lag("event_id").over(w) == F.col("event_id"))
+    ev = ev.where(~F.coalesce("copy", F.lit(False)))
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     is_cut = F.col("code") == "CUT"
+
+    def since_cut(value, rows):
+        """The last ``value`` among those ``rows`` that follow the last cut."""
+        return F.last(F.when(is_cut | rows, F.struct(F.when(~is_cut, value).alias("value"))), ignorenulls=True).over(upto)["value"]
+
     ev = ev.withColumns({
-        "cut_seq": F.sum(is_cut.cast("int")).over(upto),
-        "cut_parent": F.last(F.when(is_cut, F.col("parent_roll")), ignorenulls=True).over(upto),
-    })
-    brk = (~is_cut & F.col("cut_parent").isNotNull() & ~F.col("roll").eqNullSafe(F.col("cut_parent"))).cast("int")
-    ev = ev.withColumn("breaks", F.sum(brk).over(upto))
-    ev = ev.withColumn("breaks_at_cut", F.last(F.when(is_cut, F.col("breaks")), ignorenulls=True).over(upto))
-    rem = ev.where(~is_cut & (F.col("cut_seq") > 0) & (F.col("breaks") == F.col("breaks_at_cut"))
-                   & F.col("roll").eqNullSafe(F.col("cut_parent")))
-    order = F.struct("event_ts", "event_id")
-    r = rem.groupBy(*part, "cut_seq").agg(
-        F.min_by("length_ft", order).alias("first_len"), F.max_by(F.struct("length_ft", F.trim("location").alias("loc")), order).alias("fin"),
-        F.max_by("length_ft", F.when(F.col("length_ft") > 0, order)).alias("last_pos"))
-    cuts = ev.where(is_cut)
-    wc = Window.partitionBy(*part).orderBy("event_ts", "event_id")
-    prev_p, next_p = F.lag("parent_roll").over(wc), F.lead("parent_roll").over(wc)
-    cuts = cuts.withColumns({
-        "position": F.when(prev_p.isNotNull() & prev_p.eqNullSafe(F.col("parent_roll")), "SUBSEQUENT").otherwise("FIRST"),
-        "is_last": ~(next_p.isNotNull() & next_p.eqNullSafe(F.col("parent_roll"))),
-    })
-    j = cuts.join(r, [*part, "cut_seq"], "left")
+        "cut": F.last(F.when(is_cut, F.struct("event_id", "shift", "parent_roll", "operator", "event_ts", "length_ft")), ignorenulls=True).over(upto),
+        "after_cut": F.lag(is_cut).over(w), "ends": F.lead(is_cut, 1, True).over(w)})
+    own = F.col("roll").eqNullSafe(F.col("cut.parent_roll"))
+    ev = ev.withColumn("rest", ~is_cut & own & since_cut(F.lit(True), ~own).isNull())
+    ev = ev.withColumns({
+        "first_len": since_cut(F.col("length_ft"), F.col("rest") & F.col("after_cut")),
+        "fin": since_cut(F.struct("length_ft", F.trim("location").alias("loc")), F.col("rest")),
+        "last_pos": since_cut(F.col("length_ft"), F.col("rest") & (F.col("length_ft") > 0))})
+    # The last row before the next cut knows all about its cut, so no second sorting is needed.
+    cuts = ev.where(F.col("ends") & F.col("cut").isNotNull())
+    prev_p, next_p = F.lag("cut.parent_roll").over(w), F.lead("cut.parent_roll").over(w)
+    j = cuts.withColumns({
+        "position": F.when(prev_p.isNotNull() & prev_p.eqNullSafe(F.col("cut.parent_roll")), "SUBSEQUENT").otherwise("FIRST"),
+        "is_last": ~(next_p.isNotNull() & next_p.eqNullSafe(F.col("cut.parent_roll"))),
+    }).select(*part, "first_len", "fin", "last_pos", "position", "is_last", "cut.*")
     has = F.col("is_last") & F.col("first_len").isNotNull()
     def f(c):
         return F.when(has, c)

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 from itertools import takewhile
 
+from pyspark.sql import functions as F
 from pytest import approx
 
 from millworks.plans import cutting
@@ -75,6 +76,18 @@ def test_shifts_and_cuts_equal_loops(spark):
     assert classified == classify(events) and {"GIVEN_AWAY", "REMEASURED", "EJECTED"} < {r[4] for r in classified.values()}
 
 
+def test_cuts_are_classified_with_one_exchange_of_the_events(spark, capsys):
+    events = made_up_events(random.Random(5))
+    machines = spark.createDataFrame(list(SHIFTS.items()), "machine_id string, shifts array<struct<shift int, start_hhmm int, end_hhmm int, staffed boolean>>")
+    assigned = cutting.cut_shift_assignment(spark.createDataFrame(events + events[::3], EVENT), F.broadcast(machines), copies=True)
+    cuts = cutting.classify_cuts(assigned)
+    cuts.explain("simple")
+    plan = capsys.readouterr().out
+    assert (plan.count("Exchange hashpartitioning"), plan.count("- Sort ")) == (1, 1)
+    found = [(r.event_id, (r.position, r.is_last, r.giveaway, r.short, r.outcome, None if r.given_away_ft is None else round(r.given_away_ft, 6))) for r in cuts.collect()]
+    assert sorted(found) == sorted(classify(events).items())
+
+
 def test_lengths_are_decimal_feet(spark):
     rows = [(1, "K1", "CUT", 45000, 80000, "r", "P", "AL", None, 7, 6)]
     assert cutting.unique_events(spark.createDataFrame(rows, EVENT)).first().length_ft == approx(7.5)

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -91,22 +92,19 @@ def training_notices(spark: SparkSession, copies: int = 24) -> DataFrame:
             .withColumn("text", F.expr(thinned)).select("label", "copy", n_grams("text").alias("grams")).coalesce(1))
 
 
-def features(df: DataFrame) -> DataFrame:
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 16, binary=True).transform(df)
-
-
-def most_likely(model: LogisticRegressionModel, df: DataFrame) -> DataFrame:
+def most_likely(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Adds ``family`` and ``probability`` of the likeliest class."""
     chances = vector_to_array("chances")
-    return (model.transform(features(df)).withColumn("probability", F.array_max(chances))
+    return (model.transform(df).withColumn("probability", F.array_max(chances))
             .withColumn("family", F.element_at(F.lit(list(NOTICES)), F.array_position(chances, F.array_max(chances)).cast("int")))
             .drop("features", "chances", "rawPrediction", "prediction"))
 
 
-def train(spark: SparkSession) -> tuple[LogisticRegressionModel, float]:
+def train(spark: SparkSession) -> tuple[PipelineModel, float]:
     """The classifier, and the confidence from which on it is believed: halfway between certainty and its surest
-    mistake about licences that it never saw."""
-    model = LogisticRegression(regParam=0.001, maxIter=60, probabilityCol="chances").fit(features(training_notices(spark)))
+    mistake about licences that it never saw. It weighs only n-grams of the notices, so it stays small."""
+    model = Pipeline(stages=[CountVectorizer(inputCol="grams", outputCol="features", binary=True),
+                             LogisticRegression(regParam=0.001, maxIter=60, probabilityCol="chances")]).fit(training_notices(spark))
     unseen = spark.createDataFrame([(text,) for text in UNSEEN], "text string").select(n_grams("text").alias("grams"))
     mistaken = F.when(F.col("family").isin("unknown", "none"), 0.0).otherwise(F.col("probability"))
     level = most_likely(model, unseen).agg((F.max(mistaken) + 1) / 2).first()[0]

@@ -4,7 +4,7 @@ import random
 import numpy as np
 
 from millworks.llm.leaks import Items, find_leaks
-from millworks.llm.licences import find_licences
+from millworks.llm.licences import find_licences, train
 from millworks.llm.nearest import nearest_vectors
 from millworks.llm.repeated_lines import remove_repeated_lines
 from millworks.llm.toxicity import fit, learn, noisy_or, score_texts
@@ -143,6 +143,11 @@ def test_long_passages_on_one_or_two_lines_are_removed(spark):
     assert {i: t for i, t in got.items() if i < 7} == without_repeats(spaced, 3)
 
 
+def test_licence_classifier_has_weights_only_for_its_notices(spark):
+    model, _ = train(spark)
+    assert model.stages[-1].numFeatures < 5_000
+
+
 def test_licences_are_named_and_others_left_alone(spark):
     rng = random.Random(7)
     lines = {0: ("Released under the MIT License.", "mit"), 1: ("Licensed under the Apache License, Version 2.0.", "apache-2.0"),
